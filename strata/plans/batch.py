@@ -71,14 +71,19 @@ def typed_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
     return type_extract(accepted_lines(files, lines))
 
 
-def stamp(df: DataFrame, run_date: dt.date | str) -> DataFrame:
+def date_value(value: dt.date | str | Column) -> Column:
+    """A run date given as a date, ISO text or a (scalar) Column."""
+    return value.cast("date") if isinstance(value, Column) else F.lit(str(value)).cast("date")
+
+
+def stamp(df: DataFrame, run_date: dt.date | str | Column) -> DataFrame:
     """Sets ``Processing_Date`` to the run date, replacing any incoming
     stamp of either spelling."""
     kept = [c for c in df.columns if c.lower() != E.PROCESSING_DATE.lower()]
-    return df.select(*kept, F.lit(str(run_date)).cast("date").alias(E.PROCESSING_DATE))
+    return df.select(*kept, date_value(run_date).alias(E.PROCESSING_DATE))
 
 
-def bronze_batch(typed: DataFrame, run_date: dt.date | str) -> DataFrame:
+def bronze_batch(typed: DataFrame, run_date: dt.date | str | Column) -> DataFrame:
     """One row per enrolment key (text compared exactly, null equal to null):
     the survivor by ``line_order()``, stamped with the run date; 35 columns."""
     survivors = keep_survivor(typed, E.KEY, line_order())
