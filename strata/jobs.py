@@ -8,6 +8,8 @@ Jobs that build tables write them under a fresh folder inside the session's
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,9 @@ from strata.operators import dedupe as D
 from strata.operators.star import attach
 from strata.operators.typing import infer_types
 from strata.plans import batch, reports
+from strata.plans.backfill import Backfill
+from strata.plans.incremental import DailyRun, Locations
+from strata.sources import landing as L
 from strata.sources import drop_folder as DF
 from strata.sources.tables import InputTables
 
@@ -359,3 +364,172 @@ def approx_total_students(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_students_by_status(spark: SparkSession, folder: str) -> DataFrame:
     return reports.approx_students_report(reports.refreshed_gold(spark, folder).fact, by=("Status",))
+
+
+# --- incremental layers over a run calendar ---------------------------------------------------
+
+def work_folder(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder under the session's ``spark.checkpoint.dir`` (shared
+    storage on a cluster) for tables a job writes."""
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not base:
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder for the tables jobs write")
+    return f"{base.rstrip('/')}/strata-{purpose}-{uuid.uuid4().hex}"
+
+
+def calendar_backfill(spark: SparkSession, folder: str) -> Backfill:
+    """Every run of the run calendar, in run_id order."""
+    tables = InputTables(spark, folder)
+    files, lines = tables.drop_folder()
+    return Backfill(files, lines, tables.run_calendar())
+
+
+def daily_run_list(calendar: DataFrame) -> DataFrame:
+    """Every date from the calendar's first to its last run date, once and
+    ascending, numbered from 1 (built lazily from the calendar)."""
+    bounds = calendar.agg(F.min("run_date").alias("a"), F.max("run_date").alias("b"))
+    days = bounds.select("a", F.explode(F.sequence("a", "b")).alias("run_date"))
+    return days.select((F.datediff("run_date", "a") + 1).cast("bigint").alias("run_id"), "run_date")
+
+
+def daily_backfill(spark: SparkSession, folder: str) -> Backfill:
+    tables = InputTables(spark, folder)
+    files, lines = tables.drop_folder()
+    return Backfill(files, lines, daily_run_list(tables.run_calendar()))
+
+
+def _written_landing(spark: SparkSession, folder: str) -> tuple[str, DataFrame]:
+    """Writes the Landing the calendar's runs leave behind and returns its
+    location and the rows read back."""
+    root = work_folder(spark, "landing")
+    L.write_landing(calendar_backfill(spark, folder).landing(), root, E.RAW_COLUMNS)
+    return root, L.read_landing(spark, root, E.RAW_COLUMNS)
+
+
+def raw_to_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """Landing after every calendar run: the accepted, non-empty files of
+    each run date, one CSV directory per date (a rerun replaces its date)."""
+    return landing_shape(_written_landing(spark, folder)[1])
+
+
+def landing_write(spark: SparkSession, folder: str) -> DataFrame:
+    """Landing written as headed CSV per processing date and read back."""
+    return landing_shape(_written_landing(spark, folder)[1])
+
+
+def _rerun_date(calendar: DataFrame):
+    """The earliest date the calendar runs more than once."""
+    row = calendar.groupBy("run_date").count().where("count > 1").agg(F.min("run_date")).first()
+    return row[0]
+
+
+def _backfilled_date(calendar: DataFrame):
+    """The date of the earliest backfill run of the calendar."""
+    return calendar.where(F.col("trigger") == "backfill").orderBy("run_id").select("run_date").first()[0]
+
+
+def landing_partition_scan(spark: SparkSession, folder: str, day=None) -> DataFrame:
+    """One run date's Landing partition (by default the first date that was
+    run twice); a date never landed reads as no rows."""
+    day = day or _rerun_date(InputTables(spark, folder).run_calendar())
+    root, _ = _written_landing(spark, folder)
+    return landing_shape(L.read_landing_date(spark, root, E.RAW_COLUMNS, day))
+
+
+def changed_rows_scan(spark: SparkSession, folder: str, day=None) -> DataFrame:
+    """Silver rows last written on ``day`` (by default the calendar's
+    backfilled date), after the whole calendar."""
+    day = day or _backfilled_date(InputTables(spark, folder).run_calendar())
+    silver = calendar_backfill(spark, folder).silver()
+    return silver.where(F.col(E.PROCESSING_DATE) == F.lit(day))
+
+
+def landing_to_bronze(spark: SparkSession, folder: str) -> DataFrame:
+    return calendar_backfill(spark, folder).bronze()
+
+
+def silver_transform(spark: SparkSession, folder: str) -> DataFrame:
+    return calendar_backfill(spark, folder).silver()
+
+
+def gold_layer(spark: SparkSession, folder: str) -> DataFrame:
+    return calendar_backfill(spark, folder).fact()
+
+
+def incremental_history(spark: SparkSession, folder: str) -> DataFrame:
+    return calendar_backfill(spark, folder).merge_log()
+
+
+def kpi_by_run_date(spark: SparkSession, folder: str) -> DataFrame:
+    return calendar_backfill(spark, folder).kpi_by_run()
+
+
+def fact_dimension_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    b = calendar_backfill(spark, folder)
+    return reports.coverage_report(reports.Gold(b.fact(), b.dim_student(), b.dim_course()))
+
+
+def upsert_bronze(spark: SparkSession, folder: str) -> DataFrame:
+    return daily_backfill(spark, folder).bronze()
+
+
+def upsert_silver(spark: SparkSession, folder: str) -> DataFrame:
+    return daily_backfill(spark, folder).silver()
+
+
+def upsert_dim_student(spark: SparkSession, folder: str) -> DataFrame:
+    return daily_backfill(spark, folder).dim_student()
+
+
+def upsert_dim_course(spark: SparkSession, folder: str) -> DataFrame:
+    return daily_backfill(spark, folder).dim_course()
+
+
+def upsert_fact(spark: SparkSession, folder: str) -> DataFrame:
+    return daily_backfill(spark, folder).fact()
+
+
+def merge_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    log = daily_backfill(spark, folder).merge_log()
+    return log.select(F.col("run_date").alias("batch_date"), *[c for c in log.columns if c not in ("run_id", "run_date")])
+
+
+def incremental_refresh_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Enrolment keys where Silver built by the daily runs differs from
+    Silver built by one full refresh (Processing_Date ignored; null equals
+    null, NaN equals NaN)."""
+    incremental = daily_backfill(spark, folder).silver()
+    refreshed = reports.refreshed_silver(spark, folder)
+    data = [c for c in E.silver_schema().fieldNames() if c != E.PROCESSING_DATE]
+    a = incremental.select(*data, F.lit(True).alias("_a"))
+    b = refreshed.select(*[F.col(c).alias(f"_b_{c}") for c in data], F.lit(True).alias("_b"))
+    joined = a.join(b, [a[k] == b[f"_b_{k}"] for k in E.KEY], "full_outer")
+    same = F.lit(True)
+    for c in data:
+        same = same & F.col(c).eqNullSafe(F.col(f"_b_{c}"))
+    kind = (
+        F.when(F.col("_b").isNull(), F.lit("only_incremental"))
+        .when(F.col("_a").isNull(), F.lit("only_refresh"))
+        .when(~same, F.lit("different_values"))
+    )
+    return joined.select(
+        F.coalesce(F.col("Student_ID"), F.col("_b_Student_ID")).alias("Student_ID"),
+        F.coalesce(F.col("Course_ID"), F.col("_b_Course_ID")).alias("Course_ID"),
+        kind.alias("kind"),
+    ).where(F.col("kind").isNotNull())
+
+
+def incremental_run(spark: SparkSession, folder: str) -> DataFrame:
+    """dim_student after running every date from the calendar's first to its
+    last run date once, in order: the history up to the day before the last
+    is backfilled in one pass into a fresh table store, then the last date
+    runs through the daily entry point (Landing, Bronze, Silver, Gold)."""
+    tables = InputTables(spark, folder)
+    files, lines = tables.drop_folder()
+    runs = daily_run_list(tables.run_calendar())
+    last = runs.agg(F.max("run_id").alias("run_id"), F.max("run_date").alias("run_date")).first()
+    history = Backfill(files, lines, runs.where(F.col("run_id") < F.lit(last["run_id"])))
+    pipeline = DailyRun(spark, files, lines, Locations(work_folder(spark, "incremental")))
+    history.materialize(pipeline)
+    pipeline.run(last["run_date"], last["run_id"])
+    return pipeline.store.read(E.DIM_STUDENT)

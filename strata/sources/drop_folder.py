@@ -130,12 +130,13 @@ def accepted_files(files: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def attach_files(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """Lines of the given file versions, with ``file_path`` and ``modified_at``.
+    """Lines of the given file versions, with the manifest's columns (its
+    ``header`` excepted), such as ``file_path`` and ``modified_at``.
 
     The manifest side is small (one row per file) and AQE turns this into a
     broadcast join at runtime when its measured size allows; nothing is forced.
     """
-    return lines.join(files.select("file_id", "file_path", "modified_at"), "file_id", "inner")
+    return lines.join(files.drop("header"), "file_id", "inner")
 
 
 def line_counts(files: DataFrame, lines: DataFrame) -> DataFrame:
