@@ -21,8 +21,10 @@ from strata.operators.typing import infer_types
 from strata.plans import batch, reports
 from strata.plans.backfill import Backfill
 from strata.plans.incremental import DailyRun, Locations
+from strata.plans.refresh import full_refresh as full_refresh_tables
 from strata.sources import landing as L
 from strata.sources import drop_folder as DF
+from strata.sources.store import TableStore
 from strata.sources.tables import InputTables
 
 
@@ -533,3 +535,29 @@ def incremental_run(spark: SparkSession, folder: str) -> DataFrame:
     history.materialize(pipeline)
     pipeline.run(last["run_date"], last["run_id"])
     return pipeline.store.read(E.DIM_STUDENT)
+
+
+# --- full refresh ------------------------------------------------------------------------
+
+LAYERS = ("raw", "bronze", "silver", "dim_student", "dim_course", "fact")
+
+
+def _refresh(spark: SparkSession, folder: str) -> tuple[TableStore, dict[str, int]]:
+    tables = InputTables(spark, folder)
+    files, lines = tables.drop_folder()
+    store = TableStore(spark, work_folder(spark, "refresh"))
+    counts = full_refresh_tables(files, lines, store, reports.last_run_date(tables.run_calendar()))
+    return store, counts
+
+
+def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuilds all five tables from every accepted line as one batch,
+    stamped with the calendar's last run date; returns the written fact."""
+    store, _ = _refresh(spark, folder)
+    return store.read(E.FACT)
+
+
+def layer_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts of every layer of a full refresh, observed while writing."""
+    _, counts = _refresh(spark, folder)
+    return spark.createDataFrame([(name, counts[name]) for name in LAYERS], "layer string, rows bigint")
