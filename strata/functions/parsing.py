@@ -18,8 +18,8 @@ _INTEGER_TEXT = r"^[+-]?[0-9]+$"
 _DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$|^NaN$"
 # Month/day/year with one or two digit month and day and a four digit year.
 _MDY_TEXT = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
-# Leading and trailing white space, as the decimal rule ignores it.
-_EDGE_SPACE = r"^\s+|\s+$"
+# White space around a decimal number, which the decimal rule ignores.
+_WHITE_SPACE = " \t\n\r\f\u000b"
 
 
 def strict_int(c: Column) -> Column:
@@ -33,7 +33,7 @@ def strict_int(c: Column) -> Column:
 def strict_double(c: Column) -> Column:
     """Text to double when, ignoring surrounding white space, it is a decimal
     number (exponent allowed) or NaN; anything else (``1,5``, ``-``) is null."""
-    trimmed = F.regexp_replace(c, _EDGE_SPACE, "")
+    trimmed = F.btrim(c, F.lit(_WHITE_SPACE))
     return F.when(trimmed.rlike(_DECIMAL_TEXT), trimmed.try_cast("double"))
 
 

@@ -24,7 +24,7 @@ from strata.plans.incremental import DailyRun, Locations
 from strata.plans.refresh import full_refresh as full_refresh_tables
 from strata.sources import landing as L
 from strata.sources import drop_folder as DF
-from strata.sources.store import TableStore
+from strata.sources.store import TableStore, checkpoint_root
 from strata.sources.tables import InputTables
 
 
@@ -118,7 +118,7 @@ def _typed(spark: SparkSession, folder: str) -> DataFrame:
 def _bronze(spark: SparkSession, folder: str) -> DataFrame:
     tables = InputTables(spark, folder)
     files, lines = tables.drop_folder()
-    return batch.bronze_batch(batch.typed_lines(files, lines), reports.last_run_date(tables.run_calendar()))
+    return batch.bronze_batch(batch.accepted_lines(files, lines), reports.last_run_date(tables.run_calendar()))
 
 
 def bronze_batch(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,15 +128,17 @@ def bronze_batch(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _daily(spark: SparkSession, folder: str) -> DataFrame:
-    typed = _typed(spark, folder)
-    return typed.withColumn("batch_date", DF.window_date(F.col("modified_at")))
+    files, lines = _drop_folder(spark, folder)
+    accepted = batch.accepted_lines(files, lines)
+    return accepted.withColumn("batch_date", DF.window_date(F.col("modified_at")))
 
 
 def dedupe_by_key(spark: SparkSession, folder: str) -> DataFrame:
-    """One survivor per enrolment key within each UTC day of modification."""
+    """One survivor per enrolment key within each UTC day of modification,
+    typed after the survivor is chosen."""
     daily = _daily(spark, folder)
     survivors = D.keep_survivor(daily, ("batch_date", *E.KEY), batch.line_order())
-    return survivors.select("batch_date", *E.RAW_COLUMNS)
+    return batch.type_extract(survivors.select("batch_date", *E.RAW_COLUMNS))
 
 
 def merge_source_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -373,10 +375,7 @@ def approx_students_by_status(spark: SparkSession, folder: str) -> DataFrame:
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the session's ``spark.checkpoint.dir`` (shared
     storage on a cluster) for tables a job writes."""
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for the tables jobs write")
-    return f"{base.rstrip('/')}/strata-{purpose}-{uuid.uuid4().hex}"
+    return f"{checkpoint_root(spark)}/strata-{purpose}-{uuid.uuid4().hex}"
 
 
 def calendar_backfill(spark: SparkSession, folder: str) -> Backfill:

@@ -12,12 +12,16 @@ from strata.functions.parsing import strict_double, strict_int
 
 def type_fields(df: DataFrame, integer_columns: Sequence[str], decimal_columns: Sequence[str]) -> DataFrame:
     """Casts the named text columns by the strict contract rules; every other
-    column passes unchanged and column order is kept. Bad numbers become null."""
+    column (and any named column that is no longer text) passes unchanged,
+    and column order is kept. Bad numbers become null."""
     ints, decs = set(integer_columns), set(decimal_columns)
+    text = {f.name for f in df.schema.fields if f.dataType.simpleString() == "string"}
     out = []
     for name in df.columns:
         c = F.col(name)
-        if name in ints:
+        if name not in text:
+            out.append(c)
+        elif name in ints:
             out.append(strict_int(c).alias(name))
         elif name in decs:
             out.append(strict_double(c).alias(name))

@@ -18,7 +18,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from strata.operators.dedupe import RepeatedKeyError, key_profile
 
@@ -40,6 +41,39 @@ def merged(target: DataFrame, source: DataFrame, keys: Sequence[str], null_safe:
     return kept.unionByName(source.select(*target.columns))
 
 
+SOURCE_FLAG = "_from_source"
+COPIES = "_key_copies"
+
+
+def merged_with_checks(target: DataFrame, source: DataFrame, keys: Sequence[str], null_safe: bool = False) -> DataFrame:
+    """``merged`` plus two helper columns for checks observed during the
+    write: ``_from_source`` marks source rows and ``_key_copies`` counts
+    the source rows sharing each row's key (null keys compared as equal),
+    so one pass both writes the result and proves the source unique."""
+    counted = source.select(
+        *target.columns,
+        F.lit(True).alias(SOURCE_FLAG),
+        F.count(F.lit(1)).over(Window.partitionBy(*[F.col(k) for k in keys])).alias(COPIES),
+    )
+    source_keys = source.select(*keys)
+    kept = target.join(source_keys, key_condition(target, source_keys, keys, null_safe), "left_anti").select(
+        *target.columns, F.lit(False).alias(SOURCE_FLAG), F.lit(1).cast("bigint").alias(COPIES)
+    )
+    return kept.unionByName(counted)
+
+
+def merge_checks() -> list[Column]:
+    return [
+        F.count_if(F.col(SOURCE_FLAG)).alias("source_rows"),
+        F.coalesce(F.max(F.when(F.col(SOURCE_FLAG), F.col(COPIES))), F.lit(0)).alias("most_copies"),
+    ]
+
+
+def check_source_unique(metrics, keys: Sequence[str]) -> None:
+    if metrics["most_copies"] > 1:
+        raise RepeatedKeyError(f"upsert source repeats a key {metrics['most_copies']} times on {list(keys)}")
+
+
 def require_unique_source(source: DataFrame, keys: Sequence[str]) -> int:
     """Raises ``RepeatedKeyError`` when a key occurs on several source rows
     (null keys compared as equal); returns the source's row count."""

@@ -66,10 +66,11 @@ class Backfill:
     def batches(self) -> DataFrame:
         """The Bronze batch of every run date: one survivor per key and date,
         stamped with the date."""
-        dated = batch.typed_lines(self.files, self.lines).withColumn(_DAY, window_date(F.col("modified_at")))
+        dated = batch.accepted_lines(self.files, self.lines).withColumn(_DAY, window_date(F.col("modified_at")))
         dated = dated.join(self.span.select(F.col("run_date").alias(_DAY)), _DAY, "left_semi")
         survivors = keep_survivor(dated, (_DAY, *E.KEY), batch.line_order())
-        return survivors.select(*E.RAW_COLUMNS, F.col(_DAY).alias(E.PROCESSING_DATE))
+        typed = batch.type_extract(survivors.select(*E.RAW_COLUMNS, _DAY))
+        return typed.select(*E.RAW_COLUMNS, F.col(_DAY).alias(E.PROCESSING_DATE))
 
     def valid(self) -> DataFrame:
         """Silver rows of every run date (the batch rows passing validation)."""

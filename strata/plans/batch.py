@@ -83,11 +83,17 @@ def stamp(df: DataFrame, run_date: dt.date | str | Column) -> DataFrame:
     return df.select(*kept, date_value(run_date).alias(E.PROCESSING_DATE))
 
 
-def bronze_batch(typed: DataFrame, run_date: dt.date | str | Column) -> DataFrame:
+def bronze_batch(lines: DataFrame, run_date: dt.date | str | Column) -> DataFrame:
     """One row per enrolment key (text compared exactly, null equal to null):
-    the survivor by ``line_order()``, stamped with the run date; 35 columns."""
-    survivors = keep_survivor(typed, E.KEY, line_order())
-    return stamp(survivors.select(*E.RAW_COLUMNS), run_date)
+    the survivor by ``line_order()``, typed and stamped with the run date;
+    35 columns.
+
+    The survivor depends only on the key and the line's origin, so it is
+    chosen on the text lines and only survivors are typed: the typing runs
+    after the shuffle, spread over its partitions, and on fewer rows.
+    ``lines`` may be text or already typed."""
+    survivors = keep_survivor(lines, E.KEY, line_order())
+    return stamp(type_extract(survivors.select(*E.RAW_COLUMNS)), run_date)
 
 
 def clean_batch(bronze: DataFrame, exact_dedupe: bool = True) -> DataFrame:

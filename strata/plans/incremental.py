@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -22,7 +23,15 @@ from pyspark.sql import types as T
 
 from strata import enrolments as E
 from strata.operators.cleaning import check_null_counts, null_count_exprs
-from strata.operators.upsert import MergeCounts, merge_counts, merged, require_unique_source
+from strata.operators.upsert import (
+    COPIES,
+    SOURCE_FLAG,
+    MergeCounts,
+    check_source_unique,
+    merge_checks,
+    merge_counts,
+    merged_with_checks,
+)
 from strata.plans import batch
 from strata.sources import landing as L
 from strata.sources.drop_folder import accepted_files, attach_files, files_in_window
@@ -87,14 +96,27 @@ class DailyRun:
     # --- one run ---------------------------------------------------------------------------
     def run(self, run_date: dt.date | str, run_id: int) -> list[dict]:
         """Lands, then upserts Bronze, Silver, dim_student, dim_course and the
-        fact for ``run_date``; returns and logs one count row per table."""
+        fact for ``run_date``; returns and logs one count row per table.
+
+        Each layer is committed before the next one reads it. Steps that do
+        not depend on each other (the per-file landing log and Bronze; the
+        quarantine and Silver; the two dimensions) are submitted as
+        concurrent Spark jobs."""
         day = dt.date.fromisoformat(str(run_date))
-        self.land(day, run_id)
-        log = [
-            self._entry(run_id, day, E.BRONZE, *self.bronze(day)),
-            self._entry(run_id, day, E.SILVER, *self.silver(day, run_id)),
-        ]
-        log.extend(self._entry(run_id, day, name, *counts) for name, counts in self.gold(day))
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            landing_log = self.land(day, run_id, pool)
+            if not L.path_exists(self.spark, L.partition_path(self.locations.landing, day)):
+                # Nothing landed for this date (no files, or none accepted):
+                # every table stays as it is.
+                _wait(landing_log)
+                log = [self._entry(run_id, day, name, MergeCounts(0, 0, 0, c.rows), c.version)
+                       for name, c in self.current_tables()]
+                self.store.append(RUN_LOG, self.spark.createDataFrame(log, RUN_LOG_SCHEMA))
+                return log
+            log = [self._entry(run_id, day, E.BRONZE, *self.bronze(day))]
+            _wait(landing_log)
+            log.append(self._entry(run_id, day, E.SILVER, *self.silver(day, run_id, pool)))
+            log.extend(self._entry(run_id, day, name, *counts) for name, counts in self.gold(day, pool))
         self.store.append(RUN_LOG, self.spark.createDataFrame(log, RUN_LOG_SCHEMA))
         return log
 
@@ -108,47 +130,62 @@ class DailyRun:
         }
 
     # --- layers ----------------------------------------------------------------------------
-    def land(self, day: dt.date, run_id: int) -> None:
+    def land(self, day: dt.date, run_id: int, pool: ThreadPoolExecutor | None = None) -> Future | None:
         """Replaces Landing's partition for ``day`` with every line of the
         files modified that UTC day whose header matches the contract, and
-        logs the lines landed per file. Header-only files add nothing."""
+        logs the lines landed per file (read back from what was written).
+        Header-only files add nothing."""
         chosen = accepted_files(files_in_window(self.files, day), E.RAW_COLUMNS)
         rows = attach_files(chosen, self.lines).withColumn(L.PARTITION, F.lit(day.isoformat()))
         L.write_landing(rows.select(L.PARTITION, *L.ORIGIN, *E.RAW_COLUMNS), self.locations.landing, E.RAW_COLUMNS)
         landed = L.read_landing_date(self.spark, self.locations.landing, E.RAW_COLUMNS, day)
         per_file = landed.groupBy("file_path", "modified_at").agg(F.count(F.lit(1)).cast("bigint").alias("lines"))
-        self.store.append(LANDING_LOG, per_file.select(
+        log = per_file.select(
             F.lit(int(run_id)).cast("bigint").alias("run_id"), F.lit(day).alias("run_date"), "file_path",
             "modified_at", "lines",
-        ))
+        )
+        return _submit(pool, self.store.append, LANDING_LOG, log)
 
     def bronze(self, day: dt.date) -> tuple[MergeCounts, int]:
         landed = L.read_landing_date(self.spark, self.locations.landing, E.RAW_COLUMNS, day)
-        source = batch.bronze_batch(batch.type_extract(landed), day)
+        source = batch.bronze_batch(landed, day)
         return self.upsert(E.BRONZE, E.bronze_schema(), source, E.KEY, null_safe=True,
                            sort_by=(E.PROCESSING_DATE,))
 
-    def silver(self, day: dt.date, run_id: int) -> tuple[MergeCounts, int]:
+    def silver(self, day: dt.date, run_id: int, pool: ThreadPoolExecutor | None = None) -> tuple[MergeCounts, int]:
+        """Upserts the day's valid Bronze rows into Silver and appends the
+        rows validation drops, with their reason, to the quarantine table."""
         changed = self.changed(E.BRONZE, day)
         rejected = batch.rejection_reasons(changed).select(
             F.lit(int(run_id)).cast("bigint").alias("run_id"), F.lit(day).alias("run_date"), "*"
         )
-        self.store.append(E.REJECTED, rejected)
+        quarantine = _submit(pool, self.store.append, E.REJECTED, rejected)
         # Bronze holds each key once, so exact repeats cannot occur here.
         source = batch.silver_batch(changed, exact_dedupe=False)
-        return self.upsert(E.SILVER, E.silver_schema(), source, E.KEY, null_safe=False,
-                           required=E.REQUIRED_SILVER_COLUMNS, sort_by=(E.PROCESSING_DATE,))
-
-    def gold(self, day: dt.date) -> list[tuple[str, tuple[MergeCounts, int]]]:
-        """Dimensions first, then the fact, all from the Silver rows written
-        on ``day``."""
+        counts = self.upsert(E.SILVER, E.silver_schema(), source, E.KEY, null_safe=False,
+                             required=E.REQUIRED_SILVER_COLUMNS, sort_by=(E.PROCESSING_DATE,))
+        _wait(quarantine)
+        return counts
+
+    def gold(self, day: dt.date, pool: ThreadPoolExecutor | None = None) -> list[tuple[str, tuple[MergeCounts, int]]]:
+        """Both dimensions (concurrently), then the fact, all from the Silver
+        rows written on ``day``; the fact is written only after both
+        dimensions are committed."""
         changed = self.changed(E.SILVER, day)
-        return [
-            (E.DIM_STUDENT, self.upsert(E.DIM_STUDENT, E.dim_student_schema(), batch.dim_student(changed), E.STUDENT_KEY)),
-            (E.DIM_COURSE, self.upsert(E.DIM_COURSE, E.dim_course_schema(), batch.dim_course(changed), E.COURSE_KEY)),
-            (E.FACT, self.upsert(E.FACT, E.fact_schema(), batch.fact_performance(changed), E.KEY,
-                                 required=REQUIRED_FACT_COLUMNS, sort_by=(E.PROCESSING_DATE,))),
-        ]
+        students = _submit(pool, self.upsert, E.DIM_STUDENT, E.dim_student_schema(), batch.dim_student(changed),
+                           E.STUDENT_KEY)
+        courses = self.upsert(E.DIM_COURSE, E.dim_course_schema(), batch.dim_course(changed), E.COURSE_KEY)
+        students = _wait(students)
+        fact = self.upsert(E.FACT, E.fact_schema(), batch.fact_performance(changed), E.KEY,
+                           required=REQUIRED_FACT_COLUMNS, sort_by=(E.PROCESSING_DATE,))
+        return [(E.DIM_STUDENT, students), (E.DIM_COURSE, courses), (E.FACT, fact)]
+
+    def current_tables(self):
+        schemas = {
+            E.BRONZE: E.bronze_schema(), E.SILVER: E.silver_schema(), E.DIM_STUDENT: E.dim_student_schema(),
+            E.DIM_COURSE: E.dim_course_schema(), E.FACT: E.fact_schema(),
+        }
+        return [(name, self.store.ensure(name, schema)) for name, schema in schemas.items()]
 
     def changed(self, table: str, day: dt.date) -> DataFrame:
         """Rows of ``table`` last written on ``day``; the date filter is pushed
@@ -159,22 +196,27 @@ class DailyRun:
                required: Sequence[str] = (), sort_by: Sequence[str] = ()) -> tuple[MergeCounts, int]:
         """Upserts ``source`` into ``table`` (created empty when missing) and
         commits a new version; refuses a source that repeats a key, and a
-        result with nulls in ``required`` columns. An empty source commits
-        nothing."""
+        result with nulls in ``required`` columns. Both checks are observed
+        while the new version is written, and a failing check leaves it
+        uncommitted, so no reader ever sees it."""
         before = self.store.ensure(table, schema)
         source = source.persist(StorageLevel.MEMORY_AND_DISK)
+        metrics: dict = {}
+
+        def validate(observed) -> None:
+            metrics.update(observed)
+            check_source_unique(observed, keys)
+            check_null_counts(observed, table)
+
         try:
-            source_rows = require_unique_source(source, keys)
-            if source_rows == 0:
-                return MergeCounts(0, 0, 0, before.rows), before.version
-            result = merged(self.store.read(table), source, keys, null_safe)
+            result = merged_with_checks(self.store.read(table), source, keys, null_safe)
             commit = self.store.publish(
-                table, result, checks=null_count_exprs(required),
-                validate=lambda m: check_null_counts(m, table), sort_by=sort_by,
+                table, result, checks=[*merge_checks(), *null_count_exprs(required)], validate=validate,
+                sort_by=sort_by, helper_columns=(SOURCE_FLAG, COPIES),
             )
         finally:
             source.unpersist()
-        return merge_counts(source_rows, before.rows, commit.rows), commit.version
+        return merge_counts(int(metrics["source_rows"]), before.rows, commit.rows), commit.version
 
     # --- reading results -------------------------------------------------------------------
     def run_log(self) -> DataFrame:
@@ -186,6 +228,26 @@ class DailyRun:
         return L.read_landing(self.spark, self.locations.landing, E.RAW_COLUMNS)
 
 
+def _submit(pool: ThreadPoolExecutor | None, fn, *args):
+    """Runs ``fn`` on the pool (a concurrent Spark job) or, without a pool,
+    right away; ``_wait`` returns its result either way."""
+    if pool is None:
+        return _Done(fn(*args))
+    return pool.submit(fn, *args)
+
+
+class _Done:
+    def __init__(self, value):
+        self._value = value
+
+    def result(self):
+        return self._value
+
+
+def _wait(pending):
+    return None if pending is None else pending.result()
+
+
 def replay(pipeline: DailyRun, runs: Sequence[tuple[int, dt.date]]) -> None:
     """Applies runs in order. The run list is control data (one entry per
     scheduled run), so it is iterated on the driver; all data work of each

@@ -26,9 +26,9 @@ def full_refresh(files: DataFrame, lines: DataFrame, store: TableStore, run_date
     """Rebuilds the five tables in ``store`` from the drop folder and returns
     the row count of every layer (raw lines read, then each table)."""
     raw_seen = Observation("raw_lines")
-    typed = batch.typed_lines(files, lines).observe(raw_seen, F.count(F.lit(1)).alias("rows"))
+    raw = batch.accepted_lines(files, lines).observe(raw_seen, F.count(F.lit(1)).alias("rows"))
     counts: dict[str, int] = {}
-    bronze = store.publish(E.BRONZE, batch.bronze_batch(typed, run_date), sort_by=(E.PROCESSING_DATE,))
+    bronze = store.publish(E.BRONZE, batch.bronze_batch(raw, run_date), sort_by=(E.PROCESSING_DATE,))
     counts["raw"] = int(raw_seen.get["rows"])
     counts["bronze"] = bronze.rows
     silver = store.publish(

@@ -26,6 +26,7 @@ from strata.operators.measures import (
 )
 from strata.operators.star import attach, restrict_by_dimension
 from strata.plans import batch
+from strata.sources.store import materialized
 from strata.sources.tables import InputTables
 
 
@@ -46,7 +47,7 @@ def refreshed_silver(spark: SparkSession, folder: str) -> DataFrame:
     the calendar's last run date (built lazily)."""
     tables = InputTables(spark, folder)
     files, lines = tables.drop_folder()
-    bronze = batch.bronze_batch(batch.typed_lines(files, lines), last_run_date(tables.run_calendar()))
+    bronze = batch.bronze_batch(batch.accepted_lines(files, lines), last_run_date(tables.run_calendar()))
     return batch.silver_batch(bronze, exact_dedupe=False)
 
 
@@ -188,7 +189,9 @@ def min_split_path_report(gold: Gold, attributes=E.STUDENT_ATTRIBUTES) -> DataFr
     member) pair returns to the driver to build the next step's filter, and
     the number of steps is bounded by the number of attributes."""
     spark = gold.fact.sparkSession
-    rows = student_rows(gold).select(E.DAYS_COLUMN, *attributes)
+    # Every step scans these rows again, so they are written once to the
+    # session's shared checkpoint folder and read back without lineage.
+    rows = materialized(student_rows(gold).select(E.DAYS_COLUMN, *attributes))
     remaining = list(attributes)
     steps = []
     while remaining:

@@ -38,10 +38,12 @@ def _mask(fields: Sequence[str]) -> Column:
     return F.concat(*[F.when(F.col(f).isNull(), F.lit("1")).otherwise(F.lit("0")) for f in fields])
 
 
-def write_landing(df: DataFrame, root: str, fields: Sequence[str], replace: bool = True) -> None:
+def write_landing(df: DataFrame, root: str, fields: Sequence[str], replace: bool = True,
+                  extra_partitions: Sequence[str] = ()) -> None:
     """Writes rows with ``processing_date``, the origin columns and ``fields``
-    under ``root``, one CSV directory per date. ``replace`` overwrites only
-    the dates present in ``df``; otherwise the rows are appended."""
+    under ``root``, one CSV directory per date (and per value of any
+    ``extra_partitions``). ``replace`` overwrites only the partitions present
+    in ``df``; otherwise the rows are appended."""
     out = df.select(
         F.col(PARTITION).cast("string"),
         "file_path",
@@ -49,8 +51,9 @@ def write_landing(df: DataFrame, root: str, fields: Sequence[str], replace: bool
         F.col("line_no").cast("string").alias("line_no"),
         *[F.col(f).cast("string") for f in fields],
         _mask(fields).alias(MASK),
+        *extra_partitions,
     )
-    writer = out.write.partitionBy(PARTITION).options(**_CSV)
+    writer = out.write.partitionBy(PARTITION, *extra_partitions).options(**_CSV)
     if replace:
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     else:
@@ -58,16 +61,20 @@ def write_landing(df: DataFrame, root: str, fields: Sequence[str], replace: bool
     writer.csv(root)
 
 
-def landing_schema(fields: Sequence[str]) -> T.StructType:
-    cols = ["file_path", "modified_at", "line_no", *fields, MASK, PARTITION]
+def landing_schema(fields: Sequence[str], extra_partitions: Sequence[str] = ()) -> T.StructType:
+    cols = ["file_path", "modified_at", "line_no", *fields, MASK, PARTITION, *extra_partitions]
     return T.StructType([T.StructField(c, T.StringType(), True) for c in cols])
 
 
-def read_landing(spark: SparkSession, root: str, fields: Sequence[str]) -> DataFrame:
+def read_landing(spark: SparkSession, root: str, fields: Sequence[str], extra_partitions: Sequence[str] = ()) -> DataFrame:
     """All of Landing, values restored exactly: processing_date, file_path,
     modified_at (timestamp), line_no (int) and ``fields`` as text. A filter on
     ``processing_date`` prunes to that date's directory."""
-    raw = spark.read.schema(landing_schema(fields)).options(**_CSV).option("multiLine", "true").csv(root)
+    raw = spark.read.schema(landing_schema(fields, extra_partitions)).options(**_CSV).option("multiLine", "true").csv(root)
+    return _restore(raw, fields, extra_partitions)
+
+
+def _restore(raw: DataFrame, fields: Sequence[str], extra_partitions: Sequence[str]) -> DataFrame:
     restored = [
         F.when(F.substring(F.col(MASK), i + 1, 1) == "1", F.lit(None).cast("string"))
         .otherwise(F.coalesce(F.col(f), F.lit("")))
@@ -80,14 +87,25 @@ def read_landing(spark: SparkSession, root: str, fields: Sequence[str]) -> DataF
         F.to_timestamp(F.col("modified_at"), _TIME_FORMAT).alias("modified_at"),
         F.col("line_no").cast("int").alias("line_no"),
         *restored,
+        *extra_partitions,
     )
 
 
+def partition_path(root: str, day: dt.date | str) -> str:
+    return f"{root.rstrip('/')}/{PARTITION}={day}"
+
+
 def read_landing_date(spark: SparkSession, root: str, fields: Sequence[str], day: dt.date | str) -> DataFrame:
-    """One date's Landing rows; a date that was never landed gives no rows."""
-    if not path_exists(spark, root):
+    """One date's Landing rows, listing only that date's directory; a date
+    that was never landed gives no rows."""
+    folder = partition_path(root, day)
+    if not path_exists(spark, folder):
         return spark.createDataFrame([], read_schema(fields))
-    return read_landing(spark, root, fields).where(F.col(PARTITION) == F.lit(str(day)))
+    raw = (
+        spark.read.schema(landing_schema(fields)).options(**_CSV).option("multiLine", "true")
+        .option("basePath", root).csv(folder)
+    )
+    return _restore(raw, fields, ())
 
 
 def read_schema(fields: Sequence[str]) -> T.StructType:

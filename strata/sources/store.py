@@ -108,12 +108,13 @@ class TableStore:
         return self.spark.read.schema(self._schema(table, v)).parquet(self._data_path(table, v))
 
     def publish(self, table: str, df: DataFrame, checks: Sequence[Column] = (), info: Mapping[str, object] | None = None,
-                validate=None, sort_by: Sequence[str] = ()) -> Commit:
+                validate=None, sort_by: Sequence[str] = (), helper_columns: Sequence[str] = ()) -> Commit:
         """Writes ``df`` as the next version and commits it.
 
         ``checks`` are aggregates observed during the write itself (no second
-        pass); ``validate`` receives their values and may raise to refuse the
-        commit, leaving the written files unpublished. ``sort_by`` orders
+        pass), computed before ``helper_columns`` are dropped from what is
+        written; ``validate`` receives their values and may raise to refuse
+        the commit, leaving the written files unpublished. ``sort_by`` orders
         rows within each file so Parquet statistics let later filters skip
         row groups.
         """
@@ -121,6 +122,9 @@ class TableStore:
         version = (found[-1] + 1) if found else 1
         obs = Observation(f"{table}_v{version}")
         observed = df.observe(obs, F.count(F.lit(1)).alias("rows"), *checks)
+        if helper_columns:
+            observed = observed.drop(*helper_columns)
+            df = df.drop(*helper_columns)
         if sort_by:
             observed = observed.sortWithinPartitions(*sort_by)
         observed.write.mode("overwrite").parquet(self._data_path(table, version))
@@ -146,3 +150,23 @@ class TableStore:
         if not self._fs(p).exists(p):
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(path)
+
+
+def checkpoint_root(spark: SparkSession) -> str:
+    """The session's shared checkpoint folder (``spark.checkpoint.dir``)."""
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not base:
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder for intermediate tables")
+    return base.rstrip("/")
+
+
+def materialized(df: DataFrame) -> DataFrame:
+    """Writes ``df`` as Parquet under a fresh folder of the session's
+    checkpoint folder and returns it read back: the lineage is cut, so a
+    lost executor recomputes nothing upstream, and later passes scan the
+    written columns only."""
+    import uuid
+
+    path = f"{checkpoint_root(df.sparkSession)}/strata-materialized-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

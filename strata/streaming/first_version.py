@@ -1,0 +1,22 @@
+"""The per-path state function of the stream: emit a path's earliest
+version once, then remember the path as taken.
+
+It lives in its own module and is shipped to Python workers by value, so
+executors need no installed copy of this package.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+
+
+def earliest_once(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    if state.exists:
+        return
+    versions = pd.concat(list(batches), ignore_index=True)
+    if versions.empty:
+        return
+    state.update((True,))
+    yield versions.sort_values(["modified_at", "file_id"], kind="stable").head(1)
