@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from strata import enrolments as E
 
-_HEADER = "[" + ", ".join(f"'{c.lower()}'" for c in E.RAW_COLUMNS) + "]"
+HEADER_NAMES = "[" + ", ".join(f"'{c.lower()}'" for c in E.RAW_COLUMNS) + "]"
 
 
 def _typed_field(c: str) -> str:
@@ -68,19 +68,39 @@ _SILVER = ", ".join(
     for c in (*E.RAW_COLUMNS, "Processing_Date")
 )
 
-# Typed lines of accepted files, the Bronze batch, Silver and Gold of one full
-# refresh stamped with the calendar's last run date.
-FULL_REFRESH_CTES = f"""
+# Accepted file versions and their typed lines.
+TYPED_LINES_CTES = f"""
 WITH accepted AS (
   SELECT file_id, file_path, modified_at FROM extract_files
   WHERE header IS NOT NULL
-    AND list_transform(string_split(header, ','), lambda x: lower(trim(x, ' '))) = {_HEADER}
+    AND list_transform(string_split(header, ','), lambda x: lower(trim(x, ' '))) = {HEADER_NAMES}
 ),
 typed AS (
   SELECT r.file_id, r.line_no, a.file_path, a.modified_at,
     {", ".join(_typed_field(c) for c in E.RAW_COLUMNS)}
   FROM extract_rows r JOIN accepted a ON r.file_id = a.file_id
+)"""
+
+
+def silver_ctes(bronze: str, prefix: str = "") -> str:
+    """Cleaning, date parsing, validation and derived columns over the
+    Bronze rows of CTE ``bronze``; the last CTE is ``{prefix}silver``."""
+    return f"""
+{prefix}filled AS (
+  SELECT {_FILLED} FROM {bronze}
+  WHERE Student_ID IS NOT NULL AND Course_ID IS NOT NULL AND Enrollment_Date IS NOT NULL
+),
+{prefix}parsed AS (SELECT {_PARSED} FROM {prefix}filled),
+{prefix}valid AS (
+  SELECT * FROM {prefix}parsed
+  WHERE Completion_Date IS NULL OR (Enrollment_Date IS NOT NULL AND Completion_Date >= Enrollment_Date)
 ),
+{prefix}silver AS (SELECT {_SILVER} FROM {prefix}valid)"""
+
+
+# Typed lines of accepted files, the Bronze batch, Silver and Gold of one full
+# refresh stamped with the calendar's last run date.
+FULL_REFRESH_CTES = TYPED_LINES_CTES + f""",
 bronze AS (
   SELECT {_RAW}, (SELECT max(run_date) FROM run_calendar) AS Processing_Date
   FROM (
@@ -88,17 +108,7 @@ bronze AS (
                                  ORDER BY modified_at DESC, file_path DESC, line_no DESC) AS rn
     FROM typed
   ) WHERE rn = 1
-),
-filled AS (
-  SELECT {_FILLED} FROM bronze
-  WHERE Student_ID IS NOT NULL AND Course_ID IS NOT NULL AND Enrollment_Date IS NOT NULL
-),
-parsed AS (SELECT {_PARSED} FROM filled),
-valid AS (
-  SELECT * FROM parsed
-  WHERE Completion_Date IS NULL OR (Enrollment_Date IS NOT NULL AND Completion_Date >= Enrollment_Date)
-),
-silver AS (SELECT {_SILVER} FROM valid),
+),{silver_ctes("bronze")},
 fact AS (SELECT {", ".join(E.FACT_COLUMNS)} FROM silver),
 dim_student AS (
   SELECT {", ".join(E.DIM_STUDENT_COLUMNS)} FROM (

@@ -62,3 +62,43 @@ CASES = [
 def test_job_matches_reference_sql(spark, small_dir, odd_dir, which, job, sql):
     folder = small_dir if which == "small" else odd_dir
     assert_same_rows(job(spark, folder), folder, sql)
+
+
+from strata.plans import ingest_sql as ISQL
+from strata.plans import replay_sql as RSQL
+
+MORE_CASES = [
+    (jobs.ingest_new_files, ISQL.INGEST_NEW_FILES),
+    (jobs.ingest_many_files, ISQL.INGEST_MANY_FILES),
+    (jobs.skip_empty_files, ISQL.SKIP_EMPTY_FILES),
+    (jobs.file_ingest_audit, ISQL.FILE_INGEST_AUDIT),
+    (jobs.raw_to_landing, ISQL.RAW_TO_LANDING),
+    (jobs.landing_write, ISQL.LANDING_WRITE),
+    (jobs.landing_partition_scan, ISQL.LANDING_PARTITION_SCAN),
+    (jobs.merge_source_check, ISQL.MERGE_SOURCE_CHECK),
+    (jobs.dedupe_by_key, ISQL.DEDUPE_BY_KEY),
+    (jobs.student_attribute_conflicts, ISQL.STUDENT_ATTRIBUTE_CONFLICTS),
+    (jobs.full_refresh, ISQL.FULL_REFRESH),
+    (jobs.layer_row_counts, ISQL.LAYER_ROW_COUNTS),
+    (jobs.landing_to_bronze, RSQL.LANDING_TO_BRONZE),
+    (jobs.silver_transform, RSQL.SILVER_TRANSFORM),
+    (jobs.gold_layer, RSQL.GOLD_LAYER),
+    (jobs.incremental_history, RSQL.INCREMENTAL_HISTORY),
+    (jobs.kpi_by_run_date, RSQL.KPI_BY_RUN_DATE),
+    (jobs.changed_rows_scan, RSQL.CHANGED_ROWS_SCAN),
+    (jobs.fact_dimension_coverage, RSQL.FACT_DIMENSION_COVERAGE),
+    (jobs.upsert_bronze, RSQL.UPSERT_BRONZE),
+    (jobs.upsert_silver, RSQL.UPSERT_SILVER),
+    (jobs.upsert_dim_student, RSQL.UPSERT_DIM_STUDENT),
+    (jobs.upsert_dim_course, RSQL.UPSERT_DIM_COURSE),
+    (jobs.upsert_fact, RSQL.UPSERT_FACT),
+    (jobs.merge_metrics, RSQL.MERGE_METRICS),
+    (jobs.incremental_refresh_diff, RSQL.INCREMENTAL_REFRESH_DIFF),
+]
+
+
+@pytest.mark.parametrize("job,sql", MORE_CASES, ids=[c[0].__name__ for c in MORE_CASES])
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_ingest_and_replay_jobs_match_reference_sql(spark, small_dir, odd_dir, which, job, sql):
+    folder = small_dir if which == "small" else odd_dir
+    assert_same_rows(job(spark, folder), folder, sql)
