@@ -72,8 +72,10 @@ def lowest_member(rows: DataFrame, attributes: Sequence[str], value: Column, cou
     )
 
 
-def in_selection(rows: DataFrame, picks: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Pairs (selection_id, row key) for rows that pass each saved selection:
+def in_selection(rows: DataFrame, picks: DataFrame, key: Sequence[str], columns: Sequence[str],
+                 carry: Sequence[str] = ()) -> DataFrame:
+    """Pairs (selection_id, row key) for rows that pass each saved selection,
+    with the row's ``carry`` columns (functionally dependent on the key):
     for every column a selection picks, the row's value equals one of the
     picked members (OR within a column, AND across columns). A null member
     matches nothing and repeated picks change nothing.
@@ -81,19 +83,20 @@ def in_selection(rows: DataFrame, picks: DataFrame, key: Sequence[str], columns:
     Evaluated as data, not as one filter per selection: rows are unpivoted
     to (column, value), equi-joined to the picks on (column, member) and
     counted per selection and row; a row is in scope when every picked
-    column matched.
+    column matched. Carrying the measure inputs through the same aggregate
+    avoids joining the pairs back to the rows.
     """
     picks_used = picks.where(F.col("column_name").isin(list(columns)))
     needed = picks_used.groupBy("selection_id").agg(F.count_distinct("column_name").alias("_needed"))
     members = picks_used.where(F.col("member").isNotNull()).select("selection_id", "column_name", "member").distinct()
-    long = attribute_members(rows, columns, list(key)).withColumnRenamed("attribute", "column_name")
+    long = attribute_members(rows, columns, [*key, *carry]).withColumnRenamed("attribute", "column_name")
     matched = (
         long.join(members, (long["column_name"] == members["column_name"]) & (long["member"] == members["member"]))
         .groupBy("selection_id", *[long[k] for k in key])
-        .agg(F.count(F.lit(1)).alias("_matched"))
+        .agg(F.count(F.lit(1)).alias("_matched"), *[F.first(long[c]).alias(c) for c in carry])
     )
     return matched.join(needed, "selection_id").where(F.col("_matched") == F.col("_needed")).select(
-        "selection_id", *key
+        "selection_id", *key, *carry
     )
 
 

@@ -30,36 +30,54 @@ def type_fields(df: DataFrame, integer_columns: Sequence[str], decimal_columns:
     return df.select(*out)
 
 
-# Candidate types tried from the narrowest, as a CSV reader's inference does.
-_INFERENCE_ORDER = ("int", "bigint", "double", "boolean", "timestamp")
+# Codes for the narrowest type a single value fits: whole numbers by width,
+# then decimals, booleans and timestamps; anything else is text.
+_INT, _BIGINT, _DOUBLE, _BOOLEAN, _TIMESTAMP, _TEXT = 1, 2, 3, 10, 20, 100
+_TYPE_OF_CODE = {_INT: "int", _BIGINT: "bigint", _DOUBLE: "double", _BOOLEAN: "boolean", _TIMESTAMP: "timestamp"}
+
+
+def _value_code(c):
+    """The narrowest type code of one text value; the CASE stops at the first
+    type that fits, so most values need one cheap test."""
+    return (
+        F.when(c.isNull(), F.lit(None))
+        .when(c.rlike(r"^\s*[+-]?[0-9]+\s*$"),
+              F.when(c.try_cast("int").isNotNull(), F.lit(_INT))
+              .when(c.try_cast("bigint").isNotNull(), F.lit(_BIGINT))
+              .otherwise(F.lit(_DOUBLE)))
+        .when(c.try_cast("double").isNotNull(), F.lit(_DOUBLE))
+        .when(F.lower(F.trim(c)).isin("true", "false"), F.lit(_BOOLEAN))
+        .when(c.rlike(r"^\s*[0-9]{4}-") & c.try_cast("timestamp").isNotNull(), F.lit(_TIMESTAMP))
+        .otherwise(F.lit(_TEXT))
+    )
 
 
 def infer_types(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Types text columns from their values, as a CSV reader with schema
-    inference would: each column gets the narrowest of int, bigint, double,
-    boolean or timestamp that every non-null value casts to, else stays text.
+    inference would: whole numbers widen to int, bigint or double, decimals
+    are double, and a column of only booleans or only timestamps takes that
+    type; any mix with other text stays text.
 
-    One aggregate pass over the data decides all columns (a partial aggregate
-    per task, then one tiny merge), then a projection casts them. Values that
-    only look numeric (leading zeros) lose their text form, which is why the
-    pipeline itself never infers types.
+    One aggregate pass decides all columns (the narrowest and widest type
+    code of each, partially aggregated per task), then a projection casts
+    them. Values that only look numeric (leading zeros) lose their text
+    form, which is why the pipeline itself never infers types.
     """
-    names = list(columns) if columns is not None else [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
-    probes = []
-    for name in names:
-        c = F.col(name)
-        for t in _INFERENCE_ORDER:
-            probes.append(F.count_if(c.isNotNull() & c.try_cast(t).isNull()).alias(f"{name}\u0001{t}"))
-        probes.append(F.count(c).alias(f"{name}\u0001present"))
-    if not probes:
+    names = list(columns) if columns is not None else [
+        f.name for f in df.schema.fields if f.dataType.simpleString() == "string"
+    ]
+    if not names:
         return df
-    stats = df.agg(*probes).first().asDict()
+    probes = []
+    for i, name in enumerate(names):
+        code = _value_code(F.col(name))
+        probes += [F.min(code).alias(f"lo{i}"), F.max(code).alias(f"hi{i}")]
+    stats = df.agg(*probes).first()
     chosen: dict[str, str] = {}
-    for name in names:
-        if stats[f"{name}\u0001present"] == 0:
+    for i, name in enumerate(names):
+        lo, hi = stats[f"lo{i}"], stats[f"hi{i}"]
+        if hi is None:
             continue
-        for t in _INFERENCE_ORDER:
-            if stats[f"{name}\u0001{t}"] == 0:
-                chosen[name] = t
-                break
+        if hi <= _DOUBLE or lo == hi and hi in (_BOOLEAN, _TIMESTAMP):
+            chosen[name] = _TYPE_OF_CODE[hi]
     return df.select(*[F.col(n).cast(chosen[n]).alias(n) if n in chosen else F.col(n) for n in df.columns])

@@ -37,6 +37,7 @@ from strata.operators.cleaning import check_null_counts, null_count_exprs
 from strata.plans.incremental import REQUIRED_FACT_COLUMNS, RUN_LOG, RUN_LOG_SCHEMA, DailyRun
 from strata.sources import landing as L
 from strata.sources.drop_folder import accepted_files, attach_files, window_date
+from strata.sources.store import materialized
 
 _DAY = "_day"
 
@@ -50,6 +51,15 @@ class Backfill:
         self.span = self.runs.groupBy("run_date").agg(
             F.min("run_id").alias("_first_run"), F.max("run_id").alias("_last_run")
         )
+        self._batches: DataFrame | None = None
+
+    def with_written_batches(self) -> Backfill:
+        """The same backfill reading its per-date batches from a table written
+        once to the session's shared checkpoint folder, for callers that
+        derive several outputs (every table and the run log) from them."""
+        other = Backfill(self.files, self.lines, self.runs)
+        other._batches = materialized(self.batches())
+        return other
 
     # --- per-date inputs ---------------------------------------------------------------
     def landing(self) -> DataFrame:
@@ -66,6 +76,8 @@ class Backfill:
     def batches(self) -> DataFrame:
         """The Bronze batch of every run date: one survivor per key and date,
         stamped with the date."""
+        if self._batches is not None:
+            return self._batches
         dated = batch.accepted_lines(self.files, self.lines).withColumn(_DAY, window_date(F.col("modified_at")))
         dated = dated.join(self.span.select(F.col("run_date").alias(_DAY)), _DAY, "left_semi")
         survivors = keep_survivor(dated, (_DAY, *E.KEY), batch.line_order())
@@ -205,6 +217,8 @@ class Backfill:
         (Landing, one committed version of every table, the run log), so that
         daily runs continue from it exactly as if each run had been applied
         one by one."""
+        if self._batches is None:
+            return self.with_written_batches().materialize(pipeline)
         store = pipeline.store
         L.write_landing(self.landing(), pipeline.locations.landing, E.RAW_COLUMNS)
         tables = [

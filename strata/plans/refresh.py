@@ -11,6 +11,7 @@ writes themselves, not from extra passes.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -38,10 +39,16 @@ def full_refresh(files: DataFrame, lines: DataFrame, store: TableStore, run_date
     )
     counts["silver"] = silver.rows
     written = store.read(E.SILVER)
-    counts["dim_student"] = store.publish(E.DIM_STUDENT, batch.dim_student(written)).rows
-    counts["dim_course"] = store.publish(E.DIM_COURSE, batch.dim_course(written)).rows
-    counts["fact"] = store.publish(
-        E.FACT, batch.fact_performance(written), checks=null_count_exprs(REQUIRED_FACT_COLUMNS),
-        validate=lambda m: check_null_counts(m, E.FACT), sort_by=(E.PROCESSING_DATE,),
-    ).rows
+    # The three Gold tables read only the written Silver, so their writes run
+    # as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        students = pool.submit(store.publish, E.DIM_STUDENT, batch.dim_student(written))
+        courses = pool.submit(store.publish, E.DIM_COURSE, batch.dim_course(written))
+        fact = pool.submit(lambda: store.publish(
+            E.FACT, batch.fact_performance(written), checks=null_count_exprs(REQUIRED_FACT_COLUMNS),
+            validate=lambda m: check_null_counts(m, E.FACT), sort_by=(E.PROCESSING_DATE,),
+        ))
+        counts["dim_student"] = students.result().rows
+        counts["dim_course"] = courses.result().rows
+        counts["fact"] = fact.result().rows
     return counts

@@ -6,7 +6,7 @@ final tables, the per-run merge counts and the measures after each run."""
 from __future__ import annotations
 
 from strata import enrolments as E
-from strata.plans.report_sql import TYPED_LINES_CTES, silver_ctes
+from strata.plans.report_sql import HEADER_NAMES, TYPED_LINES_CTES, silver_ctes, typed_lines_ctes
 
 _RAW = ", ".join(E.RAW_COLUMNS)
 
@@ -26,8 +26,8 @@ def _latest(versions: str, keys: str, columns: str) -> str:
     SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY wrote DESC) AS rn FROM {versions}) WHERE rn = 1"""
 
 
-def replay_ctes(runs: str) -> str:
-    return TYPED_LINES_CTES + f""",
+def replay_ctes(runs: str, typed: str = TYPED_LINES_CTES) -> str:
+    return typed + f""",
 runs AS ({runs}),
 day_lines AS (
   SELECT *, CAST(modified_at AS DATE) AS d FROM typed
@@ -144,3 +144,22 @@ FROM silver_final i FULL OUTER JOIN f_silver r ON i.Student_ID = r.Student_ID AN
 WHERE i.Student_ID IS NULL OR r.Student_ID IS NULL OR NOT ({same})
 """.format(raw=_RAW, full=silver_ctes("full_bronze", "f_"),
            same=" AND ".join(f"i.{c} IS NOT DISTINCT FROM r.{c}" for c in _DATA))
+
+# Each file path once, at its earliest version, as a stream takes them.
+FIRST_VERSIONS = """first_files AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY file_path ORDER BY modified_at, file_id) AS rn
+    FROM extract_files) WHERE rn = 1
+),
+"""
+_STREAM_TYPED = typed_lines_ctes("first_files", FIRST_VERSIONS)
+_STREAM_DAYS = "SELECT CAST(row_number() OVER (ORDER BY d) AS BIGINT) AS run_id, d AS run_date FROM " \
+    "(SELECT DISTINCT CAST(modified_at AS DATE) AS d FROM first_files)"
+INCREMENTAL_STREAM = replay_ctes(_STREAM_DAYS, _STREAM_TYPED) + "SELECT * FROM fact_final"
+LANDING_STREAM = "WITH " + FIRST_VERSIONS.rstrip().rstrip(",") + """
+SELECT strftime(CAST(f.modified_at AS DATE), '%Y-%m-%d') AS processing_date, f.file_path, f.modified_at,
+       r.line_no, """ + ", ".join(f"r.{c}" for c in E.RAW_COLUMNS) + """
+FROM first_files f JOIN extract_rows r ON r.file_id = f.file_id
+WHERE coalesce(list_transform(string_split(f.header, ','), lambda x: lower(trim(x, ' '))) = """ + \
+    HEADER_NAMES + """, false)
+"""

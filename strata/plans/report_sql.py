@@ -68,10 +68,12 @@ _SILVER = ", ".join(
     for c in (*E.RAW_COLUMNS, "Processing_Date")
 )
 
-# Accepted file versions and their typed lines.
-TYPED_LINES_CTES = f"""
-WITH accepted AS (
-  SELECT file_id, file_path, modified_at FROM extract_files
+def typed_lines_ctes(files: str = "extract_files", prelude: str = "") -> str:
+    """Accepted file versions of ``files`` and their typed lines; ``prelude``
+    defines extra CTEs first."""
+    return f"""
+WITH {prelude}accepted AS (
+  SELECT file_id, file_path, modified_at FROM {files}
   WHERE header IS NOT NULL
     AND list_transform(string_split(header, ','), lambda x: lower(trim(x, ' '))) = {HEADER_NAMES}
 ),
@@ -82,6 +84,10 @@ typed AS (
 )"""
 
 
+# Accepted file versions and their typed lines.
+TYPED_LINES_CTES = typed_lines_ctes()
+
+
 def silver_ctes(bronze: str, prefix: str = "") -> str:
     """Cleaning, date parsing, validation and derived columns over the
     Bronze rows of CTE ``bronze``; the last CTE is ``{prefix}silver``."""

@@ -230,8 +230,8 @@ def cross_filter_report(gold: Gold, picks: DataFrame) -> DataFrame:
         attach(gold.fact, gold.dim_student, "Student_ID", ["Language_Proficiency", "Gender", "Preferred_Learning_Style"]),
         gold.dim_course, "Course_ID", ["Grade_Level"],
     )
-    scope = in_selection(rows, picks, list(E.KEY), SELECTION_COLUMNS)
-    scoped = rows.join(scope, list(E.KEY))
+    scoped = in_selection(rows, picks, list(E.KEY), SELECTION_COLUMNS,
+                          carry=(E.SCORE_COLUMN, E.DAYS_COLUMN, "Quiz_Average_Score"))
     per_selection = evaluate(scoped, headline_measures(), by=["selection_id"])
     selections = picks.select("selection_id").distinct()
     out = selections.join(per_selection, "selection_id", "left")
