@@ -560,3 +560,18 @@ def layer_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts of every layer of a full refresh, observed while writing."""
     _, counts = _refresh(spark, folder)
     return spark.createDataFrame([(name, counts[name]) for name in LAYERS], "layer string, rows bigint")
+
+
+
+def rejections_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Data quality per daily batch: for every date from the calendar's first
+    to its last run date, how many Bronze batch rows Silver validation drops
+    for each reason, next to the batch's size."""
+    batches = daily_backfill(spark, folder).batches()
+    sizes = batches.groupBy(E.PROCESSING_DATE).agg(F.count(F.lit(1)).alias("batch_rows"))
+    rejected = batch.rejection_reasons(batches, keep=(E.PROCESSING_DATE,))
+    counts = rejected.groupBy(E.PROCESSING_DATE, "reason").agg(F.count(F.lit(1)).alias("rows"))
+    return counts.join(sizes, E.PROCESSING_DATE).select(
+        F.col(E.PROCESSING_DATE).alias("batch_date"), "reason", F.col("rows").cast("bigint"),
+        F.col("batch_rows").cast("bigint"),
+    )

@@ -132,9 +132,10 @@ def silver_batch(bronze: DataFrame, exact_dedupe: bool = True) -> DataFrame:
     return business_metrics(validated(bronze, exact_dedupe)).select(*E.silver_schema().fieldNames())
 
 
-def rejection_reasons(bronze: DataFrame) -> DataFrame:
+def rejection_reasons(bronze: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Bronze rows Silver validation drops, with ``reason``: missing_field
-    when a critical field is null, else bad_date_order."""
+    when a critical field is null, else bad_date_order; ``keep`` names extra
+    columns to carry along."""
     missing = None
     for c in E.CRITICAL_COLUMNS:
         part = F.col(c).isNull()
@@ -142,7 +143,7 @@ def rejection_reasons(bronze: DataFrame) -> DataFrame:
     order_ok = date_order_ok(strict_mdy_date(F.col(E.ENROLLMENT_DATE)), strict_mdy_date(F.col(E.COMPLETION_DATE)))
     reason = F.when(missing, F.lit("missing_field")).when(~order_ok, F.lit("bad_date_order"))
     return bronze.select(
-        "Student_ID", "Course_ID", E.ENROLLMENT_DATE, E.COMPLETION_DATE, reason.alias("reason")
+        *keep, "Student_ID", "Course_ID", E.ENROLLMENT_DATE, E.COMPLETION_DATE, reason.alias("reason")
     ).where(F.col("reason").isNotNull())
 
 

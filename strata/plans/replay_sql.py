@@ -163,3 +163,16 @@ FROM first_files f JOIN extract_rows r ON r.file_id = f.file_id
 WHERE coalesce(list_transform(string_split(f.header, ','), lambda x: lower(trim(x, ' '))) = """ + \
     HEADER_NAMES + """, false)
 """
+
+# Rows Silver validation drops per daily batch and reason, with the batch size.
+REJECTIONS_BY_DAY = replay_ctes(DAILY_RUNS) + """
+SELECT b.Processing_Date AS batch_date,
+  CASE WHEN b.Student_ID IS NULL OR b.Course_ID IS NULL OR b.Enrollment_Date IS NULL THEN 'missing_field'
+       ELSE 'bad_date_order' END AS reason,
+  count(*) AS rows, any_value(n.batch_rows) AS batch_rows
+FROM batches b
+JOIN (SELECT Processing_Date, count(*) AS batch_rows FROM batches GROUP BY 1) n USING (Processing_Date)
+WHERE NOT EXISTS (SELECT 1 FROM b_silver s WHERE s.Processing_Date = b.Processing_Date
+                  AND s.Student_ID = b.Student_ID AND s.Course_ID = b.Course_ID)
+GROUP BY 1, 2
+"""

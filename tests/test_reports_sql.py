@@ -94,6 +94,7 @@ MORE_CASES = [
     (jobs.upsert_fact, RSQL.UPSERT_FACT),
     (jobs.merge_metrics, RSQL.MERGE_METRICS),
     (jobs.incremental_refresh_diff, RSQL.INCREMENTAL_REFRESH_DIFF),
+    (jobs.rejections_by_day, RSQL.REJECTIONS_BY_DAY),
 ]
 
 
