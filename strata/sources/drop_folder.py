@@ -40,10 +40,11 @@ def read_csv_folder(spark: SparkSession, folder: str, names: Sequence[str]) -> t
 
     Each file is read as text with its path and modification time from the
     scan's ``_metadata``; the first line is the header and the others are
-    parsed by position with ``from_csv``. Line numbers follow the order of the
-    text within a file (split start, then position inside the split), so large
-    files may still be split across tasks. Quoted fields holding line breaks
-    are not supported by this reader.
+    parsed by position with ``from_csv``. Large files stay split across
+    tasks: a line's number is the number of lines in the file's earlier
+    splits (a small per-split count and running sum) plus its position inside
+    its own split, so no file is ever gathered on one task. Quoted fields
+    holding line breaks are not supported by this reader.
     """
     text = (
         spark.read.format("text")
@@ -57,9 +58,21 @@ def read_csv_folder(spark: SparkSession, folder: str, names: Sequence[str]) -> t
             F.monotonically_increasing_id().alias("_pos"),
         )
     )
-    per_file = Window.partitionBy("file_path", "modified_at").orderBy("_block", "_pos")
-    numbered = text.withColumn("_n", F.row_number().over(per_file)).withColumn(
-        "file_id", F.xxhash64("file_path", "modified_at")
+    # Lines of one split are contiguous in one task and in file order.
+    splits = text.groupBy("file_path", "modified_at", "_block").agg(
+        F.count(F.lit(1)).alias("_lines"), F.min("_pos").alias("_first")
+    )
+    earlier = Window.partitionBy("file_path", "modified_at").orderBy("_block").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    offsets = splits.select(
+        "file_path", "modified_at", "_block", "_first",
+        F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_offset"),
+    )
+    numbered = (
+        text.join(offsets, ["file_path", "modified_at", "_block"])
+        .withColumn("_n", F.col("_offset") + F.col("_pos") - F.col("_first") + 1)
+        .withColumn("file_id", F.xxhash64("file_path", "modified_at"))
     )
     manifest_lines = numbered.where(F.col("_n") == 1).select(
         "file_id", "file_path", "modified_at", F.col("value").alias("header")

@@ -210,3 +210,22 @@ def test_inferred_types(spark):
     typed = infer_types(df)
     assert dict(typed.dtypes) == {"a": "int", "b": "double", "c": "string"}
     assert sorted(r["a"] for r in typed.collect()) == [7, 12]
+
+
+def test_csv_folder_reader_numbers_lines_across_splits(spark):
+    folder = tempfile.mkdtemp(prefix="strata-drop-big-")
+    header = ",".join(E.RAW_COLUMNS)
+    # A made-up file large enough to be read as several splits.
+    body = "\n".join(",".join(f"S{i}" if c == "Student_ID" else ("x" * 40) for c in E.RAW_COLUMNS)
+                     for i in range(1, 4001))
+    with open(os.path.join(folder, "big.csv"), "w", encoding="utf-8") as fh:
+        fh.write(header + "\n" + body + "\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        _, lines = read_csv_folder(spark, folder, E.RAW_COLUMNS)
+        got = {r["line_no"]: r["Student_ID"] for r in lines.select("line_no", "Student_ID").collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert len(got) == 4000
+    assert all(got[i] == f"S{i}" for i in range(1, 4001))
