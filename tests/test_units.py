@@ -174,7 +174,7 @@ def test_landing_round_trip_keeps_every_value(spark):
     # Made-up awkward values: nulls, empty text, spaces, quotes, commas,
     # brackets, line breaks, long text and both Unicode forms of an accent.
     odd = [None, "", " lead", "trail ", "a,b", 'q"uote', "[1, 2]", "line\nbreak", "x" * 600,
-           "Renée", "Renée", " "]
+           "Ren\u00e9e", "Rene\u0301e", " "]
     rows = [("2026-09-01", "raw/f.csv", dt.datetime(2026, 9, 1, 0, 0, 0, 123456), i + 1,
              *[v if c == "Name" else ("S1" if c == "Student_ID" else None) for c in E.RAW_COLUMNS])
             for i, v in enumerate(odd)]
