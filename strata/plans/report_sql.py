@@ -328,3 +328,28 @@ NOT_NULL_CHECK = FULL_REFRESH_CTES + " UNION ALL ".join(
     f"SELECT '{c}' AS column_name, count(*) - count({c}) AS null_count FROM silver"
     for c in E.REQUIRED_SILVER_COLUMNS
 )
+
+
+def _min_split_path() -> str:
+    attrs = E.STUDENT_ATTRIBUTES
+    member = "CASE {p}.attribute " + " ".join(
+        f"WHEN '{a}' THEN CAST(r.{a} AS VARCHAR)" for a in attrs) + " END"
+    ctes = [f"rows0 AS (SELECT f.Completion_Time_Days, {', '.join('d.' + a for a in attrs)} FROM {_STUDENT_ROWS})"]
+    picks = []
+    for k in range(1, len(attrs) + 1):
+        used = " AND ".join(f"attribute IS DISTINCT FROM (SELECT attribute FROM pick{j})" for j in range(1, k)) or "TRUE"
+        cands = " UNION ALL ".join(
+            f"SELECT '{a}' AS attribute, CAST({a} AS VARCHAR) AS member, avg(Completion_Time_Days) AS value, "
+            f"count(*) AS enrolments FROM rows{k - 1} GROUP BY 2" for a in attrs)
+        ctes.append(
+            f"pick{k} AS (SELECT {k} AS step, * FROM ({cands}) WHERE value IS NOT NULL AND {used} "
+            f"ORDER BY value, attribute, member NULLS FIRST LIMIT 1)")
+        ctes.append(
+            f"rows{k} AS (SELECT r.* FROM rows{k - 1} r, pick{k} p "
+            f"WHERE ({member.format(p='p')}) IS NOT DISTINCT FROM p.member)")
+        picks.append(f"SELECT * FROM pick{k}")
+    return FULL_REFRESH_CTES + ", " + ",\n".join(ctes) + "\n" + " UNION ALL ".join(picks)
+
+
+# The path of lowest-value splits of average completion days.
+MIN_SPLIT_PATH = _min_split_path()

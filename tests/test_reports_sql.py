@@ -54,6 +54,7 @@ CASES = [
     (jobs.rejected_rows, SQL.REJECTED_ROWS),
     (jobs.cleaning_audit, SQL.CLEANING_AUDIT),
     (jobs.not_null_check, SQL.NOT_NULL_CHECK),
+    (jobs.min_split_path, SQL.MIN_SPLIT_PATH),
 ]
 
 
