@@ -26,6 +26,7 @@ for a single day, and the tests check that both agree.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -220,7 +221,6 @@ class Backfill:
         if self._batches is None:
             return self.with_written_batches().materialize(pipeline)
         store = pipeline.store
-        L.write_landing(self.landing(), pipeline.locations.landing, E.RAW_COLUMNS)
         tables = [
             (E.BRONZE, self.bronze(), (), (E.PROCESSING_DATE,)),
             (E.SILVER, self.silver(), E.REQUIRED_SILVER_COLUMNS, (E.PROCESSING_DATE,)),
@@ -228,8 +228,19 @@ class Backfill:
             (E.DIM_COURSE, self.dim_course(), (), ()),
             (E.FACT, self.fact(), REQUIRED_FACT_COLUMNS, (E.PROCESSING_DATE,)),
         ]
-        for name, df, required, sort_by in tables:
-            store.publish(name, df, checks=null_count_exprs(required),
-                          validate=lambda m, name=name: check_null_counts(m, name), sort_by=sort_by,
-                          info={"backfill": True})
-        store.append(RUN_LOG, self.merge_log().withColumn("version", F.lit(None).cast("bigint")))
+        # The outputs depend only on the written batches, so they are written
+        # as concurrent Spark jobs.
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            pending = [pool.submit(L.write_landing, self.landing(), pipeline.locations.landing, E.RAW_COLUMNS)]
+            for name, df, required, sort_by in tables:
+                pending.append(pool.submit(
+                    lambda name=name, df=df, required=required, sort_by=sort_by: store.publish(
+                        name, df, checks=null_count_exprs(required),
+                        validate=lambda m: check_null_counts(m, name), sort_by=sort_by, info={"backfill": True},
+                    )
+                ))
+            pending.append(pool.submit(
+                store.append, RUN_LOG, self.merge_log().withColumn("version", F.lit(None).cast("bigint"))
+            ))
+            for job in pending:
+                job.result()
