@@ -419,9 +419,8 @@ def landing_write(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _rerun_date(calendar: DataFrame):
-    """The earliest date the calendar runs more than once."""
-    row = calendar.groupBy("run_date").count().where("count > 1").agg(F.min("run_date")).first()
-    return row[0]
+    """The earliest date the calendar reruns."""
+    return calendar.where(F.col("trigger") == "rerun").agg(F.min("run_date")).first()[0]
 
 
 def _backfilled_date(calendar: DataFrame):
@@ -430,8 +429,8 @@ def _backfilled_date(calendar: DataFrame):
 
 
 def landing_partition_scan(spark: SparkSession, folder: str, day=None) -> DataFrame:
-    """One run date's Landing partition (by default the first date that was
-    run twice); a date never landed reads as no rows."""
+    """One run date's Landing partition (by default the first date the
+    calendar reruns); a date never landed reads as no rows."""
     day = day or _rerun_date(InputTables(spark, folder).run_calendar())
     root, _ = _written_landing(spark, folder)
     return landing_shape(L.read_landing_date(spark, root, E.RAW_COLUMNS, day))

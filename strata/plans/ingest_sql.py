@@ -59,8 +59,7 @@ RAW_TO_LANDING = _LANDING
 LANDING_WRITE = _LANDING
 LANDING_PARTITION_SCAN = f"""
 SELECT * FROM ({_LANDING}) WHERE processing_date = (
-  SELECT strftime(min(run_date), '%Y-%m-%d') FROM (
-    SELECT run_date FROM run_calendar GROUP BY run_date HAVING count(*) > 1))
+  SELECT strftime(min(run_date), '%Y-%m-%d') FROM run_calendar WHERE trigger = 'rerun')
 """
 
 CSV_LINES_DAILY = TYPED_LINES_CTES + """,
