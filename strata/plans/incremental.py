@@ -220,8 +220,23 @@ class DailyRun:
 
     # --- reading results -------------------------------------------------------------------
     def run_log(self) -> DataFrame:
+        """Merge counts of every table for every run applied, one row each."""
         return self.store.read_log(RUN_LOG, RUN_LOG_SCHEMA)
 
+    def landing_log(self) -> DataFrame:
+        """Lines landed per file for every run applied."""
+        return self.store.read_log(LANDING_LOG, LANDING_LOG_SCHEMA)
+
+    def quarantine(self) -> DataFrame:
+        """Bronze rows Silver validation dropped, with run and reason."""
+        schema = T.StructType([
+            T.StructField("run_id", T.LongType()), T.StructField("run_date", T.DateType()),
+            T.StructField("Student_ID", T.StringType()), T.StructField("Course_ID", T.StringType()),
+            T.StructField(E.ENROLLMENT_DATE, T.StringType()), T.StructField(E.COMPLETION_DATE, T.StringType()),
+            T.StructField("reason", T.StringType()),
+        ])
+        return self.store.read_log(E.REJECTED, schema)
+
     def landing(self) -> DataFrame:
         if not L.path_exists(self.spark, self.locations.landing):
             return self.spark.createDataFrame([], L.read_schema(E.RAW_COLUMNS))

@@ -101,10 +101,6 @@ def read_csv_folder(spark: SparkSession, folder: str, names: Sequence[str]) -> t
     return manifest, lines
 
 
-def utc_day_start(day: dt.date | str) -> Column:
-    return F.to_timestamp_ntz(F.lit(str(day)))
-
-
 def in_day_window(modified_at: Column, day: dt.date | str) -> Column:
     """True for instants in [day 00:00, next day 00:00) UTC."""
     start = F.lit(str(day)).cast("date")
