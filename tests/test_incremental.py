@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata import enrolments as E
+from strata.operators.cleaning import NullConstraintError
 from strata.operators.dedupe import RepeatedKeyError
 from strata.operators.measures import evaluate, headline_measures
 from strata.plans.backfill import Backfill
@@ -108,3 +109,24 @@ def test_upsert_refuses_repeated_keys(spark, replayed):
     source = pipeline.store.read(E.DIM_COURSE).limit(1)
     with pytest.raises(RepeatedKeyError):
         pipeline.upsert(E.DIM_COURSE, E.dim_course_schema(), source.unionByName(source), E.COURSE_KEY)
+
+
+def test_logs_record_landed_lines_and_rejected_rows(replayed, spark, small_dir):
+    pipeline, backfill = replayed
+    # Each run logs the lines it landed per file; a run's total is its date's Landing.
+    landed = pipeline.landing_log().groupBy("run_id", "run_date").agg(F.sum("lines").alias("n")).collect()
+    per_date = backfill.landing().groupBy(F.col("processing_date").cast("date").alias("run_date")).count()
+    want = {r["run_date"]: r["count"] for r in per_date.collect()}
+    assert landed and all(r["n"] == want[r["run_date"]] for r in landed)
+    quarantined = pipeline.quarantine().select("run_id", "Student_ID", "Course_ID", "reason").distinct()
+    assert quarantined.count() > 0
+    assert set(r["reason"] for r in quarantined.collect()) <= {"missing_field", "bad_date_order"}
+
+
+def test_publish_refuses_nulls_in_required_columns(replayed):
+    pipeline, _ = replayed
+    before = pipeline.store.latest(E.FACT)
+    bad = pipeline.store.read(E.FACT).limit(1).withColumn("Status", F.lit(None).cast("string"))
+    with pytest.raises(NullConstraintError):
+        pipeline.upsert(E.FACT, E.fact_schema(), bad, E.KEY, required=("Status",))
+    assert pipeline.store.latest(E.FACT).version == before.version
