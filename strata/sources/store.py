@@ -139,6 +139,16 @@ class TableStore:
         self._write_text(self._path(table, "_commits", f"{version:08d}.json"), json.dumps(payload, default=str))
         return Commit(table, version, int(metrics["rows"]), payload)
 
+    def register_views(self, tables: Sequence[str], prefix: str = "") -> list[str]:
+        """Exposes the latest committed version of each table to SQL as a
+        temporary view named ``prefix + table``; returns the view names."""
+        names = []
+        for table in tables:
+            if self.exists(table):
+                self.read(table).createOrReplaceTempView(prefix + table)
+                names.append(prefix + table)
+        return names
+
     def append(self, table: str, df: DataFrame) -> None:
         """Appends rows to a log table (no versions; each append is its own
         set of files)."""

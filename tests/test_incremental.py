@@ -130,3 +130,14 @@ def test_publish_refuses_nulls_in_required_columns(replayed):
     with pytest.raises(NullConstraintError):
         pipeline.upsert(E.FACT, E.fact_schema(), bad, E.KEY, required=("Status",))
     assert pipeline.store.latest(E.FACT).version == before.version
+
+
+def test_layers_are_queryable_by_name(replayed, spark):
+    pipeline, _ = replayed
+    views = pipeline.store.register_views(TABLES, prefix="layer_")
+    assert views == [f"layer_{t}" for t in TABLES]
+    got = spark.sql(
+        "SELECT count(*) AS n FROM layer_fact_student_performance f "
+        "JOIN layer_dim_student d ON f.Student_ID = d.Student_ID"
+    ).first()["n"]
+    assert got == pipeline.store.read(E.FACT).count()
