@@ -53,10 +53,8 @@ def odd_dir() -> str:
 def normalise(value):
     if isinstance(value, decimal.Decimal):
         value = float(value)
-    if isinstance(value, float):
-        if math.isnan(value):
-            return "NaN"
-        return float(f"{value:.9g}")
+    if isinstance(value, float) and math.isnan(value):
+        return "NaN"
     if isinstance(value, dt.datetime):
         return value.replace(tzinfo=None).isoformat()
     if isinstance(value, dt.date):
@@ -65,7 +63,11 @@ def normalise(value):
 
 
 def _sort_key(row):
-    return tuple((v is None, str(type(v)), v if v is not None else 0) for v in row)
+    # Floats are rounded for ordering only; comparisons use a tolerance.
+    return tuple(
+        (v is None, str(type(v)), (float(f"{v:.9g}") if isinstance(v, float) else v) if v is not None else 0)
+        for v in row
+    )
 
 
 def rows_of(df) -> list[tuple]:
