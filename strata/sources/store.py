@@ -5,8 +5,8 @@ destroys the input. Each write therefore goes to a new version directory
 ``<root>/<table>/v=<n>``; a small commit file ``<root>/<table>/_commits/<n>.json``
 is written only after the data write succeeded and its checks passed, and
 readers open the highest committed version. A failed or refused write
-leaves an uncommitted directory that no reader ever sees, so a job can be
-rerun after any failure. Earlier versions stay readable (``read(name,
+leaves an uncommitted directory that no reader ever sees (and that later
+writes never reuse), so a job can be rerun after any failure. Earlier versions stay readable (``read(name,
 version)``), which gives a history of every table.
 
 Paths go through the Hadoop FileSystem API, so the root may be any file
@@ -72,6 +72,20 @@ class TableStore:
         names = [s.getPath().getName() for s in fs.listStatus(commits)]
         return sorted(int(n[:-5]) for n in names if n.endswith(".json"))
 
+    def _next_version(self, table: str) -> int:
+        """One past every committed version and every version folder on disk,
+        so a retry after a failed write never reuses (or deletes) the folder
+        an earlier attempt left uncommitted."""
+        folder = self._path(table)
+        fs = self._fs(folder)
+        taken = list(self.versions(table))
+        if fs.exists(folder):
+            for status in fs.listStatus(folder):
+                name = status.getPath().getName()
+                if name.startswith("v=") and name[2:].isdigit():
+                    taken.append(int(name[2:]))
+        return max(taken, default=0) + 1
+
     def latest(self, table: str) -> Commit | None:
         found = self.versions(table)
         return self.commit_info(table, found[-1]) if found else None
@@ -96,9 +110,8 @@ class TableStore:
         current = self.latest(table)
         if current is not None:
             return current
-        found = self.versions(table)
-        version = (found[-1] + 1) if found else 1
-        self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(self._data_path(table, version))
+        version = self._next_version(table)
+        self.spark.createDataFrame([], schema).write.mode("errorifexists").parquet(self._data_path(table, version))
         payload = {"rows": 0, "schema": schema.jsonValue(), "created": True}
         self._write_text(self._path(table, "_commits", f"{version:08d}.json"), json.dumps(payload))
         return Commit(table, version, 0, payload)
@@ -118,8 +131,7 @@ class TableStore:
         rows within each file so Parquet statistics let later filters skip
         row groups.
         """
-        found = self.versions(table)
-        version = (found[-1] + 1) if found else 1
+        version = self._next_version(table)
         obs = Observation(f"{table}_v{version}")
         observed = df.observe(obs, F.count(F.lit(1)).alias("rows"), *checks)
         if helper_columns:
@@ -127,7 +139,7 @@ class TableStore:
             df = df.drop(*helper_columns)
         if sort_by:
             observed = observed.sortWithinPartitions(*sort_by)
-        observed.write.mode("overwrite").parquet(self._data_path(table, version))
+        observed.write.mode("errorifexists").parquet(self._data_path(table, version))
         metrics = dict(obs.get)
         if validate is not None:
             validate(metrics)
