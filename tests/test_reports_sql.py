@@ -96,6 +96,7 @@ MORE_CASES = [
     (jobs.merge_metrics, RSQL.MERGE_METRICS),
     (jobs.incremental_refresh_diff, RSQL.INCREMENTAL_REFRESH_DIFF),
     (jobs.rejections_by_day, RSQL.REJECTIONS_BY_DAY),
+    (jobs.incremental_run, RSQL.INCREMENTAL_RUN),
 ]
 
 
