@@ -83,6 +83,7 @@ def csv_inferred_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def skip_empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Each file version's data line count and whether it lands (at least one line)."""
     files, lines = _drop_folder(spark, folder)
     counted = DF.line_counts(files, lines)
     return counted.select("file_id", "file_path", "lines", (F.col("lines") >= 1).alias("lands"))
@@ -152,6 +153,7 @@ def dedupe_exact(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """The Bronze batch without exact repeats or rows missing a critical field, defaults filled."""
     return batch.clean_batch(_bronze(spark, folder))
 
 
@@ -171,10 +173,12 @@ def cleaning_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_missing_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze batch rows with a student, course and enrolment date present."""
     return C.drop_missing(_bronze(spark, folder), E.CRITICAL_COLUMNS)
 
 
 def fill_defaults(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows with critical fields present, nulls (and NaN) replaced by the column defaults."""
     return C.fill_defaults(C.drop_missing(_bronze(spark, folder), E.CRITICAL_COLUMNS), E.DEFAULTS)
 
 
@@ -183,6 +187,7 @@ def _filled(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Enrolment and completion dates of the cleaned batch, parsed strictly as month/day/year."""
     parsed = C.parse_dates(_filled(spark, folder), (E.ENROLLMENT_DATE, E.COMPLETION_DATE))
     return parsed.select(*E.KEY, E.ENROLLMENT_DATE, E.COMPLETION_DATE)
 
@@ -192,48 +197,59 @@ def _validated(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def date_order_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned rows that are unfinished or finished on or after enrolment."""
     return _validated(spark, folder).select(*E.KEY, E.ENROLLMENT_DATE, E.COMPLETION_DATE)
 
 
 def completion_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Days from enrolment to completion for validated rows."""
     return batch.business_metrics(_validated(spark, folder)).select(*E.KEY, E.DAYS_COLUMN)
 
 
 def performance_score(spark: SparkSession, folder: str) -> DataFrame:
+    """The weighted performance score of validated rows, with its inputs."""
     enriched = batch.business_metrics(_validated(spark, folder))
     return enriched.select(*E.KEY, "Quiz_Average_Score", "Assignment_Average_Score", "Project_Score", E.SCORE_COLUMN)
 
 
 def completion_category(spark: SparkSession, folder: str) -> DataFrame:
+    """In-Progress, On-Time or Delayed for validated rows, from their completion days."""
     return batch.business_metrics(_validated(spark, folder)).select(*E.KEY, E.DAYS_COLUMN, E.CATEGORY_COLUMN)
 
 
 def business_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """The three derived columns of validated rows."""
     enriched = batch.business_metrics(_validated(spark, folder))
     return enriched.select(*E.KEY, E.DAYS_COLUMN, E.SCORE_COLUMN, E.CATEGORY_COLUMN)
 
 
 def silver_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver rows of one full refresh: validated, defaulted, date-typed and enriched."""
     return reports.refreshed_silver(spark, folder)
 
 
 def rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze batch rows Silver validation drops, with the reason."""
     return batch.rejection_reasons(_bronze(spark, folder))
 
 
 def not_null_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Nulls per required Silver column (any count above zero stops a publish)."""
     return C.null_counts(reports.refreshed_silver(spark, folder), E.REQUIRED_SILVER_COLUMNS)
 
 
 def dim_student(spark: SparkSession, folder: str) -> DataFrame:
+    """The student dimension of one full refresh, one survivor row per student."""
     return reports.refreshed_gold(spark, folder).dim_student
 
 
 def dim_course(spark: SparkSession, folder: str) -> DataFrame:
+    """The course dimension of one full refresh, one survivor row per course."""
     return reports.refreshed_gold(spark, folder).dim_course
 
 
 def fact_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """The enrolment fact of one full refresh (23 columns)."""
     return reports.refreshed_gold(spark, folder).fact
 
 
@@ -264,109 +280,135 @@ def kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def total_students(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct students with an enrolment fact."""
     return reports.single_measure_report(reports.refreshed_gold(spark, folder).fact, "total_students")
 
 
 def total_courses(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct courses with an enrolment fact."""
     return reports.single_measure_report(reports.refreshed_gold(spark, folder).fact, "total_courses")
 
 
 def average_score(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean performance score per enrolment."""
     return reports.single_measure_report(reports.refreshed_gold(spark, folder).fact, "average_score")
 
 
 def average_completion_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean days to completion, unfinished enrolments ignored."""
     return reports.single_measure_report(reports.refreshed_gold(spark, folder).fact, "average_completion_days")
 
 
 def average_quiz_score(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean quiz score per enrolment, filled zeros included."""
     return reports.single_measure_report(reports.refreshed_gold(spark, folder).fact, "average_quiz_score")
 
 
 def default_sums(spark: SparkSession, folder: str) -> DataFrame:
+    """Sums of the fourteen numeric fact columns (integer sums 64-bit)."""
     return reports.default_sums_report(reports.refreshed_gold(spark, folder).fact)
 
 
 def category_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Enrolment facts per completion category."""
     return reports.category_counts_report(reports.refreshed_gold(spark, folder).fact)
 
 
 def students_by_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct students per enrolment status, ranked largest first."""
     return reports.students_by_report(reports.refreshed_gold(spark, folder).fact, "Status")
 
 
 def students_by_grade(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct students per final grade, ranked largest first."""
     return reports.students_by_report(reports.refreshed_gold(spark, folder).fact, "Final_Grade")
 
 
 def measure_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Grade groups whose distinct students reach a tenth of all students."""
     return reports.measure_filter_report(reports.refreshed_gold(spark, folder).fact)
 
 
 def hours_by_age(spark: SparkSession, folder: str) -> DataFrame:
+    """Total course hours by the student's age, ranked largest first."""
     return reports.hours_by_age_report(reports.refreshed_gold(spark, folder))
 
 
 def rank_by_measure(spark: SparkSession, folder: str) -> DataFrame:
+    """Courses ranked by average performance score, highest first."""
     return reports.rank_by_measure_report(reports.refreshed_gold(spark, folder).fact)
 
 
 def measures_by_course(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline measures per course, with its name and grade level."""
     return reports.measures_by_course_report(reports.refreshed_gold(spark, folder))
 
 
 def measures_by_attribute(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline measures for every member of every student attribute."""
     return reports.measures_by_attribute_report(reports.refreshed_gold(spark, folder))
 
 
 def decomposition_tree(spark: SparkSession, folder: str) -> DataFrame:
+    """Average completion days overall, by learning style, and by parent involvement under Visual."""
     return reports.decomposition_tree_report(reports.refreshed_gold(spark, folder))
 
 
 def top_members_per_level(spark: SparkSession, folder: str) -> DataFrame:
+    """The five members with the highest average completion days under each tree parent."""
     return reports.top_members_report(reports.refreshed_gold(spark, folder))
 
 
 def lowest_value_split(spark: SparkSession, folder: str) -> DataFrame:
+    """The next decomposition split: the unused member with the lowest average completion days."""
     return reports.lowest_value_split_report(reports.refreshed_gold(spark, folder))
 
 
 def min_split_path(spark: SparkSession, folder: str) -> DataFrame:
+    """Lowest-value splits of average completion days followed until none remain."""
     return reports.min_split_path_report(reports.refreshed_gold(spark, folder))
 
 
 def slicer_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Values offered by the status, grade and language proficiency slicers."""
     return reports.slicer_values_report(reports.refreshed_gold(spark, folder))
 
 
 def cross_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline measures under every saved slicer selection."""
     picks = InputTables(spark, folder).slicer_picks()
     return reports.cross_filter_report(reports.refreshed_gold(spark, folder), picks)
 
 
 def join_student(spark: SparkSession, folder: str) -> DataFrame:
+    """Every enrolment fact with its student's attributes."""
     gold = reports.refreshed_gold(spark, folder)
     return reports.student_rows(gold)
 
 
 def join_course(spark: SparkSession, folder: str) -> DataFrame:
+    """Every enrolment fact with its course's name and grade level."""
     gold = reports.refreshed_gold(spark, folder)
     return attach(gold.fact, gold.dim_course, "Course_ID", ["Course_Name", "Grade_Level"])
 
 
 def filter_by_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """Enrolment facts of students with Basic or Advanced language proficiency."""
     return reports.filter_by_dimension_report(reports.refreshed_gold(spark, folder))
 
 
 def table_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """The first thousand enrolment facts in key order."""
     return reports.table_preview_report(reports.refreshed_gold(spark, folder).fact)
 
 
 def approx_total_students(spark: SparkSession, folder: str) -> DataFrame:
+    """HyperLogLog++ estimate of distinct students with a fact."""
     return reports.approx_students_report(reports.refreshed_gold(spark, folder).fact)
 
 
 def approx_students_by_status(spark: SparkSession, folder: str) -> DataFrame:
+    """HyperLogLog++ estimates of distinct students per status."""
     return reports.approx_students_report(reports.refreshed_gold(spark, folder).fact, by=("Status",))
 
 
@@ -394,6 +436,7 @@ def daily_run_list(calendar: DataFrame) -> DataFrame:
 
 
 def daily_backfill(spark: SparkSession, folder: str) -> Backfill:
+    """Every date from the calendar's first to its last run date, in order."""
     tables = InputTables(spark, folder)
     files, lines = tables.drop_folder()
     return Backfill(files, lines, daily_run_list(tables.run_calendar()))
@@ -445,51 +488,63 @@ def changed_rows_scan(spark: SparkSession, folder: str, day=None) -> DataFrame:
 
 
 def landing_to_bronze(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze after every calendar run."""
     return calendar_backfill(spark, folder).bronze()
 
 
 def silver_transform(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver after every calendar run."""
     return calendar_backfill(spark, folder).silver()
 
 
 def gold_layer(spark: SparkSession, folder: str) -> DataFrame:
+    """The enrolment fact after every calendar run."""
     return calendar_backfill(spark, folder).fact()
 
 
 def incremental_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge counts of every table for every calendar run."""
     return calendar_backfill(spark, folder).merge_log()
 
 
 def kpi_by_run_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline measures over the fact after each calendar run."""
     return calendar_backfill(spark, folder).kpi_by_run()
 
 
 def fact_dimension_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Orphans between the fact and its dimensions after every calendar run."""
     b = calendar_backfill(spark, folder)
     return reports.coverage_report(reports.Gold(b.fact(), b.dim_student(), b.dim_course()))
 
 
 def upsert_bronze(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze after upserting each day's batch, first to last calendar date."""
     return daily_backfill(spark, folder).bronze()
 
 
 def upsert_silver(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver after upserting each day's valid rows, first to last calendar date."""
     return daily_backfill(spark, folder).silver()
 
 
 def upsert_dim_student(spark: SparkSession, folder: str) -> DataFrame:
+    """The student dimension after each day's type 1 upsert."""
     return daily_backfill(spark, folder).dim_student()
 
 
 def upsert_dim_course(spark: SparkSession, folder: str) -> DataFrame:
+    """The course dimension after each day's type 1 upsert."""
     return daily_backfill(spark, folder).dim_course()
 
 
 def upsert_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """The enrolment fact after each day's upsert."""
     return daily_backfill(spark, folder).fact()
 
 
 def merge_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge counts of every table for every day, first to last calendar date."""
     log = daily_backfill(spark, folder).merge_log()
     return log.select(F.col("run_date").alias("batch_date"), *[c for c in log.columns if c not in ("run_id", "run_date")])
 
