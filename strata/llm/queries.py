@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import content_sort, url_reputation
+from strata.llm.subwords import tokenizer_file
+from strata.llm.token_files import read_token_files, write_token_files
 from strata.llm.url_reputation import ALLOW, BLOCK, Rule
+from strata.sources.store import checkpoint_root
 
 URL_RULES = (
     Rule("com/", ALLOW),
@@ -40,3 +45,12 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     copies."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
     return content_sort.mark_copies(docs).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes all documents as a token-id dataset in the shared folder for
+    intermediate tables, and reports every document's place, size and checksum
+    as read back."""
+    path = f"{checkpoint_root(spark)}/token-files-{uuid.uuid4().hex}"
+    write_token_files(table(spark, folder, "documents"), path, tokenizer_file("word_bpe_49k.json"), end_id=1)
+    return read_token_files(spark, path)
