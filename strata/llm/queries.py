@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import content_sort, url_reputation
+from strata.llm.packing import pack_documents
 from strata.llm.subwords import tokenizer_file
 from strata.llm.token_files import read_token_files, write_token_files
 from strata.llm.url_reputation import ALLOW, BLOCK, Rule
@@ -54,3 +55,8 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{checkpoint_root(spark)}/token-files-{uuid.uuid4().hex}"
     write_token_files(table(spark, folder, "documents"), path, tokenizer_file("word_bpe_49k.json"), end_id=1)
     return read_token_files(spark, path)
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Packs all documents into training sequences of 2048 ids."""
+    return pack_documents(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"))

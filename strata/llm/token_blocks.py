@@ -19,6 +19,13 @@ MAGIC = b"PFB1"
 BLOCK = 128
 
 
+def _bit_lengths(values: np.ndarray) -> np.ndarray:
+    return np.frexp(values.astype(np.float64))[1].astype(np.uint8)
+
+
+SHORT_BITS = _bit_lengths(np.arange(1 << 16))
+
+
 def _pack_bits(values: np.ndarray, width: int) -> np.ndarray:
     """The lowest ``width`` bits of each value, one row of bytes a block."""
     size = -(-width // 8)
@@ -46,7 +53,7 @@ def pack_ids(ids: np.ndarray, packed_share: float = 0.9) -> bytes:
     grid = grid.reshape(blocks, BLOCK)
     least = grid.min(axis=1, initial=np.uint32(0xFFFFFFFF))
     gaps = grid - least[:, None]
-    bits = np.frexp(gaps.astype(np.float64))[1].astype(np.uint8)
+    bits = SHORT_BITS[gaps] if gaps.max(initial=0) < len(SHORT_BITS) else _bit_lengths(gaps)
     widths = np.sort(bits, axis=1)[:, round(packed_share * (BLOCK - 1))] if blocks else np.zeros(0, np.uint8)
     row, place = np.nonzero(bits > widths[:, None])
     exceptions = np.bincount(row, minlength=blocks)
