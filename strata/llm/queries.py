@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from strata.llm import content_sort, url_reputation
 from strata.llm.packing import pack_documents
+from strata.llm.posting_lists import search_neighbours
 from strata.llm.subwords import tokenizer_file
 from strata.llm.token_files import read_token_files, write_token_files
 from strata.llm.url_reputation import ALLOW, BLOCK, Rule
@@ -60,3 +61,8 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Packs all documents into training sequences of 2048 ids."""
     return pack_documents(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding."""
+    return search_neighbours(table(spark, folder, "embeddings"), query_every=20)
