@@ -72,3 +72,31 @@ def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def string_hashes(texts: pa.Array) -> np.ndarray:
     data, bounds = utf8_bytes(texts)
     return span_hashes(data, bounds[:-1], bounds[1:])
+
+
+WHITE = np.zeros(256, bool)
+WHITE[[9, 10, 11, 12, 13, 32]] = True
+LOWERED = np.arange(256, dtype=np.uint8)
+LOWERED[65:91] += 32
+
+
+def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where words (runs without ASCII white space) begin and end in the bytes
+    of texts with ``bounds``, and how many words come before each bound."""
+    white = WHITE[data]
+    begins, ends = ~white, ~white
+    begins[1:] &= white[:-1]
+    ends[:-1] &= white[1:]
+    edges = bounds[1:-1][(bounds[1:-1] > 0) & (bounds[1:-1] < len(data))]
+    begins[edges] |= ~white[edges]
+    ends[edges - 1] |= ~white[edges - 1]
+    starts = np.flatnonzero(begins)
+    return starts, np.flatnonzero(ends) + 1, np.searchsorted(starts, bounds)
+
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words with A-Z in lower case, and each text's bounds."""
+    data, bounds = utf8_bytes(texts)
+    data, bounds = LOWERED[data[bounds[0] : bounds[-1]]], bounds - bounds[0]
+    starts, ends, upto = word_spans(data, bounds)
+    return span_hashes(data, starts, ends), upto

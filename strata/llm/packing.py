@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.llm.subwords import SubwordEncoder, ids_crc32, with_end
+from strata.llm.subwords import ids_crc32, shared_encoder, with_end
 from strata.llm.token_files import byte_batches
 from strata.sources.store import materialized
 
@@ -40,7 +40,7 @@ def cut_documents(
     Where a document is longer, its first piece takes the remainder."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = SubwordEncoder(tokenizer)
+        encoder = shared_encoder(tokenizer)
         for batch in byte_batches(batches, "text"):
             ids, ends = with_end(*encoder.encode(batch.column("text")), end_id)
             lengths = np.diff(ends)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from strata.llm import content_sort, url_reputation
 from strata.llm.packing import pack_documents
 from strata.llm.posting_lists import search_neighbours
+from strata.llm.quality import fit_quality, held_out, score_quality
 from strata.llm.subwords import tokenizer_file
 from strata.llm.token_files import read_token_files, write_token_files
 from strata.llm.url_reputation import ALLOW, BLOCK, Rule
@@ -66,3 +67,21 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth embedding."""
     return search_neighbours(table(spark, folder, "embeddings"), query_every=20)
+
+
+LEAST_QUALITY = 0.3
+
+
+def scored_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``doc_id`` and quality ``score`` of all ``docs``. A fifth of the labels
+    is held out, to measure accuracy on."""
+    texts = docs.select(F.col("doc_id").alias("id"), "text")
+    known = labels.where(~held_out(F.col("doc_id"), 5, 0)).select(F.col("doc_id").alias("id"), F.col("quality").alias("label"))
+    return score_quality(texts, fit_quality(texts, known)).withColumnRenamed("id", "doc_id")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores every document's quality by votes of labelled neighbours."""
+    scores = scored_quality(table(spark, folder, "documents"), table(spark, folder, "labels"))
+    predicted = F.when(F.col("score") >= LEAST_QUALITY, 1).otherwise(0)
+    return scores.select("doc_id", held_out(F.col("doc_id"), 5, 0).alias("held_out"), "score", predicted.alias("predicted"))

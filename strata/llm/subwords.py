@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -124,6 +125,13 @@ class SubwordEncoder:
         return ids, upto[np.searchsorted(starts, bounds)]
 
 
+@lru_cache(maxsize=2)
+def shared_encoder(path: str) -> SubwordEncoder:
+    """One encoder a process: tasks that run in the same Python worker share
+    its store of pieces."""
+    return SubwordEncoder(path)
+
+
 def with_end(ids: np.ndarray, ends: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """Each text's ids followed by ``end_id``."""
     return np.insert(ids, ends[1:], np.uint32(end_id)), ends + np.arange(len(ends))

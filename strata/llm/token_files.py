@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.subwords import SubwordEncoder, ids_crc32, with_end
+from strata.llm.subwords import ids_crc32, shared_encoder, with_end
 from strata.llm.token_blocks import pack_ids, unpack_ids
 
 SEGMENT_IDS = 1 << 20
@@ -47,7 +47,7 @@ def write_token_files(
     come first; rows that repeat an id are all kept, next to each other."""
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, place = SubwordEncoder(tokenizer), 0
+        encoder, place = shared_encoder(tokenizer), 0
         schema = pa.schema([("part", pa.int32()), ("place", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())), ("ids", pa.binary())])
         for batch in byte_batches(batches, "text"):
             ids, ends = with_end(*encoder.encode(batch.column("text")), end_id)
