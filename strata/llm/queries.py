@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from strata.llm import content_sort, url_reputation
 from strata.llm.packing import pack_documents
+from strata.llm.parity_join import near_duplicates
 from strata.llm.posting_lists import search_neighbours
 from strata.llm.quality import fit_quality, held_out, score_quality
 from strata.llm.subwords import tokenizer_file
@@ -85,3 +86,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     scores = scored_quality(table(spark, folder, "documents"), table(spark, folder, "labels"))
     predicted = F.when(F.col("score") >= LEAST_QUALITY, 1).otherwise(0)
     return scores.select("doc_id", held_out(F.col("doc_id"), 5, 0).alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups documents that share at least four fifths of their shingles."""
+    return near_duplicates(table(spark, folder, "documents"))
