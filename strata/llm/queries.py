@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from strata.llm import content_sort, url_reputation
 from strata.llm.packing import pack_documents
 from strata.llm.parity_join import near_duplicates
+from strata.llm.passages import remove_repeats
 from strata.llm.posting_lists import search_neighbours
 from strata.llm.quality import fit_quality, held_out, score_quality
 from strata.llm.subwords import tokenizer_file
@@ -91,3 +92,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups documents that share at least four fifths of their shingles."""
     return near_duplicates(table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages that earlier ones contain."""
+    return remove_repeats(table(spark, folder, "documents").select("doc_id", "text"))
