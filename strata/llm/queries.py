@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import content_sort, url_reputation
+from strata.llm.lm_scores import score_texts
 from strata.llm.packing import pack_documents
 from strata.llm.parity_join import near_duplicates
 from strata.llm.passages import remove_repeats
@@ -97,3 +98,12 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages that earlier ones contain."""
     return remove_repeats(table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document's text is by a language model, next to plain
+    word frequencies. A fifth of the documents is held out of the training."""
+    held = held_out(F.col("doc_id"), 5, 1)
+    docs = table(spark, folder, "documents").select("doc_id", "text", held.alias("held_out"))
+    scores = score_texts(docs, tokenizer_file("word_bpe_49k.json"), end_id=49407)
+    return scores.select("doc_id", held.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
