@@ -12,6 +12,7 @@ from strata.llm.lm_scores import score_texts
 from strata.llm.packing import pack_documents
 from strata.llm.parity_join import near_duplicates
 from strata.llm.passages import remove_repeats
+from strata.llm.pieces import encode_documents
 from strata.llm.posting_lists import search_neighbours
 from strata.llm.quality import fit_quality, held_out, score_quality
 from strata.llm.subwords import tokenizer_file
@@ -107,3 +108,9 @@ def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents").select("doc_id", "text", held.alias("held_out"))
     scores = score_texts(docs, tokenizer_file("word_bpe_49k.json"), end_id=49407)
     return scores.select("doc_id", held.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def piece_encodings(spark: SparkSession, folder: str) -> DataFrame:
+    """Encodes every document into pieces and checks that decoding gives it
+    back."""
+    return encode_documents(table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"))
