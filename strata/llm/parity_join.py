@@ -13,7 +13,7 @@ drops most false candidates; whole sets decide on the rest.
 
 Identical sets are one node throughout. A band that many documents share
 yields one candidate for each of them, paired with the band's first document.
-Only bands whose documents aren't all connected by then need more pairs.
+Only in bands whose documents aren't all connected by then are others compared.
 """
 
 from __future__ import annotations
@@ -28,12 +28,16 @@ from pyspark.sql import functions as F
 from strata.llm.components import connected_components
 from strata.llm.hashing import mixed, word_hashes
 from strata.llm.token_files import byte_batches
+from strata.llm.scratch import Scratch
 from strata.sources.store import materialized
 
 WORDS = 5
 SKETCH_BITS = 512
 SKETCH = [f"s{i}" for i in range(SKETCH_BITS // 64)]
+#: Bits of the sketches that candidates are compared by before whole sets.
+WIDE_BITS = 4096
 FLUSH_KEYS = 1 << 21
+MOST_BROADCAST = 1_000_000
 
 
 def _class_bounds() -> np.ndarray:
@@ -136,7 +140,7 @@ def band_keys(shingles: np.ndarray, bounds: np.ndarray, common: np.ndarray) -> t
     return np.concatenate(keys), np.concatenate(sets)
 
 
-def common_shingles(docs: DataFrame, rows: int, sample: int = 16_384, least: int = 4) -> np.ndarray:
+def common_shingles(docs: DataFrame, rows: int, sample: int = 8_192, least: int = 3) -> np.ndarray:
     """Shingles that at least ``least`` of about ``sample`` documents have.
     What is found here affects speed alone, not results."""
 
@@ -152,6 +156,18 @@ def common_shingles(docs: DataFrame, rows: int, sample: int = 16_384, least: int
     return every[starts[np.diff(np.append(starts, len(every))) >= least]]
 
 
+def parity_sketches(shingles: np.ndarray, bounds: np.ndarray, bits: int) -> np.ndarray:
+    """A row of 64-bit integers for each set: every shingle flips one bit."""
+    sizes = np.diff(bounds)
+    rows = []
+    for i in range(0, len(sizes), 512):
+        part = sizes[i : i + 512]
+        bit = (shingles[bounds[i] : bounds[i + len(part)]] % np.uint64(bits)).astype(np.int64) + np.repeat(np.arange(len(part)) * bits, part)
+        flips = np.bincount(bit, minlength=len(part) * bits).astype(np.uint8) & 1
+        rows.append(np.packbits(flips.reshape(-1, bits), axis=1).view(np.int64))
+    return np.concatenate(rows)
+
+
 def describe_sets(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``size``, ``node`` (hash of the whole set) and the short
     parity sketch."""
@@ -160,9 +176,7 @@ def describe_sets(docs: DataFrame) -> DataFrame:
         for batch in byte_batches(batches, "text", 4 << 20):
             shingles, bounds = shingle_sets(batch.column("text"))
             sizes = np.diff(bounds)
-            bit = np.repeat(np.arange(len(sizes)) * SKETCH_BITS, sizes) + (shingles % np.uint64(SKETCH_BITS)).astype(np.int64)
-            flips = np.bincount(bit, minlength=len(sizes) * SKETCH_BITS).astype(np.uint8) & 1
-            sketch = np.packbits(flips.reshape(-1, SKETCH_BITS), axis=1).view(np.int64)
+            sketch = parity_sketches(shingles, bounds, SKETCH_BITS)
             yield pa.record_batch([batch.column("doc_id"), pa.array(sizes), pa.array(set_hashes(shingles, bounds)), *map(pa.array, np.ascontiguousarray(sketch.T))], names=["doc_id", "size", "node", *SKETCH])
 
     return docs.mapInArrow(describe, f"doc_id long, size long, node long, {', '.join(f'{s} long' for s in SKETCH)}")
@@ -246,7 +260,18 @@ def similar(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, percent: int) -
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in byte_batches(batches, "text", 4 << 20):
             shingles, bounds = shingle_sets(batch.column("text"))
-            yield pa.record_batch([pa.array(set_hashes(shingles, bounds)), pa.array([shingles[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary())], names=["node", "shingles"])
+            sketches = parity_sketches(shingles, bounds, WIDE_BITS)
+            yield pa.record_batch([
+                pa.array(set_hashes(shingles, bounds)), pa.array([row.tobytes() for row in sketches], pa.binary()),
+                pa.array([shingles[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary()),
+            ], names=["node", "sketch", "shingles"])
+
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint64).reshape(batch.num_rows, -1) for c in ("x", "y"))
+            apart = np.bitwise_count(x ^ y).sum(axis=1, dtype=np.int64)
+            total = batch.column("total").to_numpy()
+            yield batch.select(["a", "b"]).filter(pa.array(apart * (100 + percent) <= total * (100 - percent)))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -258,24 +283,63 @@ def similar(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, percent: int) -
                 keep.append(100 * shared >= percent * (len(both) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
+    scratch = Scratch(docs.sparkSession)
     side = lambda name, tag: nodes.select(F.col("node").alias(name), F.col("size").alias(f"{tag}size"), *(F.col(s).alias(f"{tag}{s}") for s in SKETCH))
     apart = sum((F.bit_count(F.col(f"x{s}").bitwiseXOR(F.col(f"y{s}"))) for s in SKETCH), F.lit(0))
     total = F.col("xsize") + F.col("ysize")
     close = (
         pairs.join(side("a", "x"), "a").join(side("b", "y"), "b")
         .where((F.least("xsize", "ysize") * 100 >= F.greatest("xsize", "ysize") * percent) & (apart * (100 + percent) <= total * (100 - percent)))
-        .select("a", "b")
+        .select("a", "b", total.alias("total"))
     )
-    close = materialized(close)
-    wanted = close.select(F.col("a").alias("node")).union(close.select("b")).distinct().join(nodes, "node").select("doc_id")
-    found = materialized(docs.join(wanted, "doc_id", "left_semi").mapInArrow(sets, "node long, shingles binary").dropDuplicates(["node"]))
-    whole = close.join(found.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
-    whole = whole.join(found.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b")
-    return materialized(whole.select("a", "b", "x", "y").mapInArrow(verify, "a long, b long"))
+    close = scratch.keep(close)
+    wanted = scratch.keep(close.select(F.col("a").alias("node")).union(close.select("b")).distinct().join(nodes, "node").select("doc_id"))
+    if wanted.count() <= MOST_BROADCAST:  # 8 bytes each; spares a shuffle of all texts
+        wanted = F.broadcast(wanted)
+    found = scratch.keep(docs.join(wanted, "doc_id", "left_semi").mapInArrow(sets, "node long, sketch binary, shingles binary"))
+
+    def meet(pairs: DataFrame, column: str) -> DataFrame:
+        for side, name in (("a", "x"), ("b", "y")):
+            pairs = pairs.join(found.select(F.col("node").alias(side), F.col(column).alias(name)), side)
+        return pairs
+
+    closer = scratch.keep(meet(close, "sketch").select("a", "b", "total", "x", "y").mapInArrow(sift, "a long, b long").distinct())
+    whole = meet(closer, "shingles")
+    links = materialized(whole.select("a", "b", "x", "y").mapInArrow(verify, "a long, b long"))
+    scratch.clear()
+    return links
+
+
+def unconnected_pairs(members: DataFrame, parts: int, percent: int) -> DataFrame:
+    """Pairs of documents that share a band but aren't connected, as far as
+    their sizes and short sketches allow them to be similar.
+
+    ``members`` has ``key``, ``node``, ``component``, ``size`` and the sketch.
+    Pairs are compared within the task, block by block; few are returned."""
+
+    def compare(table: pa.Table) -> pa.Table:
+        key, node, component, size = (table.column(c).to_numpy() for c in ("key", "node", "component", "size"))
+        sketch = np.column_stack([table.column(s).to_numpy() for s in SKETCH]).view(np.uint64)
+        order = np.argsort(key, kind="stable")
+        found = [np.zeros((0, 2), np.int64)]
+        for group in np.split(order, np.flatnonzero(np.diff(key[order])) + 1):
+            for i in range(0, len(group), 512):
+                one, rest = group[i : i + 512], group[i:]
+                low, high = np.minimum(size[one][:, None], size[rest]), np.maximum(size[one][:, None], size[rest])
+                x, y = np.nonzero((component[one][:, None] != component[rest]) & (100 * low >= percent * high))
+                for j in range(0, len(x), 1 << 18):
+                    a, b = one[x[j : j + (1 << 18)]], rest[y[j : j + (1 << 18)]]
+                    apart = np.bitwise_count(sketch[a] ^ sketch[b]).sum(axis=1, dtype=np.int64)
+                    near = apart * (100 + percent) <= (size[a] + size[b]) * (100 - percent)
+                    found.append(np.sort(np.column_stack([node[a[near]], node[b[near]]]), axis=1))
+        pairs = np.unique(np.concatenate(found), axis=0)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+    return members.groupBy(F.pmod("key", F.lit(parts))).applyInArrow(compare, "a long, b long").distinct()
 
 
 def near_duplicates(
-    docs: DataFrame, percent: int = 80, id_column: str = "doc_id", text_column: str = "text", pairs_per_node: int = 2
+    docs: DataFrame, percent: int = 80, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles`` and ``component_id``, the
     smallest document reachable over links of at least ``percent`` similarity
@@ -291,8 +355,9 @@ def near_duplicates(
     nodes = materialized(
         described.where("size > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), *(F.first(c).alias(c) for c in ("size", *SKETCH)))
     )
+    scratch, parts = Scratch(spark), int(spark.conf.get("spark.sql.shuffle.partitions"))
     common = common_shingles(docs, described.count())
-    bands = materialized(shared_bands(docs, int(spark.conf.get("spark.sql.shuffle.partitions")), common))
+    bands = scratch.keep(shared_bands(docs, parts, common))
     links = similar(bands.select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct(), nodes, docs, percent)
     labels = connected_components(links)
 
@@ -300,27 +365,13 @@ def near_duplicates(
     # far has connected.
     crowded = bands.groupBy("key").count().where("count > 1").select("key")
     members = bands.join(crowded, "key", "left_semi")
-    members = materialized(members.select("key", "node").union(members.select("key", "hub")).distinct())
-    most, turn = pairs_per_node * nodes.count(), 0
-    while True:
-        labelled = members.join(labels, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
-        split = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("n")).where("low <> high")
-        open_members = materialized(labelled.join(split.select("key", "n"), "key"))
-        count, pairs = open_members.agg(F.count(F.lit(1)), F.sum(F.col("n").cast("double") - 1)).first()
-        if not count:
-            break
-        turn += 1
-        last = pairs / 2 <= most or turn > 1
-        other = open_members.select("key", F.col("node").alias("b"), F.col("component").alias("other"))
-        if not last:  # pair all with another document of the band first
-            hubs = open_members.groupBy("key").agg(F.min_by(F.struct("node", "component"), F.xxhash64("node", F.lit(turn))).alias("hub"))
-            other = hubs.select("key", F.col("hub.node").alias("b"), F.col("hub.component").alias("other"))
-        met = open_members.withColumnRenamed("node", "a").join(other, "key")
-        met = met.where("component < other" if last else "component <> other").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        links = links.unionByName(similar(met, nodes, docs, percent))
-        labels = connected_components(links)
-        if last:
-            break
+    members = members.select("key", "node").union(members.select("key", "hub")).distinct()
+    labelled = scratch.keep(members.join(labels, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component")))
+    split = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    split = labelled.join(split.select("key"), "key", "left_semi").join(nodes.drop("doc_id"), "node")
+    links = links.unionByName(similar(scratch.keep(unconnected_pairs(split, parts, percent)), nodes, docs, percent))
+    labels = connected_components(links)
+    scratch.clear()
 
     first = labels.join(nodes, "node").groupBy("component").agg(F.min("doc_id").alias("first"))
     named = labels.join(first, "component").select("node", "first")

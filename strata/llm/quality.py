@@ -92,7 +92,7 @@ def held_out(id_column: Column, folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(id_column.cast("string").cast("binary")) % folds == fold, F.lit(False))
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, most_labelled: int = 4000) -> NeighbourVotes | None:
+def fit_quality(docs: DataFrame, labels: DataFrame, most_labelled: int = 2500) -> NeighbourVotes | None:
     """Learns from at most ``most_labelled`` rows of ``labels`` (``id`` and
     ``label``), chosen by a hash of the id, with their texts in ``docs``
     (``id`` and ``text``). None if no labelled document has a text row."""
