@@ -136,8 +136,8 @@ class DailyRun:
         logs the lines landed per file (read back from what was written).
         Header-only files add nothing."""
         chosen = accepted_files(files_in_window(self.files, day), E.RAW_COLUMNS)
-        rows = attach_files(chosen, self.lines).withColumn(L.PARTITION, F.lit(day.isoformat()))
-        L.write_landing(rows.select(L.PARTITION, *L.ORIGIN, *E.RAW_COLUMNS), self.locations.landing, E.RAW_COLUMNS)
+        rows = attach_files(chosen, self.lines).select(*L.ORIGIN, *E.RAW_COLUMNS)
+        L.write_landing_date(rows, self.locations.landing, E.RAW_COLUMNS, day)
         landed = L.read_landing_date(self.spark, self.locations.landing, E.RAW_COLUMNS, day)
         per_file = landed.groupBy("file_path", "modified_at").agg(F.count(F.lit(1)).cast("bigint").alias("lines"))
         log = per_file.select(

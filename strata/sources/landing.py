@@ -38,21 +38,24 @@ def _mask(fields: Sequence[str]) -> Column:
     return F.concat(*[F.when(F.col(f).isNull(), F.lit("1")).otherwise(F.lit("0")) for f in fields])
 
 
-def write_landing(df: DataFrame, root: str, fields: Sequence[str], replace: bool = True,
-                  extra_partitions: Sequence[str] = ()) -> None:
-    """Writes rows with ``processing_date``, the origin columns and ``fields``
-    under ``root``, one CSV directory per date (and per value of any
-    ``extra_partitions``). ``replace`` overwrites only the partitions present
-    in ``df``; otherwise the rows are appended."""
-    out = df.select(
-        F.col(PARTITION).cast("string"),
+def _as_text(df: DataFrame, fields: Sequence[str], *partitions: str) -> DataFrame:
+    return df.select(
+        *[F.col(p).cast("string") for p in partitions],
         "file_path",
         F.date_format(F.col("modified_at").cast("timestamp_ntz"), _TIME_FORMAT).alias("modified_at"),
         F.col("line_no").cast("string").alias("line_no"),
         *[F.col(f).cast("string") for f in fields],
         _mask(fields).alias(MASK),
-        *extra_partitions,
     )
+
+
+def write_landing(df: DataFrame, root: str, fields: Sequence[str], replace: bool = True,
+                  extra_partitions: Sequence[str] = ()) -> None:
+    """Writes rows with ``processing_date``, the origin columns and ``fields``
+    under ``root``, one CSV directory per date (and per value of any
+    ``extra_partitions``). ``replace`` overwrites only the partitions present
+    in ``df``; otherwise the rows are appended."""
+    out = _as_text(df, fields, PARTITION, *extra_partitions)
     writer = out.write.partitionBy(PARTITION, *extra_partitions).options(**_CSV)
     if replace:
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -61,6 +64,12 @@ def write_landing(df: DataFrame, root: str, fields: Sequence[str], replace: bool
     writer.csv(root)
 
 
+def write_landing_date(df: DataFrame, root: str, fields: Sequence[str], day: dt.date) -> None:
+    """Replaces the partition of ``day`` with the rows of ``df``. Without rows
+    the partition is left empty, so a rerun never keeps stale lines."""
+    _as_text(df, fields).write.mode("overwrite").options(**_CSV).csv(f"{root}/{PARTITION}={day.isoformat()}")
+
+
 def landing_schema(fields: Sequence[str], extra_partitions: Sequence[str] = ()) -> T.StructType:
     cols = ["file_path", "modified_at", "line_no", *fields, MASK, PARTITION, *extra_partitions]
     return T.StructType([T.StructField(c, T.StringType(), True) for c in cols])

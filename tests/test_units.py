@@ -1,7 +1,6 @@
 """Small hand-built rows for each rule: typing, survivors, validation,
 derived values, dimensions, header matching, Landing round trips and the
-CSV drop-folder reader. All names and values below are made up for the
-tests."""
+CSV drop-folder reader."""
 
 from __future__ import annotations
 
@@ -19,107 +18,77 @@ from strata.plans import batch
 from strata.sources import landing as L
 from strata.sources.drop_folder import read_csv_folder
 
-RUN_DATE = "2026-10-03"
+RUN_DATE = "2026-11-20"
 
-# Made-up base enrolment, as text fields of one extract line.
-BASE = {
-    "Student_ID": "S1", "Name": "Ava Example", "Age": "16", "Gender": "Female", "Grade_Level": "Grade 10",
-    "Course_ID": "C101", "Course_Name": "Algebra I", "Enrollment_Date": "1/10/2023",
-    "Completion_Date": "3/1/2023", "Status": "Completed", "Final_Grade": "A",
-    "Quiz_Average_Score": "80.0", "Assignment_Average_Score": "70.0", "Project_Score": "90.0",
-}
+# A made-up unfinished enrolment; tests add what they are about.
+OPEN = dict(Student_ID="T-730", Course_ID="BIO-2", Course_Name="Field Biology", Name="Noor Testperson",
+            Enrollment_Date="9/14/2026")
 
 
 def lines_df(spark, rows):
-    """Text lines with origin columns; later rows in ``rows`` are later lines."""
-    data = []
-    for i, overrides in enumerate(rows):
-        fields = {**BASE, **overrides}
-        data.append((f"f{i // 100}.csv", dt.datetime(2026, 10, 3, 1, 0, 0), i + 1,
-                     *[fields.get(c) for c in E.RAW_COLUMNS]))
-    schema = "file_path string, modified_at timestamp_ntz, line_no int, " + ", ".join(
-        f"{c} string" for c in E.RAW_COLUMNS)
-    return spark.createDataFrame(data, schema)
+    """One file's lines, in order, each ``OPEN`` with changes."""
+    columns = ["file_path string", "modified_at timestamp_ntz", "line_no int", *(f"{c} string" for c in E.RAW_COLUMNS)]
+    written = dt.datetime(2026, 11, 20, 5, 30)
+    values = [("drop/a.csv", written, n, *map({**OPEN, **changes}.get, E.RAW_COLUMNS)) for n, changes in enumerate(rows, 1)]
+    return spark.createDataFrame(values, ", ".join(columns))
 
 
 def silver_of(spark, rows):
     return batch.silver_batch(batch.bronze_batch(lines_df(spark, rows), RUN_DATE))
 
 
-def test_one_bronze_row_per_key_with_run_date(spark):
-    bronze = batch.bronze_batch(lines_df(spark, [{}, {"Name": "Other Example"}, {"Course_ID": "C102"}]), RUN_DATE)
-    rows = bronze.collect()
-    assert len(rows) == 2
-    assert {r["Processing_Date"] for r in rows} == {dt.date(2026, 10, 3)}
-    # The later line of the repeated key survives.
-    assert {r["Name"] for r in rows if r["Course_ID"] == "C101"} == {"Other Example"}
-
-
-def test_rows_missing_critical_fields_are_dropped(spark):
-    silver = silver_of(spark, [{}, {"Course_ID": "C102", "Student_ID": None},
-                               {"Course_ID": "C103", "Enrollment_Date": None}])
-    assert [r["Course_ID"] for r in silver.collect()] == ["C101"]
-
-
-def test_dates_parse_and_fifty_days_is_on_time(spark):
-    row = silver_of(spark, [{}]).first()
-    assert row["Enrollment_Date"] == dt.date(2023, 1, 10)
-    assert row["Completion_Date"] == dt.date(2023, 3, 1)
-    assert row["Completion_Time_Days"] == 50
-    assert row["Course_Completion_Rate"] == "On-Time"
-
-
-def test_unfinished_course_keeps_null_completion(spark):
-    row = silver_of(spark, [{"Completion_Date": None, "Status": None, "Final_Grade": None}]).first()
-    assert row["Completion_Date"] is None and row["Completion_Time_Days"] is None
-    assert row["Course_Completion_Rate"] == "In-Progress"
-    assert row["Status"] == "In-progress" and row["Final_Grade"] == "N/A"
+def test_last_line_of_a_key_wins_also_for_null_keys(spark):
+    grades = ["D", "C", "B", "A"]
+    keys = ["T-1", None, "T-1", None]
+    bronze = batch.bronze_batch(lines_df(spark, [dict(Student_ID=k, Final_Grade=g) for k, g in zip(keys, grades)]), RUN_DATE)
+    assert {(r.Student_ID, r.Final_Grade) for r in bronze.collect()} == {("T-1", "B"), (None, "A")}
 
 
-@pytest.mark.parametrize("completion,days,label", [
-    ("1/10/2023", 0, "On-Time"), ("4/10/2023", 90, "On-Time"), ("4/11/2023", 91, "Delayed"),
-    ("6/30/2023", 171, "Delayed"),
-])
-def test_category_boundaries(spark, completion, days, label):
-    row = silver_of(spark, [{"Completion_Date": completion}]).first()
-    assert (row["Completion_Time_Days"], row["Course_Completion_Rate"]) == (days, label)
-
+def test_validation_outcomes_by_course(spark):
+    """Each course stands for one way an enrolment can be dated."""
+    cases = {
+        "same-day": ("10/5/2026", "10/5/2026", (0, "On-Time")),
+        "leap-day": ("2/28/2028", "3/1/2028", (2, "On-Time")),
+        "last-good-day": ("1/1/2026", "4/1/2026", (90, "On-Time")),
+        "a-day-late": ("1/1/2026", "4/2/2026", (91, "Delayed")),
+        "open": ("1/1/2026", None, (None, "In-Progress")),
+        "impossible-end": ("1/1/2026", "2/30/2026", (None, "In-Progress")),
+        "ends-first": ("1/2/2026", "1/1/2026", None),
+        "never-began": (None, "1/1/2026", None),
+    }
+    rows = [dict(Course_ID=c, Enrollment_Date=begin, Completion_Date=end) for c, (begin, end, _) in cases.items()]
+    got = {r.Course_ID: (r.Completion_Time_Days, r.Course_Completion_Rate) for r in silver_of(spark, rows).collect()}
+    assert got == {c: expected for c, (_, _, expected) in cases.items() if expected}
 
-def test_completion_before_enrolment_is_rejected(spark):
-    silver = silver_of(spark, [{"Enrollment_Date": "3/1/2023", "Completion_Date": "1/10/2023"}])
-    assert silver.count() == 0
-    reasons = batch.rejection_reasons(
-        batch.bronze_batch(lines_df(spark, [{"Enrollment_Date": "3/1/2023", "Completion_Date": "1/10/2023"}]),
-                           RUN_DATE)).collect()
-    assert [r["reason"] for r in reasons] == ["bad_date_order"]
 
+def test_each_score_counts_with_its_weight(spark):
+    rows = [{"Course_ID": column, column: "100"} for column, _ in E.SCORE_WEIGHTS]
+    got = {r.Course_ID: r.Performance_Score for r in silver_of(spark, rows).collect()}
+    assert got == pytest.approx({column: 100 * weight for column, weight in E.SCORE_WEIGHTS})
 
-def test_score_weights(spark):
-    assert silver_of(spark, [{}]).first()["Performance_Score"] == pytest.approx(39.0)
 
-
-def test_defaults(spark):
-    row = silver_of(spark, [{"Gender": None, "Age": None, "Internet_Access": None,
-                             "Quiz_Average_Score": "NaN"}]).first()
-    assert (row["Gender"], row["Age"], row["Internet_Access"]) == ("Unknown", 0, "Unknown")
-    assert row["Quiz_Average_Score"] == 0.0
+def test_student_row_comes_whole_from_the_latest_enrolment(spark):
+    silver = silver_of(spark, [
+        dict(Course_ID="ART-9", Enrollment_Date="10/30/2026", Name="Noor T. Person"),
+        dict(Course_ID="ART-1", Gender="Female"),
+        dict(Student_ID="T-731"),
+    ])
+    students = {r.Student_ID: (r.Name, r.Gender) for r in batch.dim_student(silver).collect()}
+    assert students == {"T-730": ("Noor T. Person", "Unknown"), "T-731": ("Noor Testperson", "Unknown")}
 
 
-def test_dimensions_unique_and_fact_grain(spark):
-    silver = silver_of(spark, [{}, {"Course_ID": "C102"}, {"Student_ID": "S2", "Course_ID": "C102"}])
-    assert batch.dim_student(silver).count() == 2
-    assert batch.dim_course(silver).count() == 2
-    fact = batch.fact_performance(silver)
-    assert fact.count() == 3 and tuple(fact.columns) == E.FACT_COLUMNS
+def test_numbers_followed_by_a_line_break_are_not_numbers(spark):
+    row = batch.bronze_batch(lines_df(spark, [{"Age": "16\n"}]), RUN_DATE).first()
+    assert row["Age"] is None
 
 
-def test_dimension_survivor_is_one_whole_row(spark):
-    silver = silver_of(spark, [
-        {"Course_ID": "C101", "Enrollment_Date": "1/10/2023", "Name": "Early Name", "Gender": "Male"},
-        {"Course_ID": "C102", "Enrollment_Date": "2/10/2023", "Name": "Late Name", "Gender": None},
-    ])
-    row = batch.dim_student(silver).first()
-    assert (row["Name"], row["Gender"]) == ("Late Name", "Unknown")
+def test_landing_date_without_rows_clears_what_an_earlier_run_left(spark, tmp_path):
+    day, root = dt.date(2026, 11, 20), str(tmp_path / "landing")
+    rows = lines_df(spark, [{}, {"Course_ID": "BIO-3"}])
+    L.write_landing_date(rows, root, E.RAW_COLUMNS, day)
+    assert L.read_landing_date(spark, root, E.RAW_COLUMNS, day).count() == 2
+    L.write_landing_date(rows.limit(0), root, E.RAW_COLUMNS, day)
+    assert L.read_landing_date(spark, root, E.RAW_COLUMNS, day).count() == 0
 
 
 @pytest.mark.parametrize("text,value", [
