@@ -78,7 +78,8 @@ def in_selection(rows: DataFrame, picks: DataFrame, key: Sequence[str], columns:
     with the row's ``carry`` columns (functionally dependent on the key):
     for every column a selection picks, the row's value equals one of the
     picked members (OR within a column, AND across columns). A null member
-    matches nothing and repeated picks change nothing.
+    matches nothing and repeated picks change nothing. A pick on any other
+    column is an error.
 
     Evaluated as data, not as one filter per selection: rows are unpivoted
     to (column, value), equi-joined to the picks on (column, member) and
@@ -86,7 +87,9 @@ def in_selection(rows: DataFrame, picks: DataFrame, key: Sequence[str], columns:
     column matched. Carrying the measure inputs through the same aggregate
     avoids joining the pairs back to the rows.
     """
-    picks_used = picks.where(F.col("column_name").isin(list(columns)))
+    known = F.coalesce(F.col("column_name").isin(list(columns)), F.lit(False))
+    unknown = F.raise_error(F.concat(F.lit("no slicer column "), F.coalesce("column_name", F.lit("null"))))
+    picks_used = picks.withColumn("column_name", F.when(known, F.col("column_name")).otherwise(unknown.cast("string")))
     needed = picks_used.groupBy("selection_id").agg(F.count_distinct("column_name").alias("_needed"))
     members = picks_used.where(F.col("member").isNotNull()).select("selection_id", "column_name", "member").distinct()
     long = attribute_members(rows, columns, [*key, *carry]).withColumnRenamed("attribute", "column_name")

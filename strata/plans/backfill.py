@@ -226,21 +226,21 @@ class Backfill:
             (E.SILVER, self.silver(), E.REQUIRED_SILVER_COLUMNS, (E.PROCESSING_DATE,)),
             (E.DIM_STUDENT, self.dim_student(), (), ()),
             (E.DIM_COURSE, self.dim_course(), (), ()),
-            (E.FACT, self.fact(), REQUIRED_FACT_COLUMNS, (E.PROCESSING_DATE,)),
         ]
+        fact = (E.FACT, self.fact(), REQUIRED_FACT_COLUMNS, (E.PROCESSING_DATE,))
+
+        def publish(name, df, required, sort_by):
+            store.publish(name, df, checks=null_count_exprs(required), validate=lambda m: check_null_counts(m, name),
+                          sort_by=sort_by, info={"backfill": True})
+
         # The outputs depend only on the written batches, so they are written
-        # as concurrent Spark jobs.
+        # as concurrent Spark jobs; the fact follows once its dimensions stand.
         with ThreadPoolExecutor(max_workers=4) as pool:
             pending = [pool.submit(L.write_landing, self.landing(), pipeline.locations.landing, E.RAW_COLUMNS)]
-            for name, df, required, sort_by in tables:
-                pending.append(pool.submit(
-                    lambda name=name, df=df, required=required, sort_by=sort_by: store.publish(
-                        name, df, checks=null_count_exprs(required),
-                        validate=lambda m: check_null_counts(m, name), sort_by=sort_by, info={"backfill": True},
-                    )
-                ))
+            pending.extend(pool.submit(publish, *table) for table in tables)
             pending.append(pool.submit(
-                store.append, RUN_LOG, self.merge_log().withColumn("version", F.lit(None).cast("bigint"))
+                store.log_runs, RUN_LOG, self.merge_log().withColumn("version", F.lit(None).cast("bigint"))
             ))
             for job in pending:
                 job.result()
+        publish(*fact)

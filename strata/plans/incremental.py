@@ -6,6 +6,7 @@ takes storage locations and the run date, and is safe to repeat: Landing
 replaces its date, every upsert replaces matched rows wholly, and each
 layer reads only the committed state of the layer before it, so rerunning a
 date (or resuming after a failure between layers) reaches the same tables.
+Logs and quarantined rows are kept by run, so repeating a run replaces them.
 A date without files commits nothing and logs zero counts.
 """
 
@@ -111,13 +112,13 @@ class DailyRun:
                 _wait(landing_log)
                 log = [self._entry(run_id, day, name, MergeCounts(0, 0, 0, c.rows), c.version)
                        for name, c in self.current_tables()]
-                self.store.append(RUN_LOG, self.spark.createDataFrame(log, RUN_LOG_SCHEMA))
+                self.store.log_run(RUN_LOG, run_id, self.spark.createDataFrame(log, RUN_LOG_SCHEMA))
                 return log
             log = [self._entry(run_id, day, E.BRONZE, *self.bronze(day))]
             _wait(landing_log)
             log.append(self._entry(run_id, day, E.SILVER, *self.silver(day, run_id, pool)))
             log.extend(self._entry(run_id, day, name, *counts) for name, counts in self.gold(day, pool))
-        self.store.append(RUN_LOG, self.spark.createDataFrame(log, RUN_LOG_SCHEMA))
+        self.store.log_run(RUN_LOG, run_id, self.spark.createDataFrame(log, RUN_LOG_SCHEMA))
         return log
 
     @staticmethod
@@ -141,10 +142,9 @@ class DailyRun:
         landed = L.read_landing_date(self.spark, self.locations.landing, E.RAW_COLUMNS, day)
         per_file = landed.groupBy("file_path", "modified_at").agg(F.count(F.lit(1)).cast("bigint").alias("lines"))
         log = per_file.select(
-            F.lit(int(run_id)).cast("bigint").alias("run_id"), F.lit(day).alias("run_date"), "file_path",
-            "modified_at", "lines",
+            F.lit(day).alias("run_date"), "file_path", "modified_at", "lines",
         )
-        return _submit(pool, self.store.append, LANDING_LOG, log)
+        return _submit(pool, self.store.log_run, LANDING_LOG, run_id, log)
 
     def bronze(self, day: dt.date) -> tuple[MergeCounts, int]:
         landed = L.read_landing_date(self.spark, self.locations.landing, E.RAW_COLUMNS, day)
@@ -156,10 +156,8 @@ class DailyRun:
         """Upserts the day's valid Bronze rows into Silver and appends the
         rows validation drops, with their reason, to the quarantine table."""
         changed = self.changed(E.BRONZE, day)
-        rejected = batch.rejection_reasons(changed).select(
-            F.lit(int(run_id)).cast("bigint").alias("run_id"), F.lit(day).alias("run_date"), "*"
-        )
-        quarantine = _submit(pool, self.store.append, E.REJECTED, rejected)
+        rejected = batch.rejection_reasons(changed).select(F.lit(day).alias("run_date"), "*")
+        quarantine = _submit(pool, self.store.log_run, E.REJECTED, run_id, rejected)
         # Bronze holds each key once, so exact repeats cannot occur here.
         source = batch.silver_batch(changed, exact_dedupe=False)
         counts = self.upsert(E.SILVER, E.silver_schema(), source, E.KEY, null_safe=False,

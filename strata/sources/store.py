@@ -161,17 +161,23 @@ class TableStore:
                 names.append(prefix + table)
         return names
 
-    def append(self, table: str, df: DataFrame) -> None:
-        """Appends rows to a log table (no versions; each append is its own
-        set of files)."""
-        df.write.mode("append").parquet(f"{self.root}/{table}")
+    def log_run(self, table: str, run_id: int, df: DataFrame) -> None:
+        """Writes a run's rows of a log table as the partition of that run.
+        Repeating a run replaces its rows, also when none are left."""
+        df.drop("run_id").write.mode("overwrite").parquet(f"{self.root}/{table}/run_id={int(run_id)}")
+
+    def log_runs(self, table: str, df: DataFrame) -> None:
+        """Writes the rows of many runs (column ``run_id``) to a log table,
+        replacing those of the same runs."""
+        writer = df.repartition("run_id").write.partitionBy("run_id").option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").parquet(f"{self.root}/{table}")
 
     def read_log(self, table: str, schema: T.StructType) -> DataFrame:
         path = f"{self.root}/{table}"
         p = self._jvm.org.apache.hadoop.fs.Path(path)
         if not self._fs(p).exists(p):
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(path)
+        return self.spark.read.schema(schema).parquet(path).select(schema.names)
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -16,7 +16,9 @@ from strata.operators.dedupe import RepeatedKeyError
 from strata.operators.measures import evaluate, headline_measures
 from strata.plans.backfill import Backfill
 from strata.plans.incremental import DailyRun, Locations, calendar_runs, replay
+from strata.sources.drop_folder import accepted_files, window_date
 from strata.sources.tables import InputTables
+from strata.streaming.drop_folder_stream import IncrementalSink
 
 from conftest import rows_of
 
@@ -141,3 +143,30 @@ def test_layers_are_queryable_by_name(replayed, spark):
         "JOIN layer_dim_student d ON f.Student_ID = d.Student_ID"
     ).first()["n"]
     assert got == pipeline.store.read(E.FACT).count()
+
+
+def test_day_split_over_batches_keeps_all_lines_and_replays_once(spark, small_dir, tmp_path):
+    files, lines = InputTables(spark, small_dir).drop_folder()
+    dated = accepted_files(files, E.RAW_COLUMNS).join(lines.select("file_id").distinct(), "file_id").withColumn(
+        "day", window_date(F.col("modified_at")))
+    busiest = dated.groupBy("day").agg(F.sort_array(F.collect_set("file_path")).alias("names")).orderBy(
+        F.size("names").desc(), "day").first()
+    date, names = str(busiest["day"]), busiest["names"]
+    assert len(names) > 1
+    day = files.where(window_date(F.col("modified_at")) == F.lit(date).cast("date"))
+    whole = DailyRun(spark, day, lines, Locations(str(tmp_path / "whole")))
+    whole.run(date, 1)
+
+    split = Locations(str(tmp_path / "split"))
+    sink = IncrementalSink(spark, lines, split)
+    sink(day.where(F.col("file_path") == names[0]), 0)
+    rest = day.where(F.col("file_path") != names[0])
+    sink(rest, 1)
+    pipeline = DailyRun(spark, day, lines, split)
+    assert rows_of(pipeline.landing()) == rows_of(whole.landing())
+    assert _snapshot(pipeline) == _snapshot(whole)
+
+    logs = rows_of(pipeline.landing_log()), rows_of(pipeline.quarantine()), pipeline.run_log().count()
+    sink(rest, 1)
+    assert (rows_of(pipeline.landing_log()), rows_of(pipeline.quarantine()), pipeline.run_log().count()) == logs
+    assert _snapshot(pipeline) == _snapshot(whole)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from strata import enrolments as E
 from strata.functions.parsing import header_matches
+from strata.operators.measures import in_selection
 from strata.operators.typing import infer_types
 from strata.plans import batch
 from strata.sources import landing as L
@@ -198,3 +199,12 @@ def test_csv_folder_reader_numbers_lines_across_splits(spark):
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert len(got) == 4000
     assert all(got[i] == f"S{i}" for i in range(1, 4001))
+
+
+def test_pick_on_an_unknown_column_is_an_error(spark):
+    rows = spark.createDataFrame([(1, "open"), (2, "shut")], "id int, door string")
+    picks = spark.createDataFrame([(5, "door", "open")], "selection_id int, column_name string, member string")
+    assert [tuple(r) for r in in_selection(rows, picks, ["id"], ["door"]).collect()] == [(5, 1)]
+    odd = picks.union(spark.createDataFrame([(5, "window", "open")], picks.schema))
+    with pytest.raises(Exception, match="no slicer column window"):
+        in_selection(rows, odd, ["id"], ["door"]).collect()
