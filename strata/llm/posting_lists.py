@@ -4,8 +4,10 @@ A bounded sample of the vectors is split again and again at its largest
 cluster, which gives centroids of about equal weight. Every vector then joins
 the list of its nearest centroid, and also those of other centroids that are
 nearly as close, so that vectors at a border are found from either side. A
-query reads the lists whose centroids are not much farther than its nearest.
-Centroids are found by walking a graph of neighbouring centroids in memory.
+query reads the lists whose centroids are not much farther than its nearest,
+and more of them until they hold enough vectors.
+Centroids are found by walking a graph of neighbouring centroids in memory, or
+by comparing all of them if a large part is wanted.
 
 Nearness is the inner product. Adding one coordinate that brings all vectors
 to the same length turns it into distance, so lists and pruning work on that.
@@ -16,7 +18,7 @@ third of all vectors is spread over many tasks.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -90,6 +92,8 @@ class CentroidGraph:
         """``(ids, distances)`` of the nearest centroids found, nearest first.
         Each step follows the links of the best ``beam`` centroids so far."""
         count = min(count, len(self.centroids))
+        if 8 * count > len(self.centroids):
+            return self.ranked(points, count)
         ids = np.broadcast_to(self.entries, (len(points), len(self.entries)))
         held = self._best(points, ids, max(count, beam))
         for _ in range(32):
@@ -101,6 +105,12 @@ class CentroidGraph:
             held = better
         return held[0][:, :count], np.sqrt(held[1][:, :count])
 
+    def ranked(self, points: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """The same by comparing all centroids."""
+        distances = np.maximum((self.centroids**2).sum(axis=1) - 2 * points @ self.centroids.T + (points**2).sum(axis=1)[:, None], 0)
+        order = np.argsort(distances, axis=1, kind="stable")[:, :count]
+        return order, np.sqrt(np.take_along_axis(distances, order, 1))
+
     def _best(self, points: np.ndarray, ids: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
         ids = np.sort(ids, axis=1)
         distances = self._distances(points, ids)
@@ -109,6 +119,30 @@ class CentroidGraph:
         return np.take_along_axis(ids, order, 1), np.take_along_axis(distances, order, 1)
 
 
+@dataclass(frozen=True)
+class ListChoice:
+    """Which lists a query reads. ``own`` has the number of vectors whose
+    nearest centroid is the list's, so no vector counts twice."""
+
+    graph: CentroidGraph
+    own: np.ndarray
+    count: int
+    probes: int
+    reach: float
+
+    def lists(self, points: np.ndarray) -> list[np.ndarray]:
+        """Nearest first. They hold ``count`` vectors besides the query's own,
+        if the table does."""
+        lists, distances = self.graph.nearest(points, self.probes)
+        upto = np.cumsum(self.own[lists], axis=1)
+        read = (distances <= distances[:, :1] * self.reach + 1e-12) | (upto - self.own[lists] <= self.count)
+        chosen = [row[kept] for row, kept in zip(lists, read)]
+        for i in np.flatnonzero(upto[:, -1] <= self.count):
+            order = self.graph.ranked(points[i : i + 1], len(self.own))[0][0]
+            chosen[i] = order[: np.searchsorted(np.cumsum(self.own[order]), self.count, "right") + 1]
+        return chosen
+
+
 def usable_vectors(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     """``id``, ``vector`` in doubles: without null, zero or non-finite ones."""
     vector = F.col(vector_column).cast("array<double>")
@@ -137,8 +171,9 @@ def search_neighbours(
 
     A vector joins lists within ``border`` times its smallest centroid
     distance, ``most_copies`` at most; a query reads those within ``reach``
-    times its own, ``probes`` at most. Centroids come from a sample of
-    ``sample_rows``; every row is listed. Ties go to the smaller id. All
+    times its own, ``probes`` at most, and more if they hold fewer than
+    ``count`` other vectors. Centroids come from a sample of ``sample_rows``;
+    every row is listed. Ties go to the smaller id. All
     vectors must have the same length. Ids are expected to be unique."""
     usable = usable_vectors(vectors, id_column, vector_column)
     norm = F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x)
@@ -159,23 +194,35 @@ def search_neighbours(
     points = matrix(sample.toArrow().column("vector").combine_chunks())
     graph = CentroidGraph.over(split_balanced(level(points, np.zeros(len(points), bool)), min(most_lists, rows // per_list + 1)))
 
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for i in range(0, whole.num_rows, 1024):
-                batch = whole.slice(i, 1024)
-                ids, points = batch.column("id").to_numpy(), matrix(batch.column("vector"))
-                for asks in (False, True):
-                    chosen = np.flatnonzero(ids % query_every == 0) if asks else np.arange(len(ids))
-                    if len(chosen):
-                        lists, distances = graph.nearest(level(points[chosen], np.full(len(chosen), asks)), probes if asks else most_copies)
-                        near = distances <= distances[:, :1] * (reach if asks else border) + 1e-12
-                        offsets = np.concatenate([[0], np.cumsum(near.sum(axis=1))]).astype(np.int32)
-                        yield pa.record_batch([
-                            pa.array(ids[chosen]), batch.column("vector").take(pa.array(chosen)),
-                            pa.array(np.full(len(chosen), asks)), pa.ListArray.from_arrays(offsets, lists[near].astype(np.int32)),
-                        ], names=["id", "vector", "asks", "lists"])
-
-    listed = materialized(usable.mapInArrow(assign, LISTED))
+    def assign(choice: ListChoice | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        """Lists for queries by ``choice``, or for the vectors they search."""
+        asks = choice is not None
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for whole in batches:
+                for i in range(0, whole.num_rows, 256 if asks else 1024):
+                    batch = whole.slice(i, 256 if asks else 1024)
+                    points = level(matrix(batch.column("vector")), np.full(batch.num_rows, asks))
+                    if asks:
+                        chosen = choice.lists(points)
+                    else:
+                        lists, distances = graph.nearest(points, most_copies)
+                        chosen = [row[near] for row, near in zip(lists, distances <= distances[:, :1] * border + 1e-12)]
+                    offsets = np.append(0, np.cumsum([len(c) for c in chosen])).astype(np.int32)
+                    yield pa.record_batch([
+                        batch.column("id"), batch.column("vector"), pa.array(np.full(batch.num_rows, asks)),
+                        pa.ListArray.from_arrays(offsets, np.concatenate(chosen).astype(np.int32)),
+                    ], names=["id", "vector", "asks", "lists"])
+
+        return run
+
+    held = materialized(usable.mapInArrow(assign(None), LISTED))
+    own = np.zeros(len(graph.centroids), np.int64)
+    for row in held.groupBy(F.col("lists")[0].alias("list")).count().collect():
+        own[row["list"]] = row["count"]
+    asking = usable.where(F.col("id") % query_every == 0)
+    choice = ListChoice(graph, own, count, probes, reach)
+    listed = held.unionByName(materialized(asking.mapInArrow(assign(choice), LISTED)))
     sizes = listed.select("asks", F.explode("lists").alias("list")).groupBy("list").agg(
         F.count_if("asks").alias("asking"), F.count_if(~F.col("asks")).alias("held")
     )
