@@ -5,7 +5,9 @@ cluster, which gives centroids of about equal weight. Every vector then joins
 the list of its nearest centroid, and also those of other centroids that are
 nearly as close, so that vectors at a border are found from either side. A
 query reads the lists whose centroids are not much farther than its nearest,
-and more of them until they hold enough vectors.
+and more of them until they hold enough vectors. How far queries must look
+depends on the table: some of them are compared with all vectors, and the reach
+grows until the lists they read hold nearly all of their true neighbours.
 Centroids are found by walking a graph of neighbouring centroids in memory, or
 by comparing all of them if a large part is wanted.
 
@@ -19,7 +21,7 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -130,6 +132,10 @@ class ListChoice:
     probes: int
     reach: float
 
+    def wider(self) -> ListChoice:
+        probes = min(2 * self.probes, len(self.own))
+        return replace(self, probes=probes, reach=self.reach * 1.3 if probes < len(self.own) else np.inf)
+
     def lists(self, points: np.ndarray) -> list[np.ndarray]:
         """Nearest first. They hold ``count`` vectors besides the query's own,
         if the table does."""
@@ -143,6 +149,34 @@ class ListChoice:
         return chosen
 
 
+def true_neighbours(held: DataFrame, ids: np.ndarray, points: np.ndarray, count: int) -> DataFrame:
+    """``query`` (its place in ``ids``), ``score`` and ``lists`` of the
+    ``count`` nearest of all vectors in ``held``."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best: list[list[tuple[float, int, list[int]]]] = [[] for _ in ids]
+        for whole in batches:
+            for i in range(0, whole.num_rows, BLOCK_ROWS):
+                batch = whole.slice(i, BLOCK_ROWS)
+                others, lists = batch.column("id").to_numpy(), batch.column("lists")
+                scores = points @ matrix(batch.column("vector")).T
+                scores[ids[:, None] == others] = -np.inf
+                most = min(count, len(others))
+                top = np.argpartition(-scores, most - 1, axis=1)[:, :most]
+                for query, places in enumerate(top):
+                    least = best[query][-1][0] if len(best[query]) == count else -np.inf
+                    better = [(float(scores[query, j]), int(others[j]), lists[int(j)].as_py()) for j in places if scores[query, j] > least]
+                    if better:
+                        best[query] = sorted([*best[query], *better], reverse=True)[:count]
+        rows = [(query, score, lists) for query, own in enumerate(best) for score, _, lists in own]
+        if rows:
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.float64(), pa.list_(pa.int32())))], names=["query", "score", "lists"])
+
+    nearest = Window.partitionBy("query").orderBy(F.desc("score"))
+    found = held.mapInArrow(compare, "query int, score double, lists array<int>")
+    return found.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= count).drop("rank")
+
+
 def usable_vectors(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     """``id``, ``vector`` in doubles: without null, zero or non-finite ones."""
     vector = F.col(vector_column).cast("array<double>")
@@ -165,6 +199,8 @@ def search_neighbours(
     reach: float = 1.3,
     most_copies: int = 4,
     probes: int = 48,
+    least_recall: float = 0.98,
+    measured_queries: int = 256,
 ) -> DataFrame:
     """The ``count`` nearest found for each row whose id is divisible by
     ``query_every``: ``query_id``, ``rank``, ``vec_id``, ``score``.
@@ -172,8 +208,9 @@ def search_neighbours(
     A vector joins lists within ``border`` times its smallest centroid
     distance, ``most_copies`` at most; a query reads those within ``reach``
     times its own, ``probes`` at most, and more if they hold fewer than
-    ``count`` other vectors. Centroids come from a sample of ``sample_rows``;
-    every row is listed. Ties go to the smaller id. All
+    ``count`` other vectors. Both grow until ``measured_queries`` of the queries
+    find ``least_recall`` of their true neighbours. Centroids come from a sample
+    of ``sample_rows``; every row is listed. Ties go to the smaller id. All
     vectors must have the same length. Ids are expected to be unique."""
     usable = usable_vectors(vectors, id_column, vector_column)
     norm = F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x)
@@ -222,6 +259,16 @@ def search_neighbours(
         own[row["list"]] = row["count"]
     asking = usable.where(F.col("id") % query_every == 0)
     choice = ListChoice(graph, own, count, probes, reach)
+    some = asking.orderBy(F.xxhash64("id")).limit(measured_queries).toArrow()
+    if some.num_rows and len(own) > 1:
+        points = matrix(some.column("vector").combine_chunks())
+        truth = true_neighbours(held, some.column("id").to_numpy(), points, count).collect()
+        points = level(points, np.ones(len(points), bool))
+        while choice.reach < np.inf:
+            read = [set(lists.tolist()) for lists in choice.lists(points)]
+            if sum(not read[r.query].isdisjoint(r.lists) for r in truth) >= least_recall * len(truth):
+                break
+            choice = choice.wider()
     listed = held.unionByName(materialized(asking.mapInArrow(assign(choice), LISTED)))
     sizes = listed.select("asks", F.explode("lists").alias("list")).groupBy("list").agg(
         F.count_if("asks").alias("asking"), F.count_if(~F.col("asks")).alias("held")
