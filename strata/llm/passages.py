@@ -1,11 +1,14 @@
 """Removal of passages that repeat across documents.
 
-Documents are cut into units: lines, and within a line stretches of a few
-words that end after words with a certain hash. The same passage is therefore
-cut alike wherever it stands, also in the middle of a line. Units are hashed
-with letters A-Z in lower case and without regard to white space. Each
-digest's earliest unit stays. Later ones go where they follow each other for
-``least_words`` words or more, so common short phrases stay in place.
+A passage is ``least_words`` words in a row, a window. Words are compared with
+letters A-Z in lower case and without regard to white space. A window that
+occurred before, in an earlier document or earlier in its own, is cut; longer
+passages go as a whole, since all their windows do.
+
+Only few windows repeat, so they are not all compared. Every window has an
+anchor: of the groups of half as many words in it, the one with the smallest
+hash. Equal windows have equal anchors, and neighbouring windows mostly share
+theirs. Only windows whose anchor occurs more than once are compared.
 """
 
 from __future__ import annotations
@@ -17,53 +20,79 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.hashing import LOWERED, mixed, span_hashes, utf8_bytes, word_spans
+from strata.llm.hashing import BASE, LOWERED, mixed, span_hashes, utf8_bytes, word_spans
 from strata.llm.token_files import byte_batches
 from strata.sources.store import materialized
 
-#: One word in so many ends a unit, besides line ends.
-UNIT_WORDS = 6
-UNITS = "digest long, doc_id long, begin int, stop int, words int"
+PLACES = "digest long, doc_id long, version long, place int"
 
 
-def cut_units(texts: pa.Array) -> tuple[np.ndarray, ...]:
-    """``(digests, text, begin, stop, words)`` of all units; ``begin`` and
-    ``stop`` are bytes within the text."""
+def joint_hashes(words: np.ndarray, count: int) -> np.ndarray:
+    """Hash of every ``count`` words in a row."""
+    out = np.zeros(len(words) - count + 1, np.uint64)
+    for i in range(count):
+        out *= BASE
+        out += words[i : i + len(out)]
+    return mixed(out)
+
+
+def windows(texts: pa.Array, size: int) -> tuple[np.ndarray, ...]:
+    """``(text, place, digest, anchor place, anchor digest)`` of all windows;
+    places count the words before them in the text."""
     data, bounds = utf8_bytes(texts)
     data, bounds = data[bounds[0] : bounds[-1]], bounds - bounds[0]
     starts, ends, upto = word_spans(data, bounds)
-    if not len(starts):
+    count = len(starts) - size + 1
+    if count <= 0:
         return tuple(np.zeros(0, np.int64) for _ in range(5))
     words = span_hashes(LOWERED[data], starts, ends)
-    breaks = np.append(0, np.cumsum(data == 10))
-    last = words % np.uint64(UNIT_WORDS) == 0
-    last[:-1] |= breaks[starts[1:]] > breaks[ends[:-1]]
-    last[upto[1:][upto[1:] > upto[:-1]] - 1] = True
-    final = np.flatnonzero(last)
-    first = np.append(0, final[:-1] + 1)
-    # Later words of a unit weigh differently, so that their order counts.
-    place = np.arange(len(words)) - np.repeat(first, final - first + 1)
-    digests = mixed(np.add.reduceat(mixed(words + mixed(place.astype(np.uint64) + np.uint64(1))), first)).view(np.int64)
-    text = np.searchsorted(upto, first, "right") - 1
-    return digests, text, starts[first] - bounds[text], ends[final] - bounds[text], final - first + 1
-
-
-def repeated_units(docs: DataFrame) -> DataFrame:
-    """All units but the earliest of each digest, by ``doc_id`` and place."""
-
-    def units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    groups = joint_hashes(words, max(size // 2, 1))
+    least, at = groups[:count].copy(), np.zeros(count, np.int64)
+    for i in range(1, len(groups) - count + 1):
+        less = groups[i : i + count] < least
+        np.copyto(least, groups[i : i + count], where=less)
+        at[less] = i
+    text = np.repeat(np.arange(len(texts)), np.diff(upto))[:count]
+    inside = np.flatnonzero(np.arange(count) + size <= upto[text + 1])
+    text = text[inside]
+    place = inside - upto[text]
+    return text, place, joint_hashes(words, size)[inside].view(np.int64), place + at[inside], least[inside].view(np.int64)
+
+
+def repeated_windows(docs: DataFrame, size: int) -> DataFrame:
+    """All windows of ``docs`` (``doc_id``, ``version``, ``text``) that occurred
+    before: ``doc_id``, ``version`` and ``places``."""
+
+    def rows(batch: pa.RecordBatch, digests: np.ndarray, text: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
+        own = pa.array(text)
+        return pa.record_batch([pa.array(digests), batch.column("doc_id").take(own), batch.column("version").take(own), pa.array(places.astype(np.int32))], names=["digest", "doc_id", "version", "place"])
+
+    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in byte_batches(batches, "text", 4 << 20):
-            digests, text, begin, stop, words = cut_units(batch.column("text"))
-            yield pa.record_batch([
-                pa.array(digests), batch.column("doc_id").take(pa.array(text)),
-                *(pa.array(x.astype(np.int32)) for x in (begin, stop, words)),
-            ], names=["digest", "doc_id", "begin", "stop", "words"])
+            text, _, _, places, digests = windows(batch.column("text"), size)
+            new = np.ones(len(text), bool)
+            new[1:] = (text[1:] != text[:-1]) | (places[1:] != places[:-1])
+            yield rows(batch, digests[new], text[new], places[new])
 
-    found = docs.where("doc_id is not null").mapInArrow(units, UNITS)
+    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in byte_batches(batches, "text", 4 << 20):
+            text, places, digests, anchor, _ = windows(batch.column("text"), size)
+            lists = batch.column("anchors")
+            known = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy()) << 32 | lists.flatten().to_numpy()
+            kept = np.isin(text << 32 | anchor, known)
+            yield rows(batch, digests[kept], text[kept], places[kept])
+
+    document = ["doc_id", "version"]
+    anchored = docs.mapInArrow(anchors, PLACES)
     # Counting keeps one row a digest and task before the shuffle.
-    first = found.groupBy("digest").agg(F.min(F.struct("doc_id", "begin")).alias("first"), F.count(F.lit(1)).alias("n"))
-    repeated = materialized(first.where("n > 1").select("digest", "first"))
-    return found.join(repeated, "digest").where(F.struct("doc_id", "begin") > F.col("first")).select("doc_id", "begin", "stop", "words")
+    repeated = materialized(anchored.groupBy("digest").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("digest"))
+    marked = anchored.join(repeated, "digest").groupBy(*document).agg(F.collect_list("place").alias("anchors"))
+    found = materialized(docs.join(marked, document).mapInArrow(candidates, PLACES))
+    first = found.groupBy("digest").agg(F.min(F.struct(*document, "place")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    # A window that overlaps its first occurrence is part of what stays.
+    apart = (F.struct(*document) > F.struct("first.doc_id", "first.version")) | (F.col("place") >= F.col("first.place") + size)
+    later = found.join(first.select("digest", "first"), "digest").where(apart)
+    return later.groupBy(*document).agg(F.sort_array(F.collect_set("place")).alias("places"))
 
 
 def remove_repeats(
@@ -73,31 +102,28 @@ def remove_repeats(
     ``removed``: the cut spans as character offsets into the original text.
 
     A passage stays in the document with the smallest id. Rows without an id
-    are left as they are; rows that repeat an id are cut alike. Null texts
+    are left as they are; rows that repeat an id and text are cut alike. Null texts
     stay null. A column named ``removed`` is replaced."""
     docs = docs.drop("removed")
     ids = F.col(id_column).cast("long")
-    spans = repeated_units(docs.select(ids.alias("doc_id"), F.col(text_column).cast("string").alias("text")))
-    spans = spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("begin", "stop", "words"))).alias("__spans"))
-    spans = materialized(spans.where(F.aggregate("__spans", F.lit(0), lambda n, s: n + s.words) >= least_words))
-    joined = docs.join(spans.withColumnRenamed("doc_id", "__id"), ids == F.col("__id"), "left").drop("__id")
+    text = F.col(text_column).cast("string")
+    # Rows that repeat an id with another text have places of their own.
+    version = F.xxhash64(text)
+    texts = docs.select(ids.alias("doc_id"), version.alias("version"), text.alias("text")).where("doc_id is not null and text is not null")
+    found = materialized(repeated_windows(texts, least_words)).select(F.col("doc_id").alias("__id"), F.col("version").alias("__version"), F.col("places").alias("__places"))
+    joined = docs.join(found, (ids == F.col("__id")) & (version == F.col("__version")), "left").drop("__id", "__version")
     places = "array<struct<begin:int,stop:int>>"
     schema = ", ".join(f"`{n}` {'string' if n == text_column else t}" for n, t in docs.dtypes) + f", removed {places}"
     text_at = docs.columns.index(text_column)
 
-    def cut(text: str | None, units: list[dict] | None) -> tuple[str | None, list[dict]]:
-        if not text or not units:
-            return text, []
+    def cut(text: str, windows: np.ndarray) -> tuple[str, list[dict]]:
         raw = text.encode()
-        runs: list[list[int]] = []
-        for unit in units:
-            if runs and not raw[runs[-1][1] : unit["begin"]].strip():
-                runs[-1][1:] = [unit["stop"], runs[-1][2] + unit["words"]]
-            else:
-                runs.append([unit["begin"], unit["stop"], unit["words"]])
-        runs = [run for run in runs if run[2] >= least_words]
+        starts, ends, _ = word_spans(np.frombuffer(raw, np.uint8), np.array([0, len(raw)]))
+        breaks = np.flatnonzero(np.diff(windows) > least_words)
+        first, last = windows[np.append(0, breaks + 1)], windows[np.append(breaks, len(windows) - 1)]
+        runs = zip(starts[first].tolist(), ends[last + least_words - 1].tolist())
         kept, spans, at, chars = [], [], 0, 0
-        for begin, stop, _ in runs:
+        for begin, stop in runs:
             before, inside = raw[at:begin].decode(), raw[begin:stop].decode()
             kept.append(before)
             chars += len(before)
@@ -108,9 +134,9 @@ def remove_repeats(
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, units = batch.column(text_at), batch.column("__spans")
-            touched = np.flatnonzero(units.is_valid().to_numpy(zero_copy_only=False)).tolist()
-            done = {i: cut(texts[i].as_py(), units[i].as_py()) for i in touched}
+            texts, places = batch.column(text_at), batch.column("__places")
+            touched = np.flatnonzero(places.is_valid().to_numpy(zero_copy_only=False)).tolist()
+            done = {i: cut(texts[i].as_py(), places[i].values.to_numpy()) for i in touched}
             columns = list(batch.columns[:-1])
             if done:
                 changed = texts.to_pylist()
