@@ -186,3 +186,11 @@ def dim_course_schema() -> T.StructType:
 
 def fact_schema() -> T.StructType:
     return _project(silver_schema(), FACT_COLUMNS)
+
+
+def table_schemas() -> dict[str, T.StructType]:
+    """The five stored tables, in the order in which a run writes them."""
+    return {
+        BRONZE: bronze_schema(), SILVER: silver_schema(), DIM_STUDENT: dim_student_schema(),
+        DIM_COURSE: dim_course_schema(), FACT: fact_schema(),
+    }

@@ -1,4 +1,4 @@
-"""Column-level functions: typing of extract text and derived business values."""
+"""Expressions over columns: typing of extract text and derived business values."""
 
 from strata.functions.metrics import day_difference, threshold_label, weighted_sum
 from strata.functions.parsing import (

@@ -1,33 +1,27 @@
-"""Column builders for derived business values: day differences, weighted
-sums and threshold labels."""
+"""Expressions for derived business values, as SQL text: day differences,
+weighted sums and threshold labels."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from strata.functions.text import literal, quoted
 
 
-def day_difference(start: Column, end: Column) -> Column:
+def day_difference(start: str, end: str) -> str:
     """Whole days from ``start`` to ``end``; null when either is null."""
-    return F.datediff(end, start)
+    return f"datediff({quoted(end)}, {quoted(start)})"
 
 
-def weighted_sum(terms: Sequence[tuple[Column, float]]) -> Column:
-    """Sum of value × weight in double arithmetic, added left to right."""
-    total = None
-    for value, weight in terms:
-        term = value.cast("double") * F.lit(float(weight)).cast("double")
-        total = term if total is None else total + term
-    return total
+def weighted_sum(terms: Sequence[tuple[str, float]]) -> str:
+    """Sum of column × weight in double arithmetic, added left to right."""
+    return " + ".join(f"CAST({quoted(column)} AS DOUBLE) * {literal(float(weight))}" for column, weight in terms)
 
 
-def threshold_label(value: Column, limit: int, missing: str, within: str, beyond: str) -> Column:
-    """``missing`` for a null value, ``within`` up to and including ``limit``,
-    ``beyond`` above it."""
+def threshold_label(value: str, limit: int, missing: str, within: str, beyond: str) -> str:
+    """``missing`` for a null value of the expression ``value``, ``within`` up to
+    and including ``limit``, ``beyond`` above it."""
     return (
-        F.when(value.isNull(), F.lit(missing))
-        .when(value <= F.lit(limit), F.lit(within))
-        .otherwise(F.lit(beyond))
+        f"CASE WHEN {value} IS NULL THEN {literal(missing)} WHEN {value} <= {literal(limit)} THEN {literal(within)} "
+        f"ELSE {literal(beyond)} END"
     )

@@ -20,7 +20,9 @@ from strata.operators.star import attach
 from strata.operators.typing import infer_types
 from strata.plans import batch, reports
 from strata.plans.backfill import Backfill
-from strata.plans.incremental import DailyRun, Locations
+from strata.plans.gate import QualityGate
+from strata.plans.incremental import DailyRun, Locations, daily_runs, replay
+from strata.plans.page import page_report
 from strata.plans.refresh import full_refresh as full_refresh_tables
 from strata.sources import landing as L
 from strata.sources import drop_folder as DF
@@ -475,8 +477,10 @@ def landing_partition_scan(spark: SparkSession, folder: str, day=None) -> DataFr
     """One run date's Landing partition (by default the first date the
     calendar reruns); a date never landed reads as no rows."""
     day = day or _rerun_date(InputTables(spark, folder).run_calendar())
-    root, _ = _written_landing(spark, folder)
-    return landing_shape(L.read_landing_date(spark, root, E.RAW_COLUMNS, day))
+    files, lines = _drop_folder(spark, folder)
+    pipeline = DailyRun(spark, files, lines, Locations(work_folder(spark, "landing")))
+    pipeline.land(day, run_id=1)
+    return landing_shape(pipeline.landed(day))
 
 
 def changed_rows_scan(spark: SparkSession, folder: str, day=None) -> DataFrame:
@@ -487,24 +491,72 @@ def changed_rows_scan(spark: SparkSession, folder: str, day=None) -> DataFrame:
     return silver.where(F.col(E.PROCESSING_DATE) == F.lit(day))
 
 
+def stored(backfill: Backfill, until: str = E.FACT) -> DailyRun:
+    """Writes Landing, the tables up to ``until`` and the logs that a list of
+    runs leaves behind to a fresh location."""
+    spark = backfill.files.sparkSession
+    pipeline = DailyRun(spark, backfill.files, backfill.lines, Locations(work_folder(spark, "layers")))
+    backfill.materialize(pipeline, until)
+    return pipeline
+
+
 def landing_to_bronze(spark: SparkSession, folder: str) -> DataFrame:
-    """Bronze after every calendar run."""
-    return calendar_backfill(spark, folder).bronze()
+    """Bronze as stored after every calendar run."""
+    return stored(calendar_backfill(spark, folder), E.BRONZE).store.read(E.BRONZE)
 
 
 def silver_transform(spark: SparkSession, folder: str) -> DataFrame:
-    """Silver after every calendar run."""
-    return calendar_backfill(spark, folder).silver()
+    """Silver as stored after every calendar run."""
+    return stored(calendar_backfill(spark, folder), E.SILVER).store.read(E.SILVER)
 
 
 def gold_layer(spark: SparkSession, folder: str) -> DataFrame:
-    """The enrolment fact after every calendar run."""
-    return calendar_backfill(spark, folder).fact()
+    """The enrolment fact as stored after every calendar run."""
+    return stored(calendar_backfill(spark, folder)).store.read(E.FACT)
 
 
 def incremental_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge counts of every table for every calendar run."""
-    return calendar_backfill(spark, folder).merge_log()
+    """Merge counts of every table for every calendar run, from the run log."""
+    return stored(calendar_backfill(spark, folder)).run_log().drop("version")
+
+
+def landing_file_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines landed per file and run date, from the landing log. Of a date that
+    ran several times, the latest run counts."""
+    pipeline = stored(calendar_backfill(spark, folder), E.BRONZE)
+    latest = pipeline.run_log().groupBy("run_date").agg(F.max("run_id").alias("run_id"))
+    return pipeline.landing_log().join(latest, ["run_date", "run_id"], "left_semi").select(
+        "run_date", "file_id", "file_path", "lines")
+
+
+def report_page(spark: SparkSession, folder: str) -> DataFrame:
+    """Every visual of the report page, from Gold as stored after every
+    calendar run."""
+    store = stored(calendar_backfill(spark, folder)).store
+    return page_report(reports.Gold(store.read(E.FACT), store.read(E.DIM_STUDENT), store.read(E.DIM_COURSE)))
+
+
+COURSE_LOSSES = """
+SELECT b.Course_ID, c.Course_Name, b.bronze_rows, coalesce(s.silver_rows, 0) AS silver_rows, f.average_score,
+       coalesce(f.offline_students, 0) AS offline_students
+FROM (SELECT Course_ID, count(*) AS bronze_rows FROM bronze_data GROUP BY Course_ID) b
+LEFT JOIN (SELECT Course_ID, count(*) AS silver_rows FROM silver_data GROUP BY Course_ID) s ON s.Course_ID = b.Course_ID
+LEFT JOIN dim_course c ON c.Course_ID = b.Course_ID
+LEFT JOIN (
+  SELECT f.Course_ID, avg(f.Performance_Score) AS average_score,
+         count(DISTINCT CASE WHEN d.Internet_Access = 'No' THEN f.Student_ID END) AS offline_students
+  FROM fact_student_performance f LEFT JOIN dim_student d ON d.Student_ID = f.Student_ID
+  GROUP BY f.Course_ID
+) f ON f.Course_ID = b.Course_ID
+"""
+
+
+def sql_over_layers(spark: SparkSession, folder: str, statement: str = COURSE_LOSSES) -> DataFrame:
+    """The answer to an SQL statement over the five tables stored after every
+    calendar run, by their names. By default: where each course loses
+    enrolments between Bronze and Silver, and how the rest perform."""
+    stored(calendar_backfill(spark, folder)).store.register_views(list(E.table_schemas()))
+    return spark.sql(statement)
 
 
 def kpi_by_run_date(spark: SparkSession, folder: str) -> DataFrame:
@@ -544,9 +596,10 @@ def upsert_fact(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge counts of every table for every day, first to last calendar date."""
-    log = daily_backfill(spark, folder).merge_log()
-    return log.select(F.col("run_date").alias("batch_date"), *[c for c in log.columns if c not in ("run_id", "run_date")])
+    """Merge counts of every table for every day, first to last calendar date,
+    from the run log."""
+    log = stored(daily_backfill(spark, folder)).run_log()
+    return log.withColumnRenamed("run_date", "batch_date").drop("run_id", "version")
 
 
 def incremental_refresh_diff(spark: SparkSession, folder: str) -> DataFrame:
@@ -576,20 +629,31 @@ def incremental_refresh_diff(spark: SparkSession, folder: str) -> DataFrame:
 
 def incremental_run(spark: SparkSession, folder: str) -> DataFrame:
     """dim_student after running every date from the calendar's first to its
-    last run date once, in order: the history up to the day before the last
-    is backfilled in one pass into a fresh table store, then the last date
-    runs through the daily entry point (Landing, Bronze, Silver, Gold)."""
+    last run date once, in order, each through the daily entry point."""
     tables = InputTables(spark, folder)
     files, lines = tables.drop_folder()
-    runs = daily_run_list(tables.run_calendar())
-    last = runs.agg(F.max("run_id").alias("run_id"), F.max("run_date").alias("run_date")).first()
-    history = Backfill(files, lines, runs.where(F.col("run_id") < F.lit(last["run_id"])))
     pipeline = DailyRun(spark, files, lines, Locations(work_folder(spark, "incremental")))
-    history.materialize(pipeline)
-    pipeline.run(last["run_date"], last["run_id"])
+    replay(pipeline, daily_runs(tables.run_calendar()))
     return pipeline.store.read(E.DIM_STUDENT)
 
 
+def dim_student_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The student dimension with its history (type 2): one row per version of
+    a student's attributes, over every date from the calendar's first to its
+    last."""
+    return daily_backfill(spark, folder).student_history()
+
+
+def quality_gate(spark: SparkSession, folder: str, gate: QualityGate = QualityGate()) -> DataFrame:
+    """What the quality gate measured for every date of the calendar, run in
+    order, and Silver's size afterwards. A date that fails changes no table."""
+    tables = InputTables(spark, folder)
+    pipeline = DailyRun(spark, *tables.drop_folder(), Locations(work_folder(spark, "gated")), gate, until=E.SILVER)
+    replay(pipeline, daily_runs(tables.run_calendar()))
+    sizes = pipeline.run_log().where(F.col("table_name") == E.SILVER).select("run_id", F.col("total_rows").alias("silver_rows"))
+    return pipeline.quality_log().join(sizes, "run_id").drop("run_id")
+
+
 # --- full refresh ------------------------------------------------------------------------
 
 LAYERS = ("raw", "bronze", "silver", "dim_student", "dim_course", "fact")

@@ -9,42 +9,34 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions.parsing import strict_mdy_date
+from strata.functions.text import literal, quoted
+from strata.operators.typing import replaced
 
 
 def drop_missing(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Keeps rows whose ``columns`` are all non-null; text such as ``n/a`` or
     spaces counts as present."""
-    cond = None
-    for c in columns:
-        part = F.col(c).isNotNull()
-        cond = part if cond is None else cond & part
-    return df.where(cond) if cond is not None else df
+    return df.where(" AND ".join(f"{quoted(c)} IS NOT NULL" for c in columns)) if columns else df
 
 
 def fill_defaults(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
     """Replaces nulls, and NaN in floating columns, with per-column defaults.
     Columns not named keep their nulls."""
-    kinds = {f.name: f.dataType for f in df.schema.fields}
-    out = []
-    for name in df.columns:
-        c = F.col(name)
-        if name in defaults:
-            value = F.lit(defaults[name]).cast(kinds[name])
-            if isinstance(kinds[name], (T.DoubleType, T.FloatType)):
-                c = F.when(c.isNull() | F.isnan(c), value).otherwise(c)
-            else:
-                c = F.coalesce(c, value)
-            out.append(c.alias(name))
-        else:
-            out.append(c)
-    return df.select(*out)
+    rules = {}
+    for field in df.schema.fields:
+        if field.name in defaults:
+            value = quoted(field.name)
+            if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
+                value = f"nanvl({value}, NULL)"
+            kind = field.dataType.simpleString()
+            rules[field.name] = f"coalesce({value}, CAST({literal(defaults[field.name])} AS {kind}))"
+    return replaced(df, rules)
 
 
 def parse_dates(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Parses the named text columns as month/day/year dates in place;
     anything else becomes null."""
-    targets = set(columns)
-    return df.select(*[strict_mdy_date(F.col(c)).alias(c) if c in targets else F.col(c) for c in df.columns])
+    return replaced(df, {c: strict_mdy_date(c) for c in columns})
 
 
 def date_order_ok(start: Column, end: Column) -> Column:
@@ -72,7 +64,7 @@ class NullConstraintError(ValueError):
 def null_count_exprs(columns: Sequence[str]) -> list[Column]:
     """Aggregates counting nulls per column, for use with ``DataFrame.observe``
     so a write can check its own output without a second pass."""
-    return [F.count_if(F.col(c).isNull()).alias(f"nulls:{c}") for c in columns]
+    return [F.expr(f"count_if({quoted(c)} IS NULL) AS `nulls:{c}`") for c in columns]
 
 
 def check_null_counts(metrics: Mapping[str, int], table: str) -> None:

@@ -2,12 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.parsing import strict_double, strict_int
+from strata.functions.text import quoted
+
+
+def in_order(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The named columns, in this order."""
+    return df if df.columns == list(columns) else df.selectExpr(*map(quoted, columns))
+
+
+def replaced(df: DataFrame, rules: Mapping[str, str]) -> DataFrame:
+    """The same columns in the same order, those named in ``rules`` replaced by
+    the result of an SQL expression."""
+    return df.selectExpr(*[f"{rules[c]} AS {quoted(c)}" if c in rules else quoted(c) for c in df.columns])
 
 
 def type_fields(df: DataFrame, integer_columns: Sequence[str], decimal_columns: Sequence[str]) -> DataFrame:
@@ -16,18 +28,8 @@ def type_fields(df: DataFrame, integer_columns: Sequence[str], decimal_columns:
     and column order is kept. Bad numbers become null."""
     ints, decs = set(integer_columns), set(decimal_columns)
     text = {f.name for f in df.schema.fields if f.dataType.simpleString() == "string"}
-    out = []
-    for name in df.columns:
-        c = F.col(name)
-        if name not in text:
-            out.append(c)
-        elif name in ints:
-            out.append(strict_int(c).alias(name))
-        elif name in decs:
-            out.append(strict_double(c).alias(name))
-        else:
-            out.append(c)
-    return df.select(*out)
+    rules = {name: strict_int(name) for name in ints & text} | {name: strict_double(name) for name in decs & text}
+    return replaced(df, rules)
 
 
 # Codes for the narrowest type a single value fits: whole numbers by width,

@@ -1,9 +1,9 @@
 """Set-based backfill: the tables, merge counts and measures that a sequence
 of daily runs produces, computed in one pass instead of one run at a time.
 
-Replaying a calendar of N runs with ``DailyRun`` rewrites every table N
-times. The replay has a closed form, because a run's input is a pure
-function of its date (the files modified that UTC day):
+Replaying a calendar of N runs with ``DailyRun`` takes N times a run's jobs.
+The replay has a closed form, because a run's input is a pure function of its
+date (the files modified that UTC day):
 
 * Every run of date D upserts the same Bronze batch ``batch(D)`` and the
   same Silver rows ``valid(D)`` (the batch rows that pass validation), and
@@ -33,9 +33,17 @@ from pyspark.sql import functions as F
 
 from strata import enrolments as E
 from strata.operators.dedupe import keep_survivor
+from strata.operators.history import attribute_versions
 from strata.plans import batch
 from strata.operators.cleaning import check_null_counts, null_count_exprs
-from strata.plans.incremental import REQUIRED_FACT_COLUMNS, RUN_LOG, RUN_LOG_SCHEMA, DailyRun
+from strata.plans.incremental import (
+    LANDING_LOG,
+    LANDING_LOG_SCHEMA,
+    REQUIRED_FACT_COLUMNS,
+    RUN_LOG,
+    RUN_LOG_SCHEMA,
+    DailyRun,
+)
 from strata.sources import landing as L
 from strata.sources.drop_folder import accepted_files, attach_files, window_date
 from strata.sources.store import materialized
@@ -77,13 +85,20 @@ class Backfill:
     def batches(self) -> DataFrame:
         """The Bronze batch of every run date: one survivor per key and date,
         stamped with the date."""
-        if self._batches is not None:
-            return self._batches
-        dated = batch.accepted_lines(self.files, self.lines).withColumn(_DAY, window_date(F.col("modified_at")))
-        dated = dated.join(self.span.select(F.col("run_date").alias(_DAY)), _DAY, "left_semi")
-        survivors = keep_survivor(dated, (_DAY, *E.KEY), batch.line_order())
-        typed = batch.type_extract(survivors.select(*E.RAW_COLUMNS, _DAY))
-        return typed.select(*E.RAW_COLUMNS, F.col(_DAY).alias(E.PROCESSING_DATE))
+        return self._batched(self.landing()) if self._batches is None else self._batches
+
+    @staticmethod
+    def _batched(landed: DataFrame) -> DataFrame:
+        survivors = keep_survivor(landed, (L.PARTITION, *E.KEY), batch.line_order())
+        return batch.type_extract(batch.stamp(survivors, F.col(L.PARTITION), E.RAW_COLUMNS))
+
+    def landing_log(self) -> DataFrame:
+        """The lines that every run lands per file."""
+        dated = accepted_files(self.files, E.RAW_COLUMNS).withColumn(_DAY, window_date(F.col("modified_at")))
+        counts = self.lines.groupBy("file_id").agg(F.count(F.lit(1)).alias("lines"))
+        landed = dated.join(self.runs, dated[_DAY] == self.runs["run_date"]).join(counts, "file_id")
+        return landed.withColumn("modified_at", F.col("modified_at").cast("timestamp")).select(
+            *LANDING_LOG_SCHEMA.names)
 
     def valid(self) -> DataFrame:
         """Silver rows of every run date (the batch rows passing validation)."""
@@ -114,6 +129,12 @@ class Backfill:
         order = batch.course_order()[1:]
         return self._latest(self.valid(), E.COURSE_KEY, order).select(*E.DIM_COURSE_COLUMNS)
 
+    def student_history(self) -> DataFrame:
+        """Versions of every student's attributes, each date's row chosen as
+        for the student dimension."""
+        daily = keep_survivor(self.valid(), (E.PROCESSING_DATE, *E.STUDENT_KEY), batch.student_order())
+        return attribute_versions(daily, E.STUDENT_KEY, E.DIM_STUDENT_COLUMNS[1:], E.PROCESSING_DATE)
+
     # --- merge counts -------------------------------------------------------------------
     def _counts(self, rows: DataFrame, keys: Sequence[str], table: str) -> DataFrame:
         """Per run: source rows, inserted (keys first written by the run),
@@ -213,34 +234,38 @@ class Backfill:
         )
 
     # --- continuing with daily runs -------------------------------------------------------
-    def materialize(self, pipeline: DailyRun) -> None:
-        """Writes the state after these runs into ``pipeline``'s locations
-        (Landing, one committed version of every table, the run log), so that
-        daily runs continue from it exactly as if each run had been applied
-        one by one."""
+    def materialize(self, pipeline: DailyRun, until: str = E.FACT) -> None:
+        """Writes the state after these runs into ``pipeline``'s locations:
+        Landing, the tables up to ``until`` and the logs, so that daily runs
+        continue from it exactly as if each run had been applied one by one.
+        Batches are read from the Landing written, and the fact is written when
+        both dimensions stand."""
+        L.write_landing(self.landing().hint("rebalance", L.PARTITION), pipeline.locations.landing, E.RAW_COLUMNS)
         if self._batches is None:
-            return self.with_written_batches().materialize(pipeline)
+            self._batches = materialized(self._batched(L.read_landing(
+                pipeline.spark, pipeline.locations.landing, E.RAW_COLUMNS)))
         store = pipeline.store
-        tables = [
-            (E.BRONZE, self.bronze(), (), (E.PROCESSING_DATE,)),
-            (E.SILVER, self.silver(), E.REQUIRED_SILVER_COLUMNS, (E.PROCESSING_DATE,)),
-            (E.DIM_STUDENT, self.dim_student(), (), ()),
-            (E.DIM_COURSE, self.dim_course(), (), ()),
-        ]
-        fact = (E.FACT, self.fact(), REQUIRED_FACT_COLUMNS, (E.PROCESSING_DATE,))
-
-        def publish(name, df, required, sort_by):
-            store.publish(name, df, checks=null_count_exprs(required), validate=lambda m: check_null_counts(m, name),
+        tables = {
+            E.BRONZE: (self.bronze, (), (E.PROCESSING_DATE,)),
+            E.SILVER: (self.silver, E.REQUIRED_SILVER_COLUMNS, (E.PROCESSING_DATE,)),
+            E.DIM_STUDENT: (self.dim_student, (), ()),
+            E.DIM_COURSE: (self.dim_course, (), ()),
+            E.FACT: (self.fact, REQUIRED_FACT_COLUMNS, (E.PROCESSING_DATE,)),
+        }
+        wanted = list(tables)[:list(tables).index(until) + 1]
+
+        def publish(name):
+            rows, required, sort_by = tables[name]
+            store.publish(name, rows(), checks=null_count_exprs(required), validate=lambda m: check_null_counts(m, name),
                           sort_by=sort_by, info={"backfill": True})
 
-        # The outputs depend only on the written batches, so they are written
-        # as concurrent Spark jobs; the fact follows once its dimensions stand.
+        # These depend only on the written batches, so they run as concurrent jobs.
         with ThreadPoolExecutor(max_workers=4) as pool:
-            pending = [pool.submit(L.write_landing, self.landing(), pipeline.locations.landing, E.RAW_COLUMNS)]
-            pending.extend(pool.submit(publish, *table) for table in tables)
-            pending.append(pool.submit(
-                store.log_runs, RUN_LOG, self.merge_log().withColumn("version", F.lit(None).cast("bigint"))
-            ))
+            pending = [pool.submit(publish, name) for name in wanted if name != E.FACT]
+            pending.append(pool.submit(store.log_runs, LANDING_LOG, self.landing_log()))
+            log = self.merge_log().where(F.col("table_name").isin(wanted))
+            pending.append(pool.submit(store.note_runs, RUN_LOG, log.withColumn("version", F.lit(None).cast("bigint"))))
             for job in pending:
                 job.result()
-        publish(*fact)
+        if E.FACT in wanted:
+            publish(E.FACT)

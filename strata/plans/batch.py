@@ -9,6 +9,7 @@ the table store.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from strata import enrolments as E
 from strata.functions.metrics import day_difference, threshold_label, weighted_sum
 from strata.functions.parsing import strict_mdy_date
+from strata.functions.text import quoted
 from strata.operators.cleaning import (
     date_order_filter,
     date_order_ok,
@@ -25,7 +27,7 @@ from strata.operators.cleaning import (
 )
 from strata.operators.dedupe import dedupe_exact, keep_survivor
 from strata.operators.star import dimension
-from strata.operators.typing import type_fields
+from strata.operators.typing import in_order, replaced, type_fields
 from strata.sources.drop_folder import accepted_files, attach_files
 
 # Survivor order of a batch: latest modification, then greatest path, then
@@ -76,11 +78,10 @@ def date_value(value: dt.date | str | Column) -> Column:
     return value.cast("date") if isinstance(value, Column) else F.lit(str(value)).cast("date")
 
 
-def stamp(df: DataFrame, run_date: dt.date | str | Column) -> DataFrame:
-    """Sets ``Processing_Date`` to the run date, replacing any incoming
-    stamp of either spelling."""
-    kept = [c for c in df.columns if c.lower() != E.PROCESSING_DATE.lower()]
-    return df.select(*kept, date_value(run_date).alias(E.PROCESSING_DATE))
+def stamp(df: DataFrame, run_date: dt.date | str | Column, columns: Sequence[str]) -> DataFrame:
+    """The named columns with ``Processing_Date``, set to the run date."""
+    text = [F.expr(quoted(c)) for c in columns]
+    return df.select(*text, date_value(run_date).alias(E.PROCESSING_DATE))
 
 
 def bronze_batch(lines: DataFrame, run_date: dt.date | str | Column) -> DataFrame:
@@ -91,9 +92,9 @@ def bronze_batch(lines: DataFrame, run_date: dt.date | str | Column) -> DataFram
     The survivor depends only on the key and the line's origin, so it is
     chosen on the text lines and only survivors are typed: the typing runs
     after the shuffle, spread over its partitions, and on fewer rows.
-    ``lines`` may be text or already typed."""
+    ``lines`` may be text or already typed; ``run_date`` may be one of its columns."""
     survivors = keep_survivor(lines, E.KEY, line_order())
-    return stamp(type_extract(survivors.select(*E.RAW_COLUMNS)), run_date)
+    return type_extract(stamp(survivors, run_date, E.RAW_COLUMNS))
 
 
 def clean_batch(bronze: DataFrame, exact_dedupe: bool = True) -> DataFrame:
@@ -108,15 +109,15 @@ def clean_batch(bronze: DataFrame, exact_dedupe: bool = True) -> DataFrame:
 def business_metrics(df: DataFrame) -> DataFrame:
     """Replaces the three derived columns in place: days to completion, the
     weighted performance score and the completion category."""
-    days = day_difference(F.col(E.ENROLLMENT_DATE), F.col(E.COMPLETION_DATE)).cast("int")
+    days = day_difference(E.ENROLLMENT_DATE, E.COMPLETION_DATE)
     derived = {
         E.DAYS_COLUMN: days,
-        E.SCORE_COLUMN: weighted_sum([(F.col(c), w) for c, w in E.SCORE_WEIGHTS]),
+        E.SCORE_COLUMN: weighted_sum(E.SCORE_WEIGHTS),
         E.CATEGORY_COLUMN: threshold_label(
             days, E.ON_TIME_MAX_DAYS, E.IN_PROGRESS_LABEL, E.ON_TIME_LABEL, E.DELAYED_LABEL
         ),
     }
-    return df.select(*[derived[c].alias(c) if c in derived else F.col(c) for c in df.columns])
+    return replaced(df, derived)
 
 
 def validated(bronze: DataFrame, exact_dedupe: bool = True) -> DataFrame:
@@ -129,22 +130,26 @@ def validated(bronze: DataFrame, exact_dedupe: bool = True) -> DataFrame:
 def silver_batch(bronze: DataFrame, exact_dedupe: bool = True) -> DataFrame:
     """Bronze rows validated, defaulted, date-typed and enriched: Silver's 35
     columns in raw order. Text is never trimmed or case-folded."""
-    return business_metrics(validated(bronze, exact_dedupe)).select(*E.silver_schema().fieldNames())
+    return in_order(business_metrics(validated(bronze, exact_dedupe)), E.silver_schema().fieldNames())
 
 
 def rejection_reasons(bronze: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Bronze rows Silver validation drops, with ``reason``: missing_field
-    when a critical field is null, else bad_date_order; ``keep`` names extra
-    columns to carry along."""
-    missing = None
-    for c in E.CRITICAL_COLUMNS:
-        part = F.col(c).isNull()
-        missing = part if missing is None else missing | part
-    order_ok = date_order_ok(strict_mdy_date(F.col(E.ENROLLMENT_DATE)), strict_mdy_date(F.col(E.COMPLETION_DATE)))
+    """Bronze rows Silver validation drops, with the reason; ``keep`` names
+    extra columns to carry along."""
+    return with_reasons(bronze, keep).where(F.col("reason").isNotNull())
+
+
+def with_reasons(bronze: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every Bronze row's key and dates with ``reason``: missing_field when a
+    critical field is null, else bad_date_order, or null where Silver keeps the
+    row."""
+    missing = F.expr(" OR ".join(f"{c} IS NULL" for c in E.CRITICAL_COLUMNS))
+    start, end = F.expr(strict_mdy_date(E.ENROLLMENT_DATE)), F.expr(strict_mdy_date(E.COMPLETION_DATE))
+    order_ok = date_order_ok(start, end)
     reason = F.when(missing, F.lit("missing_field")).when(~order_ok, F.lit("bad_date_order"))
     return bronze.select(
         *keep, "Student_ID", "Course_ID", E.ENROLLMENT_DATE, E.COMPLETION_DATE, reason.alias("reason")
-    ).where(F.col("reason").isNotNull())
+    )
 
 
 def dim_student(silver: DataFrame) -> DataFrame:
@@ -156,4 +161,4 @@ def dim_course(silver: DataFrame) -> DataFrame:
 
 
 def fact_performance(silver: DataFrame) -> DataFrame:
-    return silver.select(*E.FACT_COLUMNS)
+    return in_order(silver, E.FACT_COLUMNS)

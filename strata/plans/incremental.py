@@ -1,45 +1,44 @@
 """The incremental daily run: one run date through Landing, Bronze, Silver
-and Gold, each layer upserted and committed before the next reads it.
+and Gold, each layer written before the next reads it.
 
 ``DailyRun.run(run_date, run_id)`` is the single entry point of a day. It
-takes storage locations and the run date, and is safe to repeat: Landing
-replaces its date, every upsert replaces matched rows wholly, and each
-layer reads only the committed state of the layer before it, so rerunning a
-date (or resuming after a failure between layers) reaches the same tables.
-Logs and quarantined rows are kept by run, so repeating a run replaces them.
-A date without files commits nothing and logs zero counts.
+takes storage locations and the run date. A day writes its own rows only: each
+table keeps them in a folder of that date, and readers take every key's latest
+row (see ``strata.sources.store``). So a small day is cheap however large the
+tables are, and a date without files writes nothing to them.
+
+A run is safe to repeat: Landing and the tables replace what the same date
+wrote before, so rerunning a date, or starting again after a failure between
+layers, reaches the same tables. Logs and quarantined rows are kept by run, so
+repeating a run replaces them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
-from concurrent.futures import Future, ThreadPoolExecutor
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata import enrolments as E
 from strata.operators.cleaning import check_null_counts, null_count_exprs
-from strata.operators.upsert import (
-    COPIES,
-    SOURCE_FLAG,
-    MergeCounts,
-    check_source_unique,
-    merge_checks,
-    merge_counts,
-    merged_with_checks,
-)
+from strata.operators.dedupe import RepeatedKeyError, key_profile
+from strata.operators.upsert import MergeCounts
 from strata.plans import batch
+from strata.plans.gate import QUALITY_SCHEMA, QualityGate
 from strata.sources import landing as L
-from strata.sources.drop_folder import accepted_files, attach_files, files_in_window
-from strata.sources.store import TableStore
+from strata.sources.drop_folder import files_in_window, read_csv_folder, with_header_check
+from strata.sources.store import Commit, TableStore
 
 RUN_LOG = "run_log"
 LANDING_LOG = "landing_log"
+REJECTED_FILES = "rejected_files"
+QUALITY_LOG = "quality_log"
 
 RUN_LOG_SCHEMA = T.StructType([
     T.StructField("run_id", T.LongType()),
@@ -56,11 +55,22 @@ RUN_LOG_SCHEMA = T.StructType([
 LANDING_LOG_SCHEMA = T.StructType([
     T.StructField("run_id", T.LongType()),
     T.StructField("run_date", T.DateType()),
+    T.StructField("file_id", T.LongType()),
     T.StructField("file_path", T.StringType()),
     T.StructField("modified_at", T.TimestampType()),
     T.StructField("lines", T.LongType()),
 ])
 
+REJECTED_FILES_SCHEMA = T.StructType([
+    T.StructField("run_id", T.LongType()),
+    T.StructField("run_date", T.DateType()),
+    T.StructField("file_id", T.LongType()),
+    T.StructField("file_path", T.StringType()),
+    T.StructField("modified_at", T.TimestampType()),
+    T.StructField("header", T.StringType()),
+    T.StructField("reason", T.StringType()),
+])
+
 # Fact columns that must never be null when the fact is published.
 REQUIRED_FACT_COLUMNS = tuple(c for c in E.FACT_COLUMNS if c in E.REQUIRED_SILVER_COLUMNS)
 
@@ -84,43 +94,72 @@ class DailyRun:
     """Runs dates of the enrolment pipeline against one set of locations.
 
     ``files`` and ``lines`` are the drop folder's manifest and data lines
-    (see ``strata.sources.drop_folder``).
+    (see ``strata.sources.drop_folder``). A ``gate`` measures what was landed
+    and may stop a run before Bronze; its findings are logged by run. Runs write
+    the tables up to ``until``.
     """
 
-    def __init__(self, spark: SparkSession, files: DataFrame, lines: DataFrame, locations: Locations):
+    def __init__(self, spark: SparkSession, files: DataFrame, lines: DataFrame, locations: Locations,
+                 gate: QualityGate | None = None, until: str = E.FACT):
         self.spark = spark
         self.files = files
         self.lines = lines
         self.locations = locations
+        self.gate = gate
+        self.layers = [self.bronze, self.silver, self.gold][:1 + (until != E.BRONZE) + (until not in (E.BRONZE, E.SILVER))]
         self.store = TableStore(spark, locations.tables)
 
+    @classmethod
+    def of_folder(cls, spark: SparkSession, folder: str, day: dt.date | str, locations: Locations, **options) -> DailyRun:
+        """The run of one date over a folder of CSV files, which reads no files
+        but those modified on that UTC day."""
+        return cls(spark, *read_csv_folder(spark, folder, E.RAW_COLUMNS, day), locations, **options)
+
     # --- one run ---------------------------------------------------------------------------
     def run(self, run_date: dt.date | str, run_id: int) -> list[dict]:
         """Lands, then upserts Bronze, Silver, dim_student, dim_course and the
         fact for ``run_date``; returns and logs one count row per table.
 
-        Each layer is committed before the next one reads it. Steps that do
-        not depend on each other (the per-file landing log and Bronze; the
-        quarantine and Silver; the two dimensions) are submitted as
-        concurrent Spark jobs."""
+        Each layer is stored before the next one reads it. What no layer waits
+        for (logs, quarantined rows, merge counts) runs as Spark jobs beside
+        them and is complete when the run ends."""
         day = dt.date.fromisoformat(str(run_date))
-        with ThreadPoolExecutor(max_workers=2) as pool:
-            landing_log = self.land(day, run_id, pool)
-            if not L.path_exists(self.spark, L.partition_path(self.locations.landing, day)):
-                # Nothing landed for this date (no files, or none accepted):
-                # every table stays as it is.
-                _wait(landing_log)
-                log = [self._entry(run_id, day, name, MergeCounts(0, 0, 0, c.rows), c.version)
-                       for name, c in self.current_tables()]
-                self.store.log_run(RUN_LOG, run_id, self.spark.createDataFrame(log, RUN_LOG_SCHEMA))
-                return log
-            log = [self._entry(run_id, day, E.BRONZE, *self.bronze(day))]
-            _wait(landing_log)
-            log.append(self._entry(run_id, day, E.SILVER, *self.silver(day, run_id, pool)))
-            log.extend(self._entry(run_id, day, name, *counts) for name, counts in self.gold(day, pool))
-        self.store.log_run(RUN_LOG, run_id, self.spark.createDataFrame(log, RUN_LOG_SCHEMA))
+        before = self.current_tables()
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            beside: list = []
+            landed = self.land(day, run_id, pool, beside)
+            commits: dict[str, Commit] = {}
+            if self.passes(day, run_id, landed):
+                for layer in self.layers:
+                    for commit in layer(day, run_id, pool, beside):
+                        commits[commit.table] = commit
+                        beside.append(pool.submit(self._count, before[commit.table], commit))
+            counted = {name: counts for name, counts in filter(None, [job.result() for job in beside])}
+        log = []
+        for name, old in before.items():
+            counts = counted.get(name) or MergeCounts(0, 0, 0, self.store.rows(old))
+            log.append(self._entry(run_id, day, name, counts, commits.get(name, old).version))
+        self.store.note_run(RUN_LOG, run_id, log)
         return log
 
+    def passes(self, day: dt.date, run_id: int, lines: int) -> bool:
+        """Whether a date's landed lines may go on to Bronze."""
+        if self.gate is not None:
+            found = self.gate.measure(self.landed(day), day, lines)
+            self.store.note_run(QUALITY_LOG, run_id, [found])
+            return lines > 0 and found["passed"]
+        return lines > 0
+
+    def has_run(self, run_id: int) -> bool:
+        """Whether a run came to its end."""
+        return L.path_exists(self.spark, f"{self.locations.tables}/{RUN_LOG}/run_id={int(run_id)}")
+
+    def _count(self, before: Commit, commit: Commit) -> tuple[str, MergeCounts]:
+        brought, known = self.store.count_merge(commit.table, before, commit)
+        rows = self.store.rows(before) + brought - known
+        self.store.note_rows(commit, rows)
+        return commit.table, MergeCounts(brought - known, known, 0, rows)
+
     @staticmethod
     def _entry(run_id: int, day: dt.date, table: str, counts: MergeCounts, version: int) -> dict:
         return {
@@ -131,100 +170,118 @@ class DailyRun:
         }
 
     # --- layers ----------------------------------------------------------------------------
-    def land(self, day: dt.date, run_id: int, pool: ThreadPoolExecutor | None = None) -> Future | None:
+    def land(self, day: dt.date, run_id: int, pool: ThreadPoolExecutor | None = None,
+             beside: list | None = None) -> int:
         """Replaces Landing's partition for ``day`` with every line of the
-        files modified that UTC day whose header matches the contract, and
-        logs the lines landed per file (read back from what was written).
+        files modified that UTC day whose header matches the contract; returns
+        the number of lines. Logs the lines landed per file, and notes files
+        with another header, which land nothing, in the quarantine of files.
         Header-only files add nothing."""
-        chosen = accepted_files(files_in_window(self.files, day), E.RAW_COLUMNS)
-        rows = attach_files(chosen, self.lines).select(*L.ORIGIN, *E.RAW_COLUMNS)
-        L.write_landing_date(rows, self.locations.landing, E.RAW_COLUMNS, day)
-        landed = L.read_landing_date(self.spark, self.locations.landing, E.RAW_COLUMNS, day)
-        per_file = landed.groupBy("file_path", "modified_at").agg(F.count(F.lit(1)).cast("bigint").alias("lines"))
-        log = per_file.select(
-            F.lit(day).alias("run_date"), "file_path", "modified_at", "lines",
+        chosen = with_header_check(files_in_window(self.files, day), E.RAW_COLUMNS)
+        ok = chosen.where("header_ok")
+        found = chosen.agg(
+            F.count(F.lit(1)), F.min(F.when(F.col("header_ok"), F.col("file_id"))),
+            F.max(F.when(F.col("header_ok"), F.col("file_id"))), F.count_if("header_ok"),
+        ).first()
+        versions, first, last, accepted = found
+        if versions > accepted:
+            rejected = chosen.where(~F.col("header_ok")).select(
+                F.lit(day).alias("run_date"), "file_id", "file_path", F.col("modified_at").cast("timestamp"), "header",
+                F.when(F.col("header").isNull(), F.lit("no_header")).otherwise(F.lit("header_differs")).alias("reason"),
+            )
+            _beside(pool, beside, self.store.log_run, REJECTED_FILES, run_id, rejected)
+        folder = L.partition_path(self.locations.landing, day)
+        if not accepted and not L.path_exists(self.spark, folder):
+            return 0
+        # The range lets the scan skip lines of other days' files.
+        lines = self.lines.where(F.col("file_id").between(F.lit(first), F.lit(last)))
+        rows = lines.join(ok.select("file_id", "file_path", "modified_at"), "file_id")
+        counted = Observation()
+        landing = rows.observe(counted, F.count(F.lit(1)).alias("lines"))
+        L.write_landing_date(landing, self.locations.landing, E.RAW_COLUMNS, day)
+        per_file = rows.groupBy("file_id", "file_path", "modified_at").agg(F.count(F.lit(1)).alias("lines")).select(
+            F.lit(day).alias("run_date"), "file_id", "file_path", F.col("modified_at").cast("timestamp"), "lines",
         )
-        return _submit(pool, self.store.log_run, LANDING_LOG, run_id, log)
-
-    def bronze(self, day: dt.date) -> tuple[MergeCounts, int]:
-        landed = L.read_landing_date(self.spark, self.locations.landing, E.RAW_COLUMNS, day)
-        source = batch.bronze_batch(landed, day)
-        return self.upsert(E.BRONZE, E.bronze_schema(), source, E.KEY, null_safe=True,
-                           sort_by=(E.PROCESSING_DATE,))
-
-    def silver(self, day: dt.date, run_id: int, pool: ThreadPoolExecutor | None = None) -> tuple[MergeCounts, int]:
-        """Upserts the day's valid Bronze rows into Silver and appends the
+        _beside(pool, beside, self.store.log_run, LANDING_LOG, run_id, per_file)
+        return int(counted.get["lines"])
+
+    def landed(self, day: dt.date) -> DataFrame:
+        """The lines landed for a date."""
+        return L.read_landing_date(self.spark, self.locations.landing, E.RAW_COLUMNS, day)
+
+    def bronze(self, day: dt.date, run_id: int = 0, pool: ThreadPoolExecutor | None = None,
+               beside: list | None = None) -> list[Commit]:
+        """Upserts one typed row per enrolment key of the date's landed lines."""
+        source = batch.bronze_batch(self.landed(day), F.col(L.PARTITION))
+        return [self.upsert(E.BRONZE, E.bronze_schema(), source, E.KEY, day=day, unique=True)]
+
+    def silver(self, day: dt.date, run_id: int, pool: ThreadPoolExecutor | None = None,
+               beside: list | None = None) -> list[Commit]:
+        """Upserts the day's valid Bronze rows into Silver and writes the
         rows validation drops, with their reason, to the quarantine table."""
-        changed = self.changed(E.BRONZE, day)
+        changed = self.written(E.BRONZE)
         rejected = batch.rejection_reasons(changed).select(F.lit(day).alias("run_date"), "*")
-        quarantine = _submit(pool, self.store.log_run, E.REJECTED, run_id, rejected)
-        # Bronze holds each key once, so exact repeats cannot occur here.
+        _beside(pool, beside, self.store.log_run, E.REJECTED, run_id, rejected)
+        # Bronze's rows of a run hold each key once, so Silver's do too.
         source = batch.silver_batch(changed, exact_dedupe=False)
-        counts = self.upsert(E.SILVER, E.silver_schema(), source, E.KEY, null_safe=False,
-                             required=E.REQUIRED_SILVER_COLUMNS, sort_by=(E.PROCESSING_DATE,))
-        _wait(quarantine)
-        return counts
-
-    def gold(self, day: dt.date, pool: ThreadPoolExecutor | None = None) -> list[tuple[str, tuple[MergeCounts, int]]]:
-        """Both dimensions (concurrently), then the fact, all from the Silver
-        rows written on ``day``; the fact is written only after both
-        dimensions are committed."""
-        changed = self.changed(E.SILVER, day)
-        students = _submit(pool, self.upsert, E.DIM_STUDENT, E.dim_student_schema(), batch.dim_student(changed),
-                           E.STUDENT_KEY)
-        courses = self.upsert(E.DIM_COURSE, E.dim_course_schema(), batch.dim_course(changed), E.COURSE_KEY)
-        students = _wait(students)
+        return [self.upsert(E.SILVER, E.silver_schema(), source, E.KEY, required=E.REQUIRED_SILVER_COLUMNS, day=day,
+                            unique=True)]
+
+    def gold(self, day: dt.date, run_id: int = 0, pool: ThreadPoolExecutor | None = None,
+             beside: list | None = None) -> list[Commit]:
+        """Both dimensions, then the fact, all from the Silver rows that the
+        run wrote; the fact is written only after both dimensions stand."""
+        changed = self.written(E.SILVER)
+        dimensions = [
+            (E.DIM_STUDENT, E.dim_student_schema(), batch.dim_student(changed), E.STUDENT_KEY),
+            (E.DIM_COURSE, E.dim_course_schema(), batch.dim_course(changed), E.COURSE_KEY),
+        ]
+        with ThreadPoolExecutor(max_workers=2) as both:
+            done = list(both.map(lambda table: self.upsert(*table, day=day, unique=True), dimensions))
         fact = self.upsert(E.FACT, E.fact_schema(), batch.fact_performance(changed), E.KEY,
-                           required=REQUIRED_FACT_COLUMNS, sort_by=(E.PROCESSING_DATE,))
-        return [(E.DIM_STUDENT, students), (E.DIM_COURSE, courses), (E.FACT, fact)]
-
-    def current_tables(self):
-        schemas = {
-            E.BRONZE: E.bronze_schema(), E.SILVER: E.silver_schema(), E.DIM_STUDENT: E.dim_student_schema(),
-            E.DIM_COURSE: E.dim_course_schema(), E.FACT: E.fact_schema(),
-        }
-        return [(name, self.store.ensure(name, schema)) for name, schema in schemas.items()]
-
-    def changed(self, table: str, day: dt.date) -> DataFrame:
-        """Rows of ``table`` last written on ``day``; the date filter is pushed
-        to the Parquet scan."""
-        return self.store.read(table).where(F.col(E.PROCESSING_DATE) == F.lit(day))
-
-    def upsert(self, table: str, schema: T.StructType, source: DataFrame, keys: Sequence[str], null_safe: bool = False,
-               required: Sequence[str] = (), sort_by: Sequence[str] = ()) -> tuple[MergeCounts, int]:
-        """Upserts ``source`` into ``table`` (created empty when missing) and
-        commits a new version; refuses a source that repeats a key, and a
-        result with nulls in ``required`` columns. Both checks are observed
-        while the new version is written, and a failing check leaves it
-        uncommitted, so no reader ever sees it."""
-        before = self.store.ensure(table, schema)
-        source = source.persist(StorageLevel.MEMORY_AND_DISK)
-        metrics: dict = {}
-
-        def validate(observed) -> None:
-            metrics.update(observed)
-            check_source_unique(observed, keys)
-            check_null_counts(observed, table)
-
-        try:
-            result = merged_with_checks(self.store.read(table), source, keys, null_safe)
-            commit = self.store.publish(
-                table, result, checks=[*merge_checks(), *null_count_exprs(required)], validate=validate,
-                sort_by=sort_by, helper_columns=(SOURCE_FLAG, COPIES),
-            )
-        finally:
-            source.unpersist()
-        return merge_counts(int(metrics["source_rows"]), before.rows, commit.rows), commit.version
+                           required=REQUIRED_FACT_COLUMNS, day=day, unique=True)
+        return [*done, fact]
+
+    def current_tables(self) -> dict[str, Commit]:
+        """The latest version of every table, created empty where missing."""
+        return {name: self.store.ensure(name, schema) for name, schema in E.table_schemas().items()}
+
+    def written(self, table: str) -> DataFrame:
+        """The rows that the latest run wrote to a table: one folder is read."""
+        return self.store.read_write(table, self.store.latest(table).version)
+
+    def upsert(self, table: str, schema: T.StructType, source: DataFrame, keys: Sequence[str],
+               required: Sequence[str] = (), day: dt.date | str | None = None, unique: bool = False) -> Commit:
+        """Upserts ``source`` into ``table`` (created empty when missing) as the
+        rows of ``day``. A source that repeats a key is refused before anything
+        is written; ``unique`` states that it was made with one row per key.
+        Nulls in ``required`` columns are counted during the write, and rows
+        with any never become part of the table."""
+        self.store.ensure(table, schema)
+        if not unique:
+            most = key_profile(source, keys)[1]
+            if most > 1:
+                raise RepeatedKeyError(f"{table}: the source repeats a key {most} times on {list(keys)}")
+        return self.store.add_day(table, source, keys, str(day), null_count_exprs(required),
+                                  lambda found: check_null_counts(found, table))
 
     # --- reading results -------------------------------------------------------------------
     def run_log(self) -> DataFrame:
         """Merge counts of every table for every run applied, one row each."""
-        return self.store.read_log(RUN_LOG, RUN_LOG_SCHEMA)
+        return self.store.read_notes(RUN_LOG, RUN_LOG_SCHEMA)
 
     def landing_log(self) -> DataFrame:
         """Lines landed per file for every run applied."""
         return self.store.read_log(LANDING_LOG, LANDING_LOG_SCHEMA)
 
+    def quality_log(self) -> DataFrame:
+        """What the gate measured for every run."""
+        return self.store.read_notes(QUALITY_LOG, QUALITY_SCHEMA)
+
+    def rejected_files(self) -> DataFrame:
+        """Files left out for their header, with run and reason."""
+        return self.store.read_log(REJECTED_FILES, REJECTED_FILES_SCHEMA)
+
     def quarantine(self) -> DataFrame:
         """Bronze rows Silver validation dropped, with run and reason."""
         schema = T.StructType([
@@ -241,24 +298,12 @@ class DailyRun:
         return L.read_landing(self.spark, self.locations.landing, E.RAW_COLUMNS)
 
 
-def _submit(pool: ThreadPoolExecutor | None, fn, *args):
-    """Runs ``fn`` on the pool (a concurrent Spark job) or, without a pool,
-    right away; ``_wait`` returns its result either way."""
+def _beside(pool: ThreadPoolExecutor | None, jobs: list | None, job: Callable, *args) -> None:
+    """Starts a job that the next layer doesn't need; without a pool it runs right away."""
     if pool is None:
-        return _Done(fn(*args))
-    return pool.submit(fn, *args)
-
-
-class _Done:
-    def __init__(self, value):
-        self._value = value
-
-    def result(self):
-        return self._value
-
-
-def _wait(pending):
-    return None if pending is None else pending.result()
+        job(*args)
+    else:
+        jobs.append(pool.submit(job, *args))
 
 
 def replay(pipeline: DailyRun, runs: Sequence[tuple[int, dt.date]]) -> None:

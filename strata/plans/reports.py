@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata import enrolments as E
@@ -225,21 +225,47 @@ SELECTION_COLUMNS = ("Status", "Final_Grade", "Language_Proficiency", "Gender",
 
 def cross_filter_report(gold: Gold, picks: DataFrame) -> DataFrame:
     """Headline measures under every saved selection; a selection with no
-    rows in scope gets counts of 0 and null averages."""
+    rows in scope gets counts of 0 and null averages.
+
+    Rows with the same values in the slicer columns are in scope of the same
+    selections, so selections are matched to the distinct combinations of values,
+    of which there are few. Sums then come from one row per combination. For the
+    distinct counts, every student and course gathers the selections that any of
+    its rows is in, and counts once in each. Fact rows are never multiplied by
+    selections."""
     rows = attach(
         attach(gold.fact, gold.dim_student, "Student_ID", ["Language_Proficiency", "Gender", "Preferred_Learning_Style"]),
         gold.dim_course, "Course_ID", ["Grade_Level"],
-    )
-    scoped = in_selection(rows, picks, list(E.KEY), SELECTION_COLUMNS,
-                          carry=(E.SCORE_COLUMN, E.DAYS_COLUMN, "Quiz_Average_Score"))
-    per_selection = evaluate(scoped, headline_measures(), by=["selection_id"])
+    # Nulls are left out of the text, so it tells every combination apart.
+    ).withColumn("combination", F.to_json(F.struct(*SELECTION_COLUMNS)))
+    totals = rows.groupBy("combination", *SELECTION_COLUMNS).agg(
+        F.sum(E.SCORE_COLUMN).alias("score"), F.count(E.SCORE_COLUMN).alias("scores"),
+        F.sum(E.DAYS_COLUMN).alias("days"), F.count(E.DAYS_COLUMN).alias("finished"),
+        F.sum("Quiz_Average_Score").alias("quiz"), F.count("Quiz_Average_Score").alias("quizzes"))
+    sums = ["score", "scores", "days", "finished", "quiz", "quizzes"]
+    matched = materialized(in_selection(totals, picks, ["combination"], SELECTION_COLUMNS, carry=sums))
+    averages = matched.groupBy("selection_id").agg(*[F.sum(c).alias(c) for c in sums])
+    scopes = matched.groupBy("combination").agg(F.collect_set("selection_id").alias("selections"))
+    scoped = rows.select("Student_ID", "Course_ID", "combination").join(scopes, "combination")
+
+    def members(key: str, name: str) -> DataFrame:
+        found = scoped.groupBy(key).agg(F.array_distinct(F.flatten(F.collect_set("selections"))).alias("selections"))
+        return found.select(F.explode("selections").alias("selection_id")).groupBy("selection_id").agg(
+            F.count(F.lit(1)).alias(name))
+
+    def mean(total: str, count: str) -> Column:
+        return F.when(F.col(count) > 0, F.col(total) / F.col(count)).cast("double")
+
     selections = picks.select("selection_id").distinct()
-    out = selections.join(per_selection, "selection_id", "left")
+    out = selections.join(averages, "selection_id", "left").join(
+        members("Student_ID", "total_students"), "selection_id", "left").join(
+        members("Course_ID", "total_courses"), "selection_id", "left")
     return out.select(
         "selection_id",
         F.coalesce("total_students", F.lit(0)).cast("bigint").alias("total_students"),
         F.coalesce("total_courses", F.lit(0)).cast("bigint").alias("total_courses"),
-        "average_score", "average_completion_days", "average_quiz_score",
+        mean("score", "scores").alias("average_score"), mean("days", "finished").alias("average_completion_days"),
+        mean("quiz", "quizzes").alias("average_quiz_score"),
     )
 
 

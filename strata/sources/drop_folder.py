@@ -17,13 +17,14 @@ both.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from strata.functions.parsing import header_matches
+from strata.functions.text import quoted
 
 MANIFEST_COLUMNS = ("file_id", "file_path", "modified_at", "header")
 
@@ -35,70 +36,73 @@ def read_extract_tables(spark: SparkSession, files_path: str, rows_path: str) ->
     return files, rows
 
 
-def read_csv_folder(spark: SparkSession, folder: str, names: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Derive a manifest and lines from the CSV files under ``folder``.
+def read_csv_folder(spark: SparkSession, folder: str, names: Sequence[str],
+                    day: dt.date | str | None = None) -> tuple[DataFrame, DataFrame]:
+    """The manifest and lines of the CSV files under ``folder``, or of those
+    modified on the UTC day ``day``.
 
-    Each file is read as text with its path and modification time from the
-    scan's ``_metadata``; the first line is the header and the others are
-    parsed by position with ``from_csv``. Large files stay split across
-    tasks: a line's number is the number of lines in the file's earlier
-    splits (a small per-split count and running sum) plus its position inside
-    its own split, so no file is ever gathered on one task. Quoted fields
-    holding line breaks are not supported by this reader.
+    Fields keep their text exactly: an empty field is null, a quoted empty one
+    is empty text, and quoted fields may hold commas, quotes and line breaks. A
+    file of any size stays split across tasks. A line break ends a record when
+    the quotes before it in the file are even in number, which follows from the
+    count of each earlier split and a running count within the line's own.
     """
-    text = (
-        spark.read.format("text")
-        .option("recursiveFileLookup", "true")
-        .load(folder)
-        .select(
-            F.col("value"),
-            F.col("_metadata.file_path").alias("file_path"),
-            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"),
-            F.col("_metadata.file_block_start").alias("_block"),
-            F.monotonically_increasing_id().alias("_pos"),
-        )
+    def within(reader: DataFrameReader) -> DataFrameReader:
+        reader = reader.option("recursiveFileLookup", "true")
+        if day is None:
+            return reader
+        # These bounds exclude their own instant; the exact window follows below.
+        start = dt.datetime.fromisoformat(str(day))
+        return reader.option("timeZone", "UTC").option(
+            "modifiedAfter", (start - dt.timedelta(seconds=1)).isoformat()).option(
+            "modifiedBefore", (start + dt.timedelta(days=1)).isoformat())
+
+    text = within(spark.read.format("text").option("lineSep", "\n")).load(folder).selectExpr(
+        "value", "_metadata.file_path AS file_path",
+        "CAST(_metadata.file_modification_time AS TIMESTAMP_NTZ) AS modified_at",
+        "_metadata.file_block_start AS block", "monotonically_increasing_id() AS pos",
+        "length(value) - length(replace(value, '\"', '')) AS quotes",
     )
-    # Lines of one split are contiguous in one task and in file order.
-    splits = text.groupBy("file_path", "modified_at", "_block").agg(
-        F.count(F.lit(1)).alias("_lines"), F.min("_pos").alias("_first")
-    )
-    earlier = Window.partitionBy("file_path", "modified_at").orderBy("_block").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = splits.select(
-        "file_path", "modified_at", "_block", "_first",
-        F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_offset"),
-    )
-    numbered = (
-        text.join(offsets, ["file_path", "modified_at", "_block"])
-        .withColumn("_n", F.col("_offset") + F.col("_pos") - F.col("_first") + 1)
-        .withColumn("file_id", F.xxhash64("file_path", "modified_at"))
-    )
-    manifest_lines = numbered.where(F.col("_n") == 1).select(
-        "file_id", "file_path", "modified_at", F.col("value").alias("header")
-    )
-    listing = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(folder)
-        .select(
-            F.col("path").alias("file_path"),
-            F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-        )
-        .withColumn("file_id", F.xxhash64("file_path", "modified_at"))
-    )
-    # Zero-byte files have no header line; they still belong in the manifest.
-    manifest = listing.join(manifest_lines.select("file_id", "header"), "file_id", "left").select(
-        *MANIFEST_COLUMNS
-    )
-    schema = T.StructType([T.StructField(n, T.StringType(), True) for n in names])
-    parsed = F.from_csv(F.col("value"), schema.simpleString(), {"mode": "PERMISSIVE"})
-    lines = numbered.where(F.col("_n") > 1).select(
-        "file_id",
-        (F.col("_n") - 1).cast("int").alias("line_no"),
-        parsed.alias("_f"),
-    ).select("file_id", "line_no", *[F.col("_f")[n].alias(n) for n in names])
-    return manifest, lines
+    if day is not None:
+        text = text.where(in_day_window(F.col("modified_at"), day))
+    text = text.withColumn("file_id", F.xxhash64("file_path", "modified_at"))
+    headers = text.where("block = 0").groupBy("file_id").agg(F.rtrim(F.min_by("value", "pos"), F.lit("\r")).alias("header"))
+    # Files without any text have no header, but are in the folder all the same.
+    listing = within(spark.read.format("binaryFile")).load(folder).selectExpr(
+        "path AS file_path", "CAST(modificationTime AS TIMESTAMP_NTZ) AS modified_at")
+    if day is not None:
+        listing = files_in_window(listing, day)
+    manifest = listing.withColumn("file_id", F.xxhash64("file_path", "modified_at")).join(headers, "file_id", "left").select(
+        *MANIFEST_COLUMNS)
+
+    # Within a split: whether a line has an odd number of quotes before it, and
+    # how many records begin up to it if the split itself begins outside or
+    # inside a quoted field.
+    local = text.selectExpr("*", """coalesce(sum(quotes) OVER (PARTITION BY file_id, block ORDER BY pos
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) % 2 AS odd""").selectExpr("*", """
+        sum(1 - odd) OVER (PARTITION BY file_id, block ORDER BY pos ROWS UNBOUNDED PRECEDING) AS outside""", """
+        sum(odd) OVER (PARTITION BY file_id, block ORDER BY pos ROWS UNBOUNDED PRECEDING) AS inside""")
+    splits = local.groupBy("file_id", "block").agg(
+        F.sum("quotes").alias("quotes"), F.max("outside").alias("outside"), F.max("inside").alias("inside"))
+    # One row per split from here on.
+    splits = splits.selectExpr("*", """coalesce(sum(quotes) OVER (PARTITION BY file_id ORDER BY block
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) % 2 AS began_inside""").selectExpr(
+        "file_id", "block", "began_inside", """coalesce(sum(if(began_inside = 1, inside, outside)) OVER (
+        PARTITION BY file_id ORDER BY block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS earlier""")
+    numbered = local.join(splits, ["file_id", "block"]).selectExpr(
+        "file_id", "block", "pos", "value", "odd != began_inside AS goes_on", "quotes % 2 = 1 AS turns",
+        "earlier + if(began_inside = 1, inside, outside) AS record")
+    # Only records with line breaks are put together from several lines.
+    whole = numbered.where("NOT goes_on AND NOT turns").select("file_id", "record", "value")
+    broken = numbered.where("goes_on OR turns").groupBy("file_id", "record").agg(F.expr(
+        "array_join(transform(array_sort(collect_list(struct(block, pos, value))), part -> part.value), '\\n')"
+    ).alias("value"))
+    options = {"escape": '"', "multiLine": "true", "maxCharsPerColumn": "-1", "nullValue": uuid.uuid4().hex}
+    schema = ", ".join(f"{quoted(n)} STRING" for n in names)
+    fields = F.from_csv(F.rtrim("value", F.lit("\r")), schema, options).alias("fields")
+    lines = whole.unionByName(broken).where("record > 1").select(
+        "file_id", (F.col("record") - 1).cast("int").alias("line_no"), fields)
+    return manifest, lines.selectExpr("file_id", "line_no", "fields.*")
 
 
 def in_day_window(modified_at: Column, day: dt.date | str) -> Column:

@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.functions.text import quoted
+
 PARTITION = "processing_date"
 ORIGIN = ("file_path", "modified_at", "line_no")
 MASK = "null_mask"
@@ -34,18 +36,15 @@ _CSV = {
 }
 
 
-def _mask(fields: Sequence[str]) -> Column:
-    return F.concat(*[F.when(F.col(f).isNull(), F.lit("1")).otherwise(F.lit("0")) for f in fields])
+def _mask(fields: Sequence[str]) -> str:
+    return "concat(" + ", ".join(f"if({quoted(f)} IS NULL, '1', '0')" for f in fields) + ")"
 
 
 def _as_text(df: DataFrame, fields: Sequence[str], *partitions: str) -> DataFrame:
-    return df.select(
-        *[F.col(p).cast("string") for p in partitions],
-        "file_path",
-        F.date_format(F.col("modified_at").cast("timestamp_ntz"), _TIME_FORMAT).alias("modified_at"),
-        F.col("line_no").cast("string").alias("line_no"),
-        *[F.col(f).cast("string") for f in fields],
-        _mask(fields).alias(MASK),
+    return df.selectExpr(
+        *[f"CAST({p} AS STRING) AS {p}" for p in partitions], "file_path",
+        f"date_format(CAST(modified_at AS TIMESTAMP_NTZ), '{_TIME_FORMAT}') AS modified_at",
+        "CAST(line_no AS STRING) AS line_no", *map(quoted, fields), f"{_mask(fields)} AS {MASK}",
     )
 
 
@@ -85,18 +84,12 @@ def read_landing(spark: SparkSession, root: str, fields: Sequence[str], extra_pa
 
 def _restore(raw: DataFrame, fields: Sequence[str], extra_partitions: Sequence[str]) -> DataFrame:
     restored = [
-        F.when(F.substring(F.col(MASK), i + 1, 1) == "1", F.lit(None).cast("string"))
-        .otherwise(F.coalesce(F.col(f), F.lit("")))
-        .alias(f)
-        for i, f in enumerate(fields)
+        f"if(substring({MASK}, {i}, 1) = '1', NULL, coalesce({quoted(f)}, '')) AS {quoted(f)}"
+        for i, f in enumerate(fields, 1)
     ]
-    return raw.select(
-        F.col(PARTITION),
-        "file_path",
-        F.to_timestamp(F.col("modified_at"), _TIME_FORMAT).alias("modified_at"),
-        F.col("line_no").cast("int").alias("line_no"),
-        *restored,
-        *extra_partitions,
+    return raw.selectExpr(
+        PARTITION, "file_path", f"to_timestamp(modified_at, '{_TIME_FORMAT}') AS modified_at",
+        "CAST(line_no AS INT) AS line_no", *restored, *extra_partitions,
     )
 
 
