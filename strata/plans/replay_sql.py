@@ -176,3 +176,86 @@ WHERE NOT EXISTS (SELECT 1 FROM b_silver s WHERE s.Processing_Date = b.Processin
                   AND s.Student_ID = b.Student_ID AND s.Course_ID = b.Course_ID)
 GROUP BY 1, 2
 """
+
+LANDING_FILE_COUNTS = TYPED_LINES_CTES + """
+SELECT CAST(modified_at AS DATE) AS run_date, file_id, file_path, count(*) AS lines FROM typed
+WHERE CAST(modified_at AS DATE) IN (SELECT run_date FROM run_calendar) GROUP BY ALL
+"""
+
+# Every visual on its own, over the tables after the last run.
+REPORT_PAGE = replay_ctes(CALENDAR_RUNS) + """,
+joined AS (
+  SELECT f.*, d.* EXCLUDE (Student_ID) FROM fact_final f LEFT JOIN student_final d ON d.Student_ID = f.Student_ID
+),
+kpis AS (
+  SELECT CAST(count(DISTINCT Student_ID) AS DOUBLE) AS total_students,
+    CAST(count(DISTINCT Course_ID) AS DOUBLE) AS total_courses, avg(Performance_Score) AS average_score,
+    avg(Completion_Time_Days) AS average_completion_days, avg(Quiz_Average_Score) AS average_quiz_score
+  FROM fact_final
+)
+SELECT 'kpi_summary' AS visual, CAST(NULL AS VARCHAR) AS field, 'total_students' AS member, total_students AS value FROM kpis
+UNION ALL SELECT 'kpi_summary', NULL, 'total_courses', total_courses FROM kpis
+UNION ALL SELECT 'kpi_summary', NULL, 'average_score', average_score FROM kpis
+UNION ALL SELECT 'kpi_summary', NULL, 'average_completion_days', average_completion_days FROM kpis
+UNION ALL SELECT 'kpi_summary', NULL, 'average_quiz_score', average_quiz_score FROM kpis
+UNION ALL SELECT 'students_by_status', 'Status', Status, count(DISTINCT Student_ID) FROM fact_final GROUP BY Status
+UNION ALL SELECT 'students_by_grade', 'Final_Grade', Final_Grade, count(DISTINCT Student_ID) FROM fact_final
+  GROUP BY Final_Grade
+UNION ALL SELECT 'hours_by_age', 'Age', CAST(Age AS VARCHAR), sum(Time_Spent_on_Course_hrs) FROM joined GROUP BY Age
+UNION ALL SELECT 'decomposition_tree', NULL, NULL, avg(Completion_Time_Days) FROM joined
+UNION ALL SELECT 'decomposition_tree', 'Preferred_Learning_Style', Preferred_Learning_Style, avg(Completion_Time_Days)
+  FROM joined GROUP BY Preferred_Learning_Style
+UNION ALL SELECT 'decomposition_tree', 'Parent_Involvement', Parent_Involvement, avg(Completion_Time_Days)
+  FROM joined WHERE Preferred_Learning_Style = 'Visual' GROUP BY Parent_Involvement
+UNION ALL SELECT DISTINCT 'slicer_values', 'Status', Status, CAST(NULL AS DOUBLE) FROM fact_final WHERE Status IS NOT NULL
+UNION ALL SELECT DISTINCT 'slicer_values', 'Final_Grade', Final_Grade, CAST(NULL AS DOUBLE) FROM fact_final
+  WHERE Final_Grade IS NOT NULL
+UNION ALL SELECT DISTINCT 'slicer_values', 'Language_Proficiency', Language_Proficiency, CAST(NULL AS DOUBLE)
+  FROM student_final WHERE Language_Proficiency IS NOT NULL
+"""
+
+# Where each course loses enrolments, by one lookup per figure.
+COURSE_LOSSES = replay_ctes(CALENDAR_RUNS) + """
+SELECT b.Course_ID,
+  (SELECT Course_Name FROM course_final c WHERE c.Course_ID = b.Course_ID) AS Course_Name,
+  count(*) AS bronze_rows,
+  (SELECT count(*) FROM silver_final s WHERE s.Course_ID = b.Course_ID) AS silver_rows,
+  (SELECT avg(Performance_Score) FROM fact_final f WHERE f.Course_ID = b.Course_ID) AS average_score,
+  (SELECT count(DISTINCT f.Student_ID) FROM fact_final f WHERE f.Course_ID = b.Course_ID
+     AND f.Student_ID IN (SELECT Student_ID FROM student_final WHERE Internet_Access = 'No')) AS offline_students
+FROM bronze_final b GROUP BY b.Course_ID
+"""
+
+_ATTRIBUTES = "(" + ", ".join(E.DIM_STUDENT_COLUMNS[1:]) + ")"
+
+# A version begins where the student's row of the date before differs.
+DIM_STUDENT_HISTORY = replay_ctes(DAILY_RUNS) + f""",
+starts AS (
+  SELECT w.* FROM student_w w LEFT JOIN student_w p ON p.Student_ID = w.Student_ID
+    AND p.wrote = (SELECT max(q.wrote) FROM student_w q WHERE q.Student_ID = w.Student_ID AND q.wrote < w.wrote)
+  WHERE p.Student_ID IS NULL OR row{_ATTRIBUTES.replace("(", "(w.").replace(", ", ", w.")} IS DISTINCT FROM
+    row{_ATTRIBUTES.replace("(", "(p.").replace(", ", ", p.")}
+)
+SELECT *, valid_to IS NULL AS is_current FROM (
+  SELECT {", ".join(E.DIM_STUDENT_COLUMNS)}, Processing_Date AS valid_from,
+    (SELECT min(n.Processing_Date) FROM starts n WHERE n.Student_ID = s.Student_ID AND n.wrote > s.wrote) AS valid_to
+  FROM starts s)
+"""
+
+_PASSES = """greatest(student_id_null_rate, course_id_null_rate, enrollment_date_null_rate) <= 0.03 AND kept_share >= 0.93"""
+
+QUALITY_GATE = replay_ctes(DAILY_RUNS) + f""",
+lines_of AS (
+  SELECT d AS run_date, count(*) AS landed_lines, count_if(Student_ID IS NULL) / count(*) AS student_id_null_rate,
+    count_if(Course_ID IS NULL) / count(*) AS course_id_null_rate,
+    count_if(Enrollment_Date IS NULL) / count(*) AS enrollment_date_null_rate,
+    (SELECT count(*) FROM silver_w s WHERE s.Processing_Date = d)
+      / (SELECT count(*) FROM batches b WHERE b.Processing_Date = d) AS kept_share
+  FROM day_lines GROUP BY d
+)
+SELECT r.run_date, coalesce(landed_lines, 0) AS landed_lines, student_id_null_rate, course_id_null_rate,
+  enrollment_date_null_rate, kept_share, coalesce({_PASSES}, true) AS passed,
+  (SELECT count(DISTINCT (Student_ID, Course_ID)) FROM silver_w s WHERE s.Processing_Date <= r.run_date
+     AND s.Processing_Date IN (SELECT run_date FROM lines_of WHERE {_PASSES})) AS silver_rows
+FROM runs r LEFT JOIN lines_of USING (run_date)
+"""

@@ -20,7 +20,7 @@ import datetime as dt
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.parsing import header_matches
@@ -46,18 +46,15 @@ def read_csv_folder(spark: SparkSession, folder: str, names: Sequence[str],
     file of any size stays split across tasks. A line break ends a record when
     the quotes before it in the file are even in number, which follows from the
     count of each earlier split and a running count within the line's own.
+    Files without a single character are left out.
     """
-    def within(reader: DataFrameReader) -> DataFrameReader:
-        reader = reader.option("recursiveFileLookup", "true")
-        if day is None:
-            return reader
+    reader = spark.read.format("text").option("recursiveFileLookup", "true").option("lineSep", "\n")
+    if day is not None:
         # These bounds exclude their own instant; the exact window follows below.
         start = dt.datetime.fromisoformat(str(day))
-        return reader.option("timeZone", "UTC").option(
-            "modifiedAfter", (start - dt.timedelta(seconds=1)).isoformat()).option(
-            "modifiedBefore", (start + dt.timedelta(days=1)).isoformat())
-
-    text = within(spark.read.format("text").option("lineSep", "\n")).load(folder).selectExpr(
+        reader = reader.option("timeZone", "UTC").option("modifiedAfter", (start - dt.timedelta(seconds=1)).isoformat())
+        reader = reader.option("modifiedBefore", (start + dt.timedelta(days=1)).isoformat())
+    text = reader.load(folder).selectExpr(
         "value", "_metadata.file_path AS file_path",
         "CAST(_metadata.file_modification_time AS TIMESTAMP_NTZ) AS modified_at",
         "_metadata.file_block_start AS block", "monotonically_increasing_id() AS pos",
@@ -66,14 +63,8 @@ def read_csv_folder(spark: SparkSession, folder: str, names: Sequence[str],
     if day is not None:
         text = text.where(in_day_window(F.col("modified_at"), day))
     text = text.withColumn("file_id", F.xxhash64("file_path", "modified_at"))
-    headers = text.where("block = 0").groupBy("file_id").agg(F.rtrim(F.min_by("value", "pos"), F.lit("\r")).alias("header"))
-    # Files without any text have no header, but are in the folder all the same.
-    listing = within(spark.read.format("binaryFile")).load(folder).selectExpr(
-        "path AS file_path", "CAST(modificationTime AS TIMESTAMP_NTZ) AS modified_at")
-    if day is not None:
-        listing = files_in_window(listing, day)
-    manifest = listing.withColumn("file_id", F.xxhash64("file_path", "modified_at")).join(headers, "file_id", "left").select(
-        *MANIFEST_COLUMNS)
+    manifest = text.where("block = 0").groupBy("file_id", "file_path", "modified_at").agg(
+        F.rtrim(F.min_by("value", "pos"), F.lit("\r")).alias("header"))
 
     # Within a split: whether a line has an odd number of quotes before it, and
     # how many records begin up to it if the split itself begins outside or

@@ -5,6 +5,7 @@ layers and restarted reaches the same tables."""
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 import pytest
@@ -85,9 +86,31 @@ def test_rerun_and_empty_date_change_nothing(replayed):
     log = pipeline.run("2026-09-05", 9001)
     assert all(entry["rows_inserted"] == 0 for entry in log)
     assert _snapshot(pipeline) == before
+    versions = {name: pipeline.store.versions(name) for name in TABLES}
     empty = pipeline.run("2026-09-13", 9002)
     assert all(entry["rows_affected"] == 0 for entry in empty)
     assert _snapshot(pipeline) == before
+    assert {name: pipeline.store.versions(name) for name in TABLES} == versions
+
+
+def test_a_run_writes_its_own_rows_only(replayed):
+    pipeline, _ = replayed
+    for name in TABLES:
+        latest = pipeline.store.latest(name)
+        affected = pipeline.run_log().where((F.col("table_name") == name) & (F.col("version") == latest.version))
+        written = pipeline.store.read_write(name, latest.version).count()
+        assert written == affected.agg(F.max("rows_affected")).first()[0]
+        assert written < pipeline.store.rows(latest)
+
+
+def test_folding_keeps_rows_and_later_runs_continue(replayed):
+    pipeline, _ = replayed
+    before = _snapshot(pipeline)
+    for name in TABLES:
+        assert len(pipeline.store.fold(name).info["folders"]) == 1
+    assert _snapshot(pipeline) == before
+    pipeline.run("2026-09-05", 9003)
+    assert _snapshot(pipeline) == before
 
 
 def test_restart_after_failure_between_layers(spark, small_dir, replayed):
@@ -109,8 +132,11 @@ def test_restart_after_failure_between_layers(spark, small_dir, replayed):
 def test_upsert_refuses_repeated_keys(spark, replayed):
     pipeline, _ = replayed
     source = pipeline.store.read(E.DIM_COURSE).limit(1)
+    folder = f"{pipeline.locations.tables}/{E.DIM_COURSE}"
+    before = sorted(os.listdir(folder))
     with pytest.raises(RepeatedKeyError):
         pipeline.upsert(E.DIM_COURSE, E.dim_course_schema(), source.unionByName(source), E.COURSE_KEY)
+    assert sorted(os.listdir(folder)) == before
 
 
 def test_logs_record_landed_lines_and_rejected_rows(replayed, spark, small_dir):
@@ -162,11 +188,15 @@ def test_day_split_over_batches_keeps_all_lines_and_replays_once(spark, small_di
     sink(day.where(F.col("file_path") == names[0]), 0)
     rest = day.where(F.col("file_path") != names[0])
     sink(rest, 1)
+    # The day is held until it is known to be complete, and then runs once.
+    assert not DailyRun(spark, day, lines, split).run_log().count()
+    sink.finish()
     pipeline = DailyRun(spark, day, lines, split)
     assert rows_of(pipeline.landing()) == rows_of(whole.landing())
     assert _snapshot(pipeline) == _snapshot(whole)
 
     logs = rows_of(pipeline.landing_log()), rows_of(pipeline.quarantine()), pipeline.run_log().count()
     sink(rest, 1)
+    sink.finish()
     assert (rows_of(pipeline.landing_log()), rows_of(pipeline.quarantine()), pipeline.run_log().count()) == logs
     assert _snapshot(pipeline) == _snapshot(whole)

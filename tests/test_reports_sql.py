@@ -97,6 +97,11 @@ MORE_CASES = [
     (jobs.incremental_refresh_diff, RSQL.INCREMENTAL_REFRESH_DIFF),
     (jobs.rejections_by_day, RSQL.REJECTIONS_BY_DAY),
     (jobs.incremental_run, RSQL.INCREMENTAL_RUN),
+    (jobs.dim_student_history, RSQL.DIM_STUDENT_HISTORY),
+    (jobs.landing_file_counts, RSQL.LANDING_FILE_COUNTS),
+    (jobs.quality_gate, RSQL.QUALITY_GATE),
+    (jobs.report_page, RSQL.REPORT_PAGE),
+    (jobs.sql_over_layers, RSQL.COURSE_LOSSES),
 ]
 
 
