@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import content_sort, url_reputation
+from strata.llm.alignment import align_vocabularies
+from strata.llm.collocations import mine_collocations
 from strata.llm.lm_scores import score_texts
 from strata.llm.packing import pack_documents
 from strata.llm.parity_join import near_duplicates
@@ -110,6 +112,18 @@ def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     return scores.select("doc_id", held.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of every language whose words most belong together."""
+    return mine_collocations(table(spark, folder, "documents"), least=100, top=2000)
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How two vocabularies cut every document, and how common the pairs of
+    tokens are that share its bytes."""
+    return align_vocabularies(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                              tokenizer_file("piece_bpe_32k.model"))
+
+
 def piece_encodings(spark: SparkSession, folder: str) -> DataFrame:
     """Encodes every document into pieces and checks that decoding gives it
     back."""
