@@ -1,6 +1,6 @@
 """Phrases whose words belong together, mined from texts by Toivonen's method.
 
-Phrases that occur often in a sample are proposed. A pass over all texts then
+Phrases that occur often in a sample are proposed, longer ones from shorter ones. A pass over all texts then
 counts, exactly, every phrase whose two halves (without its last and without its
 first word) are proposed: the proposals and their negative border. A phrase can
 only be frequent if both halves are, so nothing frequent is missed as long as
@@ -25,11 +25,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.scratch import Scratch
+from strata.llm.token_files import byte_batches
 
 LONGEST = 5
 #: Bits in the table of proposals.
 SLOTS = 1 << 27
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 COUNTED = "lang string, size int, phrase string, slot int, n long"
 
 LOWERED = np.arange(256, dtype=np.uint8)
@@ -113,7 +114,7 @@ def phrase_counts(docs: DataFrame, proposed=None, counted=None) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = [table.value if table is not None else None for table in (proposed, counted)]
-        for batch in batches:
+        for batch in byte_batches(batches, "text", BLOCK_BYTES):
             langs = batch.column("lang")
             for lang in pc.unique(langs).to_pylist():
                 for data in blocks(batch.column("text").filter(pc.equal(langs, lang)).to_pylist()):
@@ -144,11 +145,17 @@ def bit_table(phrases: DataFrame) -> np.ndarray:
 def frequent_phrases(docs: DataFrame, least: int, scratch: Scratch, sample_every: int = 8) -> DataFrame:
     """Every phrase of up to five words that occurs ``least`` times or more in
     its language (``lang``, ``size``, ``phrase``, ``a``), and all words."""
-    context = docs.sparkSession.sparkContext
     sample = docs.where(F.pmod(F.xxhash64("text"), F.lit(sample_every)) == 0)
     # Well below the expected count, so that few frequent phrases are missed.
     enough = max(least // (sample_every * 4), 1)
-    table = bit_table(phrase_counts(sample).where((F.col("size") < LONGEST) & (F.col("a") >= enough)))
+    return close(docs, least, close(sample, enough, np.zeros(SLOTS // 8, np.uint8), scratch)[1], scratch)[0]
+
+
+def close(docs: DataFrame, least: int, table: np.ndarray, scratch: Scratch) -> tuple[DataFrame, np.ndarray]:
+    """Counts phrases from the proposals in ``table`` on, in as many passes as it
+    takes until every frequent phrase is proposed; returns the counts of frequent
+    phrases and of all words, and the final proposals."""
+    context = docs.sparkSession.sparkContext
     found, counted = None, None
     while True:
         proposed = context.broadcast(table)
@@ -156,7 +163,7 @@ def frequent_phrases(docs: DataFrame, least: int, scratch: Scratch, sample_every
         found = new if found is None else found.unionByName(new)
         frequent = bit_table(new.where((F.col("a") >= least) & (F.col("size") < LONGEST)))
         if not (frequent & ~table).any():
-            return found
+            return found, table
         counted, table = proposed, table | frequent
 
 
