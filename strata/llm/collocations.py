@@ -29,7 +29,7 @@ from strata.llm.token_files import byte_batches
 
 LONGEST = 5
 #: Bits in the table of proposals.
-SLOTS = 1 << 27
+SLOTS = 1 << 26
 BLOCK_BYTES = 4 << 20
 COUNTED = "lang string, size int, phrase string, slot int, n long"
 
@@ -133,8 +133,9 @@ def bit_table(phrases: DataFrame) -> np.ndarray:
     """A bit for every phrase's slot. Spark sets the bits; the driver receives
     the table, whose size is fixed."""
     slot = F.col("slot").cast("long")
-    parts = phrases.groupBy(F.expr("bitmap_bucket_number(CAST(slot AS BIGINT) + 1)").alias("part")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(slot + 1)).alias("bits"))
+    # Slots are brought together first: a task's own bitmaps would be as large as the whole table.
+    parts = phrases.select(slot.alias("slot"), F.expr("bitmap_bucket_number(CAST(slot AS BIGINT) + 1)").alias("part")).repartition(
+        "part").groupBy("part").agg(F.bitmap_construct_agg(F.bitmap_bit_position(F.col("slot") + 1)).alias("bits"))
     table = np.zeros(SLOTS // 8, np.uint8)
     for row in parts.toLocalIterator():
         begin = (row["part"] - 1) * len(row["bits"])
