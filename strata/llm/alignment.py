@@ -30,8 +30,9 @@ from strata.llm.token_files import byte_batches
 #: White space with the word after it. Other white space than spaces and line
 #: breaks stays with the word before.
 WORDS = re.compile(r"[ \n]\s*\S*(?:[^\S \n]\s*\S*)*")
-WORDS_KEPT = 300_000
-BATCH_BYTES = 16 << 20
+WORDS_KEPT = 200_000
+TEXTS_AT_ONCE = 250
+BATCH_BYTES = 8 << 20
 NO_TOKENS = (b"", 0, b"")
 #: Documents of one block, by their place in it, and the postings of its pairs.
 INDEXED = ("block long, place int, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
@@ -72,7 +73,7 @@ class Aligner:
         if len(self.words) > WORDS_KEPT:
             self.words.clear()
         new = [word for word in words if word not in self.words]
-        firsts = self.a.encode_batch(new, add_special_tokens=False)
+        firsts = self.a.encode_batch_fast(new, add_special_tokens=False)
         # B puts a space in front of what it encodes; words that begin with one have it already.
         seconds = self.b.encode([word[1:] if word[0] == " " else word for word in new], num_threads=1)
         for word, first, second in zip(new, firsts, seconds):
@@ -88,6 +89,10 @@ class Aligner:
         a_parts, b_parts = [self.a_bytes.get(i, b"") for i in a], [self.b_bytes[i] for i in b]
         if b"".join(a_parts) != text or b"".join(b_parts) != text:
             return None
+        if len(a) == 1 or len(b) == 1:
+            links = [(i << 32) + j for i in a for j in b]
+            group = ",".join(map(str, a)) + "|" + ",".join(map(str, b))
+            return group.encode(), len(a) + (len(b) << 32), np.array(links, np.int64).tobytes()
         groups, links, i, j = [], [], 0, 0
         while i < len(a):
             begin_a, begin_b = i, j
@@ -107,14 +112,15 @@ class Aligner:
 
     def align(self, texts: list[str | None]) -> Iterator[tuple[bytes, int, bytes]]:
         """Groups, numbers of tokens and links of every text."""
-        parts = [WORDS.findall(" " + text) if text else [] for text in texts]
-        self.learn(set().union(*parts))
-        for own in parts:
-            found = list(map(self.words.__getitem__, own))
-            if not found or None in found:
-                yield NO_TOKENS
-            else:
-                yield b";".join(map(itemgetter(0), found)), sum(map(itemgetter(1), found)), b"".join(map(itemgetter(2), found))
+        for begin in range(0, len(texts), TEXTS_AT_ONCE):
+            parts = [WORDS.findall(" " + text) if text else [] for text in texts[begin : begin + TEXTS_AT_ONCE]]
+            self.learn(set().union(*parts))
+            for own in parts:
+                found = list(map(self.words.__getitem__, own))
+                if not found or None in found:
+                    yield NO_TOKENS
+                else:
+                    yield b";".join(map(itemgetter(0), found)), sum(map(itemgetter(1), found)), b"".join(map(itemgetter(2), found))
 
 
 @lru_cache(maxsize=1)
@@ -225,14 +231,19 @@ def align_vocabularies(docs: DataFrame, first: str, second: str, id_column: str
         for batch in byte_batches(batches, "text", BATCH_BYTES):
             for begin in range(0, batch.num_rows, 1 << 16):
                 part = batch.slice(begin, 1 << 16)
-                groups, tokens, links = zip(*aligner(first, second).align(part.column("text").to_pylist()))
+                digests, sizes, tokens, links = [], [], [], []
+                for groups, both, own in aligner(first, second).align(part.column("text").to_pylist()):
+                    digests.append(hashlib.sha256(groups).hexdigest() if groups else "")
+                    sizes.append(groups.count(b"|"))
+                    tokens.append(both)
+                    links.append(own)
                 tokens = np.array(tokens, np.int64)
                 yield rows({
-                    "place": pa.array(np.arange(len(groups))), "doc_id": part.column("doc_id"),
+                    "place": pa.array(np.arange(len(links))), "doc_id": part.column("doc_id"),
                     "n_a": pa.array(tokens & 0xFFFFFFFF), "n_b": pa.array(tokens >> 32),
-                    "n_groups": pa.array([g.count(b"|") for g in groups]), "n_links": pa.array([len(own) // 8 for own in links]),
-                    "groups_sha256": pa.array([hashlib.sha256(g).hexdigest() if g else "" for g in groups]),
-                }, len(groups))
+                    "n_groups": pa.array(sizes), "n_links": pa.array([len(own) // 8 for own in links]),
+                    "groups_sha256": pa.array(digests),
+                }, len(links))
                 found = postings(links)
                 if len(found["pair"]):
                     yield rows(found, len(found["pair"]))
