@@ -82,16 +82,16 @@ def set_hashes(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return mixed(sums[bounds[1:]] - sums[bounds[:-1]]).view(np.int64)
 
 
-def _fold(shingles: np.ndarray, member: np.ndarray, klass: np.ndarray, kind: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(keys, sets, band)`` of the bands that have shingles. ``member`` is
+def _fold(shingles: np.ndarray, member: np.ndarray, klass: np.ndarray, kind: int) -> tuple[np.ndarray, np.ndarray]:
+    """``(keys, sets)`` of the bands that have shingles. ``member`` is
     each shingle's set, ``klass`` each set's size class."""
     if not len(shingles):
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     # Shingles are in order, so those of a band stand together.
     band = ((shingles >> np.uint64(32)) * BANDS[klass[member]].astype(np.uint64)) >> np.uint64(32)
     starts = np.flatnonzero(np.append(True, (band[1:] != band[:-1]) | (member[1:] != member[:-1])))
     band, sets = band[starts], member[starts]
-    return mixed(np.bitwise_xor.reduceat(shingles, starts) ^ _salt(klass[sets], band, kind)), sets, band
+    return mixed(np.bitwise_xor.reduceat(shingles, starts) ^ _salt(klass[sets], band, kind)), sets
 
 
 def _salt(klass: np.ndarray, band: np.ndarray, kind: int) -> np.ndarray:
@@ -106,7 +106,9 @@ def band_keys(shingles: np.ndarray, bounds: np.ndarray, common: np.ndarray) -> t
     many documents contain doesn't bring them all together. Leaving out the
     same shingles everywhere can't set two sketches further apart. A set with
     so many empty bands that those alone might be the equal ones adds the
-    bands of all its shingles, and in turn the empty ones among these."""
+    bands of all its shingles. If these leave too many empty as well, it adds
+    single shingles, rare ones first: one more than two similar sets can
+    differ in, so that the first shingle both have is among them."""
     sizes = np.diff(bounds)
     own = np.searchsorted(CLASSES, sizes, "right") - 1
     at = np.minimum(np.searchsorted(common, shingles), max(len(common) - 1, 0))
@@ -123,20 +125,22 @@ def band_keys(shingles: np.ndarray, bounds: np.ndarray, common: np.ndarray) -> t
             inside = np.repeat(takes, sizes)
             member = np.repeat(np.arange(len(chosen)), sizes[chosen])
             classes = klass[chosen]
+            apart = sizes[chosen] // 4
+            if kind == 2:
+                order = np.lexsort((shingles[inside], ~rare[inside], member))
+                place = np.arange(len(member)) - np.repeat(np.cumsum(sizes[chosen]) - sizes[chosen], sizes[chosen])
+                first = place <= apart[member]
+                keys.append(mixed(shingles[inside][order[first]] ^ _salt(classes[member[first]], np.uint64(0), kind)))
+                sets.append(chosen[member[first]])
+                break
             some = rare[inside] if kind == 0 else slice(None)
-            found, folded, band = _fold(shingles[inside][some], member[some], classes, kind)
-            if kind < 2:
-                keys.append(found)
-                sets.append(chosen[folded])
-                # Sets whose equal bands might all be empty go on to the next kind.
-                filled = np.bincount(folded, minlength=len(chosen))
-                takes = np.zeros(len(takes), bool)
-                takes[chosen[filled <= sizes[chosen] // 4]] = True
-            else:
-                for i in range(len(chosen)):
-                    empty = np.setdiff1d(np.arange(BANDS[classes[i]], dtype=np.uint64), band[folded == i])
-                    keys.append(_salt(np.full(len(empty), classes[i]), empty, kind))
-                    sets.append(np.full(len(empty), chosen[i]))
+            found, folded = _fold(shingles[inside][some], member[some], classes, kind)
+            keys.append(found)
+            sets.append(chosen[folded])
+            # Sets whose equal bands might all be empty go on to the next kind.
+            filled = np.bincount(folded, minlength=len(chosen))
+            takes = np.zeros(len(takes), bool)
+            takes[chosen[filled <= np.minimum(apart, MOST_APART[classes])]] = True
     return np.concatenate(keys), np.concatenate(sets)
 
 
