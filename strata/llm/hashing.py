@@ -1,34 +1,24 @@
 """64-bit hashes of many strings at once, computed with numpy.
 
-A string's hash is a polynomial of its bytes modulo 2^64, taken from running
-sums over all bytes of a batch, then mixed. Two different strings of a
-table of ten million share a hash with a chance of about 3 in a million.
+Strings are taken eight bytes at a time, for all strings together, and mixed
+after each step. Long strings are rare and get a BLAKE2 digest each. Two
+different strings of a table of ten million share a hash with a chance of about
+3 in a million, whatever patterns they have.
 """
 
 from __future__ import annotations
 
+from hashlib import blake2b
+
 import numpy as np
 import pyarrow as pa
 
+#: Odd multiplier of hashes that combine several words.
 BASE = np.uint64(0x9E3779B97F4A7C15)
-INVERSE = np.uint64(pow(int(BASE), -1, 2**64))
-#: Running products restart after so many bytes, which bounds the power tables.
-SPAN = 1 << 20
-
-
-def _powers(base: np.uint64, count: int) -> np.ndarray:
-    table = np.full(count, base, np.uint64)
-    table[0] = 1
-    return np.multiply.accumulate(table)
-
-
-_TABLES: dict[str, np.ndarray] = {}
-
-
-def _table(name: str, base: np.uint64, count: int) -> np.ndarray:
-    if len(_TABLES.get(name, ())) < count:
-        _TABLES[name] = _powers(base, count)
-    return _TABLES[name]
+#: Strings of more bytes get a digest.
+LONGEST_STEPPED = 64
+#: Masks that keep the first 0 to 8 bytes of a little-endian integer.
+FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -45,18 +35,25 @@ def mixed(values: np.ndarray) -> np.ndarray:
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash of each ``data[start:end]``; spans are in ascending order and
     don't overlap."""
-    out = np.empty(len(starts), np.uint64)
-    i = 0
-    while i < len(starts):
-        begin = int(starts[i])
-        j = max(int(np.searchsorted(ends, begin + SPAN, "right")), i + 1)
-        size = int(ends[j - 1]) - begin
-        sums = np.zeros(size + 1, np.uint64)
-        np.cumsum((data[begin : begin + size].astype(np.uint64) + np.uint64(1)) * _table("up", BASE, size + 1)[:size], out=sums[1:])
-        a, b = starts[i:j] - begin, ends[i:j] - begin
-        out[i:j] = (sums[b] - sums[a]) * _table("down", INVERSE, size + 1)[a]
-        i = j
-    return mixed(out + (ends - starts).astype(np.uint64))
+    if not len(starts):
+        return np.zeros(0, np.uint64)
+    begin = int(starts[0])
+    padded = np.zeros(int(ends[-1]) - begin + 8, np.uint8)
+    padded[:-8] = data[begin : int(ends[-1])]
+    eights = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
+    starts, sizes = starts - begin, ends - starts
+    out = mixed(sizes.astype(np.uint64) + BASE)
+    left = np.flatnonzero((sizes > 0) & (sizes <= LONGEST_STEPPED))
+    step = 0
+    while len(left):
+        part = eights[starts[left] + step] & FIRST_BYTES[np.minimum(sizes[left] - step, 8)]
+        out[left] = mixed((out[left] ^ part) + BASE)
+        step += 8
+        left = left[sizes[left] > step]
+    for i in np.flatnonzero(sizes > LONGEST_STEPPED).tolist():
+        span = padded[starts[i] : starts[i] + sizes[i]]
+        out[i] = int.from_bytes(blake2b(span, digest_size=8).digest(), "little")
+    return out
 
 
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
