@@ -292,19 +292,20 @@ def search_neighbours(
         asks = cell.column("asks").to_numpy()
         ids, points = cell.column("id").to_numpy(), matrix(cell.column("vector").combine_chunks())
         held = np.flatnonzero(~asks)
-        held = held[np.argsort(ids[held], kind="stable")]
+        squares = (points**2).sum(axis=1)
         out = []
         for i in range(0, int(asks.sum()), 256):
             queries = np.flatnonzero(asks)[i : i + 256]
-            # Rounding puts equal vectors level, so that the smaller id leads.
-            scores = np.round(points[queries] @ points[held].T, 12)
+            scores = points[queries] @ points[held].T
             scores[ids[queries][:, None] == ids[held]] = -np.inf
-            most = min(2 * count, len(held))
+            most = min(count, len(held))
             edge = -np.partition(-scores, most - 1, axis=1)[:, most - 1 : most] if most else scores
-            for q, row, least in zip(queries, scores, edge):
-                best = np.flatnonzero(row >= least)
-                best = best[np.argsort(-row[best], kind="stable")[:most]]
-                best = best[np.isfinite(row[best])]
+            # The product of matrices may be off by this much, which must not
+            # decide between equal vectors.
+            slack = 1e-15 * (points.shape[1] + 8) * np.sqrt((points[queries] ** 2).sum(axis=1)[:, None] * squares[held])
+            near = scores >= edge - slack - slack.max(axis=1, initial=0, where=scores >= edge)[:, None]
+            for q, row, kept in zip(queries, scores, near):
+                best = np.flatnonzero(kept & np.isfinite(row))
                 exact = (points[q] * points[held[best]]).sum(axis=1)
                 order = np.lexsort((ids[held[best]], -exact))[:count]
                 out.append((np.full(len(order), ids[q]), ids[held[best]][order], exact[order]))
