@@ -16,7 +16,7 @@ from strata.llm.parity_join import near_duplicates
 from strata.llm.passages import remove_repeats
 from strata.llm.pieces import encode_documents
 from strata.llm.posting_lists import search_neighbours
-from strata.llm.quality import fit_quality, held_out, score_quality
+from strata.llm.quality import NeighbourVotes, fit_quality, held_out, score_quality
 from strata.llm.subwords import tokenizer_file
 from strata.llm.token_files import read_token_files, write_token_files
 from strata.llm.url_reputation import ALLOW, BLOCK, Rule
@@ -78,19 +78,19 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 LEAST_QUALITY = 0.3
 
 
-def scored_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``doc_id`` and quality ``score`` of all ``docs``. A fifth of the labels
-    is held out, to measure accuracy on."""
-    texts = docs.select(F.col("doc_id").alias("id"), "text")
+def quality_model(docs: DataFrame, labels: DataFrame) -> NeighbourVotes | None:
+    """Learns quality from labelled ``docs``. A fifth of the labels is held
+    out, to measure accuracy on."""
     known = labels.where(~held_out(F.col("doc_id"), 5, 0)).select(F.col("doc_id").alias("id"), F.col("quality").alias("label"))
-    return score_quality(texts, fit_quality(texts, known)).withColumnRenamed("id", "doc_id")
+    return fit_quality(docs.select(F.col("doc_id").alias("id"), "text"), known)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Scores every document's quality by votes of labelled neighbours."""
-    scores = scored_quality(table(spark, folder, "documents"), table(spark, folder, "labels"))
+    docs = table(spark, folder, "documents").select(F.col("doc_id").alias("id"), "text")
+    scores = score_quality(docs, quality_model(table(spark, folder, "documents"), table(spark, folder, "labels")))
     predicted = F.when(F.col("score") >= LEAST_QUALITY, 1).otherwise(0)
-    return scores.select("doc_id", held_out(F.col("doc_id"), 5, 0).alias("held_out"), "score", predicted.alias("predicted"))
+    return scores.select(F.col("id").alias("doc_id"), held_out(F.col("id"), 5, 0).alias("held_out"), "score", predicted.alias("predicted"))
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
