@@ -15,26 +15,45 @@ from strata.llm.content_sort import mark_copies
 from strata.llm.packing import pack_documents
 from strata.llm.parity_join import near_duplicates
 from strata.llm.passages import remove_repeats
-from strata.llm.queries import LEAST_QUALITY, scored_quality, table
+from strata.llm.quality import score_quality
+from strata.llm.queries import LEAST_QUALITY, quality_model, table
 from strata.llm.subwords import tokenizer_file
 from strata.sources.store import checkpoint_root
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """Adds ``row``, a number of its own for each row, since ids can be null or
+    repeat. Numbers follow the places of rows in stored tables, so that reading
+    a table again gives the same ones."""
+    return docs.withColumn("row", F.monotonically_increasing_id())
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier doesn't reject."""
-    bad = scored_quality(docs, table(spark, sf_dir, "labels")).where(F.col("score") < LEAST_QUALITY)
-    return docs.join(bad.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Rows whose text the quality classifier doesn't reject."""
+    rows = numbered(docs)
+    model = quality_model(docs, table(spark, sf_dir, "labels"))
+    bad = score_quality(rows.select(F.col("row").alias("id"), "text"), model).where(F.col("score") < LEAST_QUALITY)
+    return rows.join(bad.select(F.col("id").alias("row")), "row", "left_anti").select(docs.columns)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group with the same text."""
-    return mark_copies(docs).where("kept").select(docs.columns)
+    """One row of each group with the same text: that with the largest id, and
+    of rows that repeat it the last."""
+    rows = numbered(docs).withColumn("place", F.struct("doc_id", "row"))
+    return mark_copies(rows, id_column="place").where("kept").select(docs.columns)
 
 
 def keep_one_version(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group of near duplicates."""
-    others = near_duplicates(docs).where("component_id <> doc_id")
-    return docs.join(others.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near duplicates: that with the smallest id, and
+    of rows that repeat it the first. Rows without an id come last."""
+    rows = numbered(docs)
+    groups = near_duplicates(rows, id_column="row").select(F.col("doc_id").alias("row"), "component_id")
+    several = groups.where("row <> component_id").select("component_id").distinct()
+    members = groups.join(several, "component_id", "left_semi").join(rows.select("row", "doc_id"), "row")
+    place = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "row")
+    first = members.groupBy("component_id").agg(F.min(place).alias("first")).select(F.col("first.row").alias("row"))
+    others = members.join(first, "row", "left_anti").select("row")
+    return rows.join(others, "row", "left_anti").select(docs.columns)
 
 
 def keep_first_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
