@@ -13,7 +13,9 @@ drops most false candidates; whole sets decide on the rest.
 
 Identical sets are one node throughout. A band that many documents share
 yields one candidate for each of them, paired with the band's first document.
-Only in bands whose documents aren't all connected by then are others compared.
+Where this leaves several components in a band, all its documents are paired
+with one of the first and one of the last component. Only in bands that still
+aren't connected by then is everything compared with everything else.
 """
 
 from __future__ import annotations
@@ -37,6 +39,8 @@ SKETCH = [f"s{i}" for i in range(SKETCH_BITS // 64)]
 #: Bits of the sketches that candidates are compared by before whole sets.
 WIDE_BITS = 4096
 FLUSH_KEYS = 1 << 21
+#: A node's smallest split bands, one of each remainder.
+LOWEST = [f"k{i}" for i in range(8)]
 MOST_BROADCAST = 1_000_000
 
 
@@ -319,11 +323,14 @@ def unconnected_pairs(members: DataFrame, parts: int, percent: int) -> DataFrame
     their sizes and short sketches allow them to be similar.
 
     ``members`` has ``key``, ``node``, ``component``, ``size`` and the sketch.
-    Pairs are compared within the task, block by block; few are returned."""
+    Pairs are compared within the task, block by block; few are returned. A
+    pair that shares many bands is left to the smallest that both sides name
+    among their lowest."""
 
     def compare(table: pa.Table) -> pa.Table:
         key, node, component, size = (table.column(c).to_numpy() for c in ("key", "node", "component", "size"))
         sketch = np.column_stack([table.column(s).to_numpy() for s in SKETCH]).view(np.uint64)
+        lowest = np.column_stack([table.column(k).to_numpy() for k in LOWEST])
         order = np.argsort(key, kind="stable")
         found = [np.zeros((0, 2), np.int64)]
         for group in np.split(order, np.flatnonzero(np.diff(key[order])) + 1):
@@ -335,11 +342,25 @@ def unconnected_pairs(members: DataFrame, parts: int, percent: int) -> DataFrame
                     a, b = one[x[j : j + (1 << 18)]], rest[y[j : j + (1 << 18)]]
                     apart = np.bitwise_count(sketch[a] ^ sketch[b]).sum(axis=1, dtype=np.int64)
                     near = apart * (100 + percent) <= (size[a] + size[b]) * (100 - percent)
+                    a, b = a[near], b[near]
+                    near = ~((lowest[a] == lowest[b]) & (lowest[a] < key[a][:, None])).any(axis=1)
                     found.append(np.sort(np.column_stack([node[a[near]], node[b[near]]]), axis=1))
         pairs = np.unique(np.concatenate(found), axis=0)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
-    return members.groupBy(F.pmod("key", F.lit(parts))).applyInArrow(compare, "a long, b long").distinct()
+    remainder, none = F.pmod("key", F.lit(len(LOWEST))), F.lit((1 << 63) - 1)
+    named = members.groupBy("node").agg(*(F.coalesce(F.min(F.when(remainder == i, F.col("key"))), none).alias(k) for i, k in enumerate(LOWEST)))
+    return members.join(named, "node").groupBy(F.pmod("key", F.lit(parts))).applyInArrow(compare, "a long, b long").distinct()
+
+
+def split_bands(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Those ``members`` (``key`` and ``node``) of bands that ``links`` don't
+    connect, with their ``component`` and a node of the band's ``first`` and
+    ``last`` component."""
+    labelled = members.join(connected_components(links), "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
+    place = F.struct("component", "node")
+    ends = labelled.groupBy("key").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    return labelled.join(ends.where("first.component <> last.component"), "key")
 
 
 def near_duplicates(
@@ -363,16 +384,17 @@ def near_duplicates(
     common = common_shingles(docs, described.count())
     bands = scratch.keep(shared_bands(docs, parts, common))
     links = similar(bands.select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct(), nodes, docs, percent)
-    labels = connected_components(links)
 
     # Bands with three nodes or more may still join documents that no pair so
     # far has connected.
     crowded = bands.groupBy("key").count().where("count > 1").select("key")
     members = bands.join(crowded, "key", "left_semi")
-    members = members.select("key", "node").union(members.select("key", "hub")).distinct()
-    labelled = scratch.keep(members.join(labels, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component")))
-    split = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    split = labelled.join(split.select("key"), "key", "left_semi").join(nodes.drop("doc_id"), "node")
+    members = scratch.keep(members.select("key", "node").union(members.select("key", "hub")).distinct())
+    split = scratch.keep(split_bands(members, links))
+    stars = [split.where(F.col("component") != F.col(f"{end}.component")).select(F.col("node").alias("a"), F.col(f"{end}.node").alias("b")) for end in ("first", "last")]
+    links = links.unionByName(similar(stars[0].union(stars[1]).distinct(), nodes, docs, percent))
+    split = split_bands(split.select("key", "node"), links).select("key", "node", "component")
+    split = scratch.keep(split.join(nodes.drop("doc_id"), "node"))
     links = links.unionByName(similar(scratch.keep(unconnected_pairs(split, parts, percent)), nodes, docs, percent))
     labels = connected_components(links)
     scratch.clear()
