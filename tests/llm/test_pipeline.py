@@ -26,3 +26,14 @@ def test_near_copies_go_by_row_not_by_id(spark, tmp_path):
     rows = [(1, shared, 1), (5, f"{shared} more", 1), (5, other, 1), (None, f"{shared} again", 1), (None, third, 1), (9, None, 0)]
     kept = corpus_pipeline.keep_one_version(spark, stored(spark, tmp_path, rows), "")
     assert {tuple(r) for r in kept.collect()} == {(1, shared, 1), (5, other, 1), (None, third, 1), (9, None, 0)}
+
+
+def test_a_rejected_row_leaves_others_of_its_id(spark, tmp_path):
+    rng = random.Random(4)
+    plain = lambda: ". ".join(" ".join(rng.choice(("stone", "river", "field")) for _ in range(8)).capitalize() for _ in range(5)) + "."
+    loud = lambda: " ".join(rng.choice(("BUY!!!", "NOW $$$", "CLICK >>>", "100% FREE!!")) for _ in range(30))
+    rows = [(i, (plain, loud)[i % 2](), 1) for i in range(80)]
+    spark.createDataFrame([(i, 1 - i % 2) for i in range(80)], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    extra = [(500, plain(), 1), (500, loud(), 1), (None, plain(), 1), (None, loud(), 1)]
+    kept = corpus_pipeline.keep_good(spark, stored(spark, tmp_path, rows + extra), str(tmp_path))
+    assert {tuple(r) for r in kept.collect()} == {*rows[::2], extra[0], extra[2]}
