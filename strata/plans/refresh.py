@@ -13,29 +13,36 @@ from __future__ import annotations
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import Column, DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 
 from strata import enrolments as E
 from strata.operators.cleaning import check_null_counts, null_count_exprs
 from strata.plans import batch
 from strata.plans.incremental import REQUIRED_FACT_COLUMNS
 from strata.sources.store import TableStore
+from strata.sources.stored_rows import StoredRows
+
+
+def stored_lines(files: DataFrame, lines: DataFrame) -> StoredRows:
+    """Every accepted line with its origin, typed and written once."""
+    return StoredRows(batch.typed_lines(files, lines).drop("file_id"))
+
+
+def refreshed_bronze(lines: StoredRows, run_date: dt.date | str | Column) -> DataFrame:
+    """``batch.bronze_batch`` of all stored lines."""
+    return batch.stamp(lines.one_per_key(E.KEY, batch.line_order()), run_date, E.RAW_COLUMNS)
 
 
 def full_refresh(files: DataFrame, lines: DataFrame, store: TableStore, run_date: dt.date | str | Column) -> dict[str, int]:
     """Rebuilds the five tables in ``store`` from the drop folder and returns
     the row count of every layer (raw lines read, then each table)."""
-    raw_seen = Observation("raw_lines")
-    raw = batch.accepted_lines(files, lines).observe(raw_seen, F.count(F.lit(1)).alias("rows"))
-    counts: dict[str, int] = {}
-    bronze = store.publish(E.BRONZE, batch.bronze_batch(raw, run_date), sort_by=(E.PROCESSING_DATE,))
-    counts["raw"] = int(raw_seen.get["rows"])
-    counts["bronze"] = bronze.rows
+    raw = stored_lines(files, lines)
+    bronze = store.publish(E.BRONZE, refreshed_bronze(raw, run_date))
+    counts = {"raw": raw.count, "bronze": bronze.rows}
     silver = store.publish(
         E.SILVER, batch.silver_batch(store.read(E.BRONZE), exact_dedupe=False),
         checks=null_count_exprs(E.REQUIRED_SILVER_COLUMNS),
-        validate=lambda m: check_null_counts(m, E.SILVER), sort_by=(E.PROCESSING_DATE,),
+        validate=lambda m: check_null_counts(m, E.SILVER),
     )
     counts["silver"] = silver.rows
     written = store.read(E.SILVER)
@@ -46,7 +53,7 @@ def full_refresh(files: DataFrame, lines: DataFrame, store: TableStore, run_date
         courses = pool.submit(store.publish, E.DIM_COURSE, batch.dim_course(written))
         fact = pool.submit(lambda: store.publish(
             E.FACT, batch.fact_performance(written), checks=null_count_exprs(REQUIRED_FACT_COLUMNS),
-            validate=lambda m: check_null_counts(m, E.FACT), sort_by=(E.PROCESSING_DATE,),
+            validate=lambda m: check_null_counts(m, E.FACT),
         ))
         counts["dim_student"] = students.result().rows
         counts["dim_course"] = courses.result().rows
