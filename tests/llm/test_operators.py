@@ -16,7 +16,7 @@ from strata.llm.hashing import string_hashes, word_hashes
 from strata.llm.packing import pack_documents, plan_sequences
 from strata.llm.parity_join import near_duplicates
 from strata.llm.passages import remove_repeats
-from strata.llm.pieces import encode_documents, encode_texts, prepared, vocabulary
+from strata.llm.pieces import decode_documents, encode_documents, encode_texts, prepared, vocabulary
 from strata.llm.posting_lists import search_neighbours
 from strata.llm.quality import NeighbourVotes, score_quality, term_shares
 from strata.llm.subwords import SubwordEncoder, tokenizer_file
@@ -272,6 +272,15 @@ def test_long_documents_are_encoded_like_short_ones(spark):
     assert len(whole) == len(values) + 2 and all(row[2] for row in whole)
 
 
+def test_documents_come_back_from_their_ids(spark):
+    name = tokenizer_file("piece_bpe_32k.model")
+    library = SentencePieceProcessor(model_file=name)
+    for chunk_bytes in (64, 1 << 15):
+        encoded = encode_documents(texts(spark, ODD), name, chunk_bytes)
+        assert {r.doc_id: r.ids for r in encoded.collect()} == {i: library.encode(text or "") for i, text in enumerate(ODD)}
+        assert {r.doc_id: r.text for r in decode_documents(encoded, name).collect()} == {i: text or "" for i, text in enumerate(ODD)}
+
+
 def test_hosts_with_many_bad_pages_are_blocked(spark):
     urls = [(i, f"http://{'bad' if i % 2 else 'good'}.site{i % 7}.org/p{i}") for i in range(700)]
     urls += [(1000, None), (1001, "no scheme"), (1002, "https://BAD.Example.com/en/x?q#f")]
