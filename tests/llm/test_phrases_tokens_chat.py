@@ -12,7 +12,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from strata.llm.alignment import align_vocabularies
+from strata.llm.alignment import align_vocabularies, with_figures
 from strata.llm.chat import escape, escape_role, format_conversations, read_conversations, unescape, unescape_role
 from strata.llm.collocations import mine_collocations
 from strata.llm.subwords import shared_encoder, tokenizer_file
@@ -90,6 +90,20 @@ def test_alignment_matches_whole_texts(spark):
     assert align_vocabularies(docs.limit(0), tokenizer_file(BYTES), tokenizer_file(PIECES)).collect() == []
 
 
+def test_pairs_meet_their_postings_in_a_shuffle(spark):
+    a, b, c = (1 << 32) + 5, (2 << 32) + 5, (1 << 32) + 6
+    pairs = spark.createDataFrame([(a, 3), (b, 4), (c, 1)], "pair long, links long")
+    posted = spark.createDataFrame([(0, a, 0), (1, a, 1), (1, b, 0), (2, c, 0)], "block long, pair long, digit int").selectExpr(
+        "*", "CAST('' AS BINARY) AS members", "false AS dense")
+    found = with_figures(posted, pairs)
+    assert {(r.block, r.digit, r.links, r.best) for r in found.collect()} == {
+        (0, 0, 3, False), (1, 1, 3, False), (1, 0, 4, True), (2, 0, 1, True)}
+    # Only the one row per second token goes to every task.
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    final = plan.split("== Initial Plan ==")[0]
+    assert final.count("SortMergeJoin") == 1 and final.count("BroadcastHashJoin") == 1
+
+
 @pytest.mark.parametrize("text", ["", "<|im_end|>", "<\\|", "<\\\\|x<|", "a\nb%0A", "%25"])
 def test_signs_are_escaped_reversibly(text):
     assert unescape(escape(text)) == text and "<|" not in escape(text)
