@@ -8,6 +8,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -15,6 +16,7 @@ from tokenizers import Tokenizer
 from strata.llm.alignment import align_vocabularies, with_figures
 from strata.llm.chat import escape, escape_role, format_conversations, read_conversations, unescape, unescape_role
 from strata.llm.collocations import mine_collocations
+from strata.llm.packing import pack_documents
 from strata.llm.subwords import shared_encoder, tokenizer_file
 
 BYTES, PIECES = "byte_bpe_50k.json", "piece_bpe_32k.model"
@@ -132,3 +134,22 @@ def test_chat_windows_hold_every_turn_once(spark, length, history):
         assert new == 1 or len(encoder._ids(window.text)) <= length
         assert window.conv_id != 7 or window.text.startswith("<|im_start|>system\n")
     assert read_conversations(format_conversations(df.limit(0), tokenizer_file(BYTES))).collect() == []
+
+
+def test_packing_hands_python_few_texts_at_once(spark, monkeypatch):
+    from strata.llm import packing
+
+    name, stored = "spark.sql.execution.arrow.maxRecordsPerBatch", packing.materialized
+    before, sizes = spark.conf.get(name), []
+
+    def sizes_seen(pieces):
+        rows = spark.range(0, 2500, 1, 1).mapInArrow(
+            lambda batches: (pa.record_batch({"id": [batch.num_rows]}) for batch in batches), "id long")
+        sizes.extend(r.id for r in rows.collect())
+        return stored(pieces)
+
+    monkeypatch.setattr(packing, "materialized", sizes_seen)
+    docs = spark.createDataFrame([(1, "some words"), (2, None)], "doc_id long, text string")
+    assert pack_documents(docs, tokenizer_file(BYTES)).count() == 2
+    assert sizes == [1000, 1000, 500]
+    assert spark.conf.get(name) == before
