@@ -13,6 +13,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from strata.llm import alignment
 from strata.llm.alignment import align_vocabularies, with_figures
 from strata.llm.chat import escape, escape_role, format_conversations, read_conversations, unescape, unescape_role
 from strata.llm.collocations import mine_collocations
@@ -153,3 +154,18 @@ def test_packing_hands_python_few_texts_at_once(spark, monkeypatch):
     assert pack_documents(docs, tokenizer_file(BYTES)).count() == 2
     assert sizes == [1000, 1000, 500]
     assert spark.conf.get(name) == before
+
+
+def test_words_in_use_are_aligned_once(monkeypatch):
+    monkeypatch.setattr(alignment, "WORDS_KEPT", 3)
+    own = alignment.Aligner(tokenizer_file(BYTES), tokenizer_file(PIECES))
+    align, aligned = own._align, Counter()
+
+    def counted(text, a, b):
+        aligned[text] += 1
+        return align(text, a, b)
+
+    monkeypatch.setattr(own, "_align", counted)
+    for letter in "abcdefgh":
+        own.learn({" the", f" {letter}x", f" {letter}y"})
+    assert aligned[b" the"] == 1
