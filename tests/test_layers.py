@@ -4,7 +4,9 @@ quality gate, quarantined files, CSV files with line breaks, and histories."""
 from __future__ import annotations
 
 import datetime as dt
+import gzip
 import os
+import zlib
 
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from strata.plans.gate import QualityGate
 from strata.plans.incremental import DailyRun, Locations
 from strata.plans.reports import Gold, cross_filter_report
 from strata.plans.page import page_report
+from strata.sources import landing as L
 from strata.sources.drop_folder import read_csv_folder
 
 HEADER = ",".join(E.RAW_COLUMNS)
@@ -128,3 +131,15 @@ def test_page_by_hand(spark):
     assert got["decomposition_tree", "Parent_Involvement", "Low"] == 10.0
     assert ("slicer_values", "Language_Proficiency", None) not in got
     assert page.where(F.col("visual") == "slicer_values").count() == 3
+
+
+def test_landing_takes_less_room_than_fastest_compression(spark, tmp_path):
+    names = ["Name", "Score"]
+    lines = spark.range(0, 20_000, 1, 1).selectExpr(
+        "'a.csv' AS file_path", "TIMESTAMP '2026-09-01 10:00:00' AS modified_at", "CAST(id AS INT) AS line_no",
+        "concat('student ', id * 7919 % 1000) AS Name", "CAST(id * 104729 % 997 / 10 AS STRING) AS Score")
+    L.write_landing_date(lines, str(tmp_path), names, dt.date(2026, 9, 1))
+    (file,) = tmp_path.glob("*/*.gz")
+    fastest = zlib.compress(gzip.decompress(file.read_bytes()), 1)
+    assert file.stat().st_size < 0.97 * len(fastest)
+    assert L.read_landing_date(spark, str(tmp_path), names, "2026-09-01").count() == 20_000
